@@ -13,11 +13,11 @@ def _norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, dict):
-        return tuple(sorted(v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, float) and math.isnan(v):
         return None
     return v

@@ -200,3 +200,21 @@ MESSAGE_TYPE_TOTALS_SQL = f"""WITH {CLASSIFIED}
 SELECT message_type, count(*) AS messages, count(*) FILTER (WHERE reason IS NULL) AS valid,
        count(DISTINCT ship_id) FILTER (WHERE reason IS NULL) AS ships
 FROM r WHERE is_object AND has_type GROUP BY message_type"""
+
+_TIMELY = ("w AS (SELECT *, " + _W + " FROM valid), "
+           "timely AS (SELECT * FROM w WHERE timezone('UTC', received_at) <= window_start + INTERVAL 70 MINUTE)")
+
+COLLECT_MESSAGES_SQL = f"""WITH {CLASSIFIED}, {_TIMELY},
+g AS (SELECT window_start, ship_id, {", ".join(_merged(c, True) for c in _OTHER)} FROM timely GROUP BY ALL)
+SELECT window_start, ship_id, {", ".join(_OTHER)} FROM g
+WHERE ship_id IS NOT NULL AND length IS NOT NULL AND width IS NOT NULL AND ship_type IS NOT NULL
+  AND ship_heading IS NOT NULL AND ship_speed IS NOT NULL AND length <> 0 AND width <> 0 AND ship_type <> 0"""
+
+STREAM_PROGRESS_SQL = f"""WITH {CLASSIFIED},
+v AS (SELECT ship_id, {q.floor15("timezone('UTC', received_at)", 1)} AS tick,
+             {q.floor15("timezone('UTC', received_at)", 10)} AS period FROM valid),
+t AS (SELECT DISTINCT tick, period FROM v)
+SELECT t.tick, t.period AS period_start,
+       (SELECT count(*) FROM v WHERE v.period = t.period AND v.tick <= t.tick) AS updates,
+       (SELECT count(DISTINCT ship_id) FROM v WHERE v.period = t.period AND v.tick <= t.tick) AS ships
+FROM t"""

@@ -42,12 +42,23 @@ class ModelRegistry:
         version = (self.latest_version(name) or 0) + 1
         path = self.model_path(name, version)
         model.write().save(path)
+        self._save_signature(path, features, label)
         row = self.spark.createDataFrame(
             [(name, version, accuracy, f1_weighted, n_train, n_test, features, label, description, path)],
             MODEL_VERSION_SCHEMA)
         keyed_upsert(self.spark, row, self.table, MODEL_VERSION_KEY, MODEL_VERSION_SCHEMA)
         return self.versions(name).where(F.col("version") == version)
 
+    def _save_signature(self, path: str, features: list[str], label: str) -> None:
+        """Input and output schema of the model, next to it, as JSON lines."""
+        rows = [(f, "input", "double") for f in features]
+        rows += [("prediction", "output", "int"), ("probability", "output", "double"), (label, "label", "int")]
+        (self.spark.createDataFrame(rows, "column string, role string, type string")
+             .coalesce(1).write.mode("errorifexists").json(f"{path}/signature"))
+
+    def signature(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.json(f"{self.model_path(name, version)}/signature")
+
     def load(self, name: str, version: int | None = None) -> tuple[PipelineModel, int]:
         """The saved pipeline of ``version`` (default: the latest)."""
         version = version or self.latest_version(name)

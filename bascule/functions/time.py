@@ -33,17 +33,12 @@ def parse_ais_time(text: str | Column) -> Column:
     1-9 digit fraction and a numeric offset.  The fraction is truncated to
     microseconds and the offset applied, giving an instant.  Anything else,
     including years outside 1678-2261 such as the zero time, gives null.
+    One regular-expression test guards the shape; the parse itself is a
+    single datetime pattern with an optional fraction.
     """
     s = F.regexp_replace(_col(text), " UTC$", "")
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, AIS_TIME_PATTERN, i)
-
-    year = part(1).try_cast("int")
-    frac6 = F.rpad(F.substring(part(5), 1, 6), 6, "0")
-    normal = F.concat(part(1), F.lit("-"), part(2), F.lit("-"), part(3), F.lit(" "), part(4),
-                      F.lit("."), frac6, part(6))
-    ok = s.rlike(AIS_TIME_PATTERN) & year.between(MIN_YEAR, MAX_YEAR)
-    return F.when(ok, F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSZ")))
+    ok = s.rlike(AIS_TIME_PATTERN) & F.substring(s, 1, 4).try_cast("int").between(MIN_YEAR, MAX_YEAR)
+    return F.when(ok, F.try_to_timestamp(s, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSSSSS] Z")))
 
 
 def local_to_utc(text: str | Column, zone: str) -> Column:

@@ -89,9 +89,13 @@ def lag_features(dense: DataFrame, cols: Sequence[str] = MEASURES, n: int = N_LA
 
 
 def opening_times(events: DataFrame) -> DataFrame:
-    """Distinct instants at which the bridge opened (state 1, parsed time)."""
+    """Instants at which the bridge opened (state 1, parsed time).
+
+    Repeated events are not removed here: every consumer reduces the
+    openings to distinct grid times, which absorbs the copies in one shuffle.
+    """
     return (events.where((F.col("state") == 1) & F.col("event_time").isNotNull())
-                  .select("event_time").distinct())
+                  .select("event_time"))
 
 
 def labelled_times(openings: DataFrame, step_minutes: int = GRID_MINUTES,

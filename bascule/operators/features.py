@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bascule.constants import BRIDGE_ZONE, LABEL, LEGACY_BRIDGE_ZONE, MEASURES, N_LAGS
 from bascule.operators.buckets import (add_label, bucket_measures, dense_buckets, lag_features,
                                        opening_times)
-from bascule.operators.events import localize_bridge_events
+from bascule.functions.time import local_to_utc
 from bascule.operators.tracks import flag_columns, inside_approach, parsed_positions, resample
 
 LAG_COLUMNS = tuple(f"{m}_lag{i}" for m in MEASURES for i in range(1, N_LAGS + 1))
@@ -48,7 +48,7 @@ def build_features(vessel: DataFrame, events: DataFrame, legacy: bool = False,
     """
     zone = zone or (LEGACY_BRIDGE_ZONE if legacy else BRIDGE_ZONE)
     lagged = bucket_lags(vessel, legacy=legacy)
-    openings = opening_times(localize_bridge_events(events, zone))
+    openings = opening_times(events.select("state", local_to_utc("formatted_time", zone).alias("event_time")))
     labelled = add_label(lagged, openings)
     return labelled.select(*FEATURE_TABLE_COLUMNS).dropna(how="any")
 

@@ -76,6 +76,24 @@ def _dispatch(msg: Column) -> Column:
              .otherwise(_payload()))
 
 
+def _parsed(landing: DataFrame) -> DataFrame:
+    """Each line parsed once, with the parse results as columns.
+
+    The parsing runs inside a one-row generator (``inline``): the optimizer
+    does not push filters on its results below a generator, so a filter such
+    as "only quarantined lines" never re-parses the line once per reference.
+    """
+    line = F.col("line")
+    meta_text = F.get_json_object(line, "$.MetaData")
+    parsed = F.struct(
+        F.from_json(line, MESSAGE_SCHEMA).alias("_j"),
+        F.json_object_keys(line).isNotNull().alias("_is_object"),
+        line.rlike(r'"MessageType"\s*:\s*"').alias("_type_is_text"),
+        F.json_object_keys(meta_text).alias("_meta_keys"),
+    )
+    return landing.select("msg_seq", "received_at", "line", F.inline(F.array(parsed)))
+
+
 def classify_messages(landing: DataFrame) -> DataFrame:
     """Parse every landed line: decoded columns, ``is_decoded`` and ``reason``.
 
@@ -84,50 +102,49 @@ def classify_messages(landing: DataFrame) -> DataFrame:
     bad_mmsi and bad_time, or null for a valid message.  Copies are not
     removed here.
     """
-    line = F.col("line")
-    parsed = F.from_json(line, MESSAGE_SCHEMA)
-    keys = F.json_object_keys(line)
-    meta_keys = F.json_object_keys(F.get_json_object(line, "$.MetaData"))
-    wanted = F.array(*[F.lit(k) for k in METADATA_KEYS])
-    df = landing.select("msg_seq", "received_at", "line",
-                        parsed.alias("_j"), keys.alias("_keys"), meta_keys.alias("_meta_keys"))
     j = F.col("_j")
-    is_object = F.col("_keys").isNotNull()
-    has_type = j["MessageType"].isNotNull() & line.rlike(r'"MessageType"\s*:\s*"')
+    wanted = F.array(*[F.lit(k) for k in METADATA_KEYS])
+    is_object = F.col("_is_object")
+    has_type = is_object & j["MessageType"].isNotNull() & F.col("_type_is_text")
     has_meta = F.coalesce(F.size(F.array_intersect(F.col("_meta_keys"), wanted)) == len(METADATA_KEYS),
                           F.lit(False))
     meta = j["MetaData"]
 
     def meta_field(name: str) -> Column:
-        return F.when(has_meta, meta[name])
-
-    time_text = meta_field("time_utc")
-    event_time = parse_ais_time(time_text)
-    reason = (F.when(~is_object, "not_json")
-               .when(~has_type, "no_type")
-               .when(~has_meta, "no_metadata")
-               .when(meta["MMSI"].isNull(), "bad_mmsi")
-               .when(event_time.isNull(), "bad_time"))
+        return F.when(F.col("_has_meta"), meta[name])
+
     payload = _dispatch(j["Message"])
-    return df.select(
-        "msg_seq", "received_at", "line",
-        F.when(is_object & has_type, j["MessageType"]).alias("message_type"),
+    decoded = _parsed(landing).select(
+        "msg_seq", "received_at", "line", "_j",
+        is_object.alias("_is_object"), has_type.alias("_has_type"), has_meta.alias("_has_meta"))
+    decoded = decoded.select(
+        "msg_seq", "received_at", "line", "_is_object", "_has_type", "_has_meta",
+        meta["MMSI"].alias("_mmsi"),
+        F.when(F.col("_has_type"), j["MessageType"]).alias("message_type"),
         meta_field("MMSI").alias("ship_id"), meta_field("ShipName").alias("ship_name"),
         meta_field("latitude").alias("latitude"), meta_field("longitude").alias("longitude"),
-        time_text.alias("time"),
+        meta_field("time_utc").alias("time"),
         *[payload[c].alias(c) for c in ("dim_a", "dim_b", "dim_c", "dim_d", "length", "width",
                                         "eta_day", "eta_hour", "eta_minute", "eta_month",
-                                        "destination", "ship_type", "ship_heading", "ship_speed")],
-        event_time.alias("event_time"),
-        (is_object & has_type).alias("is_decoded"),
-        reason.alias("reason"),
-    )
+                                        "destination", "ship_type", "ship_heading", "ship_speed")])
+    decoded = decoded.withColumn("event_time", parse_ais_time("time"))
+    reason = (F.when(~F.col("_is_object"), "not_json")
+               .when(~F.col("_has_type"), "no_type")
+               .when(~F.col("_has_meta"), "no_metadata")
+               .when(F.col("_mmsi").isNull(), "bad_mmsi")
+               .when(F.col("event_time").isNull(), "bad_time"))
+    return (decoded.withColumn("reason", reason)
+                   .withColumn("is_decoded", F.col("_has_type"))
+                   .drop("_is_object", "_has_type", "_has_meta", "_mmsi"))
 
 
 def decode_messages(landing: DataFrame) -> DataFrame:
     """One flat row per distinct ``msg_seq`` whose line is a JSON object with a string MessageType."""
     c = classify_messages(landing)
-    return c.where("is_decoded").select(*DECODED_COLUMNS, "reason").dropDuplicates(["msg_seq"])
+    # Rows repeating msg_seq are exact copies, so a distinct over the decoded
+    # columns removes them; as grouping keys they allow a hash aggregation
+    # with map-side partial results (dropDuplicates would sort on strings).
+    return c.where("is_decoded").select(*DECODED_COLUMNS, "reason").distinct()
 
 
 def quarantine_messages(landing: DataFrame) -> DataFrame:
@@ -135,7 +152,7 @@ def quarantine_messages(landing: DataFrame) -> DataFrame:
     c = classify_messages(landing)
     return (c.where(F.col("reason").isNotNull())
              .select("msg_seq", "received_at", "reason", "line")
-             .dropDuplicates(["msg_seq"]))
+             .distinct())
 
 
 def valid_messages(landing: DataFrame) -> DataFrame:

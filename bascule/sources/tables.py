@@ -39,8 +39,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table from a folder of tables."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one Parquet table from a folder of tables, spread over the cluster's cores."""
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
+
+    A table stored as one or two files scans as one or two tasks, however
+    costly the per-row work after it (JSON decoding, geometry).  Large
+    tables scan as many tasks and pass through untouched, so this costs a
+    shuffle only where the data is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:

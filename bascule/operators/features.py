@@ -21,16 +21,20 @@ FEATURE_COLUMNS = (*MEASURES, *LAG_COLUMNS)
 FEATURE_TABLE_COLUMNS = ("time", *MEASURES, LABEL, *LAG_COLUMNS)
 
 
-def traffic_buckets(vessel: DataFrame, legacy: bool = False, fill: str = "next") -> DataFrame:
-    """Dense 15-minute traffic measures of the ships inside the approach polygon.
+def occupied_buckets(vessel: DataFrame, legacy: bool = False, fill: str = "next") -> DataFrame:
+    """15-minute traffic measures of the ships inside the approach polygon, occupied buckets only.
 
     The polygon test applies to the report a grid time is filled from, after
     its neighbours are known and before grid times are emitted, so an
     outside report never lends its position and no other report stands in.
     """
     tracks = resample(parsed_positions(vessel), fill=fill, keep=inside_approach())
-    measures = bucket_measures(tracks.withColumns(flag_columns(legacy=legacy)))
-    return dense_buckets(measures)
+    return bucket_measures(tracks.withColumns(flag_columns(legacy=legacy)))
+
+
+def traffic_buckets(vessel: DataFrame, legacy: bool = False, fill: str = "next") -> DataFrame:
+    """Dense 15-minute traffic measures: every bucket from the first to the last occupied one."""
+    return dense_buckets(occupied_buckets(vessel, legacy, fill))
 
 
 def bucket_lags(vessel: DataFrame, legacy: bool = False) -> DataFrame:
@@ -40,14 +44,19 @@ def bucket_lags(vessel: DataFrame, legacy: bool = False) -> DataFrame:
 
 def build_features(vessel: DataFrame, events: DataFrame, legacy: bool = False,
                    zone: str | None = None) -> DataFrame:
-    """The 44-column feature table keyed on ``time``.
+    """The 44-column feature table keyed on ``time``: measures, label, five lags; no nulls.
 
     ``legacy=True`` reproduces the original application's values: its
     distance formula, its unwrapped heading test and bridge times in the
     fixed zone UTC-1 (unless ``zone`` is given).
     """
     zone = zone or (LEGACY_BRIDGE_ZONE if legacy else BRIDGE_ZONE)
-    lagged = bucket_lags(vessel, legacy=legacy)
+    # Only rows whose bucket and five predecessors are all occupied survive the
+    # final null drop (an empty bucket has null means), so the lags can be
+    # taken over the occupied buckets alone: a missing predecessor gives a
+    # null lag exactly where the dense grid would give a null mean.  This
+    # skips the dense grid and its second pass over the resampled tracks.
+    lagged = lag_features(occupied_buckets(vessel, legacy=legacy))
     openings = opening_times(events.select("state", local_to_utc("formatted_time", zone).alias("event_time")))
     labelled = add_label(lagged, openings)
     return labelled.select(*FEATURE_TABLE_COLUMNS).dropna(how="any")

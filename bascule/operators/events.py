@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bascule.constants import BRIDGE_ZONE
 from bascule.functions.time import local_to_utc

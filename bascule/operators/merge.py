@@ -65,6 +65,11 @@ def is_complete() -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def complete_vessels(snapshots: DataFrame) -> DataFrame:
+    """Snapshots the archive accepts (see :func:`is_complete`); name, ETA and destination are optional."""
+    return snapshots.where(is_complete())
+
+
 def type_counts(windowed: DataFrame) -> DataFrame:
     """Messages per (window_start, ship_id, message_type)."""
     return windowed.groupBy(*GROUP, "message_type").agg(F.count(F.lit(1)).alias("messages"))
@@ -80,13 +85,15 @@ def merge_windows(valid: DataFrame, guarded: bool = True, minutes: int = WINDOW_
     """
     windowed = with_window(valid, minutes)
     cols = [merged_value(c, guarded) for c in ARCHIVE_COLUMNS if c != "ship_id"]
+    if with_type_counts:
+        # A group is one ship for ten minutes, so its list of message types is
+        # short; counting it in place saves a second aggregation and a join.
+        cols.append(F.collect_list("message_type").alias("_types"))
     merged = windowed.groupBy(*GROUP).agg(*cols, F.count(F.lit(1)).alias("messages"))
     if with_type_counts:
-        counts = (type_counts(windowed)
-                  .groupBy(*GROUP)
-                  .agg(F.map_from_entries(F.sort_array(F.collect_list(
-                      F.struct("message_type", "messages")))).alias("type_counts")))
-        merged = merged.join(counts, on=list(GROUP), how="inner")
+        kinds = F.array_sort(F.array_distinct("_types"))
+        counts = F.transform(kinds, lambda t: F.size(F.filter("_types", lambda x: x == t)).cast("bigint"))
+        merged = merged.withColumn("type_counts", F.map_from_arrays(kinds, counts)).drop("_types")
     return merged.withColumn("is_complete", is_complete())
 
 

@@ -31,6 +31,11 @@ DECODED_COLUMNS = (
 REASONS = ("not_json", "no_type", "no_metadata", "bad_mmsi", "bad_time")
 
 
+def hull_size(dim: Column) -> tuple[Column, Column]:
+    """Length (bow to stern, A + B) and width (port to starboard, C + D) from an AIS dimension struct."""
+    return dim["A"] + dim["B"], dim["C"] + dim["D"]
+
+
 def _payload(dim: Column | None = None, ship_type: Column | None = None,
              heading: Column | None = None, speed: Column | None = None,
              eta: Column | None = None, destination: Column | None = None) -> Column:
@@ -41,8 +46,8 @@ def _payload(dim: Column | None = None, ship_type: Column | None = None,
     return F.struct(
         of(d("A"), "int").alias("dim_a"), of(d("B"), "int").alias("dim_b"),
         of(d("C"), "int").alias("dim_c"), of(d("D"), "int").alias("dim_d"),
-        of(d("A") + d("B") if dim is not None else None, "int").alias("length"),
-        of(d("C") + d("D") if dim is not None else None, "int").alias("width"),
+        of(hull_size(dim)[0] if dim is not None else None, "int").alias("length"),
+        of(hull_size(dim)[1] if dim is not None else None, "int").alias("width"),
         of(eta["Day"] if eta is not None else None, "int").alias("eta_day"),
         of(eta["Hour"] if eta is not None else None, "int").alias("eta_hour"),
         of(eta["Minute"] if eta is not None else None, "int").alias("eta_minute"),

@@ -175,3 +175,32 @@ def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(spark, purpose)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_bridge_events(spark: SparkSession, path: str, start: str | None = None,
+                       end: str | None = None) -> DataFrame:
+    """Read the bridge state feed, optionally only events whose local date lies in [start, end].
+
+    JSON files (one object per line, or one array per file) and Parquet are
+    accepted; the date range is a filter on the text's date prefix, which
+    Parquet scans push down to row groups.
+    """
+    from bascule.schemas import BRIDGE_EVENT_SCHEMA
+    if path.endswith(".parquet"):
+        df = spark.read.parquet(path)
+    else:
+        df = spark.read.schema(BRIDGE_EVENT_SCHEMA).option("multiLine", path.endswith(".json")).json(path)
+    day = F.substring("formatted_time", 1, 10)
+    if start is not None:
+        df = df.where(day >= F.lit(start))
+    if end is not None:
+        df = df.where(day <= F.lit(end))
+    return df.select(*BRIDGE_EVENT_SCHEMA.fieldNames())
+
+
+def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
+                    rename: dict[str, str] | None = None) -> DataFrame:
+    """Select ``keep`` (all when None), drop ``drop`` (absent names are ignored), then rename."""
+    out = df.select(*keep) if keep is not None else df
+    out = out.drop(*[c for c in drop if c in out.columns])
+    return out.withColumnsRenamed(rename) if rename else out

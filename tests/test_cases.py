@@ -226,3 +226,30 @@ def test_keyed_upsert_replaces_by_key(spark, tmp_path):
     keyed_upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), path, ["k"])
     got = sorted(tuple(r) for r in keyed_table_scan(spark, path).collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_bridge_events_from_json_in_a_date_range(spark, tmp_path):
+    path = tmp_path / "events.jsonl"
+    path.write_text("\n".join(json.dumps(r) for r in [
+        {"event_id": 1, "formatted_time": "2024-01-02 10:00:00", "state": 1},
+        {"event_id": 2, "formatted_time": "2024-01-03 10:00:00", "state": 1, "extra": "x"},
+        {"event_id": 3, "formatted_time": "2025-12-31 23:59:59", "state": 0},
+        {"event_id": 4, "formatted_time": "2026-01-01 00:00:00", "state": 1}]))
+    from bascule.sources.tables import read_bridge_events
+    got = sorted(r["event_id"] for r in read_bridge_events(spark, str(path), "2024-01-03", "2025-12-31").collect())
+    assert got == [2, 3]
+
+
+def test_project_columns_ignores_absent_drops(spark):
+    from bascule.sources.tables import project_columns
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    out = project_columns(df, drop=["b", "zz"], rename={"c": "d"})
+    assert out.columns == ["a", "d"]
+    assert project_columns(df, keep=["c", "a"]).columns == ["c", "a"]
+
+
+def test_complete_vessels_requires_size_type_heading_and_speed(spark):
+    rows = [(1, 10, 2, 70, 5, 1.0), (2, 0, 2, 70, 5, 1.0), (3, 10, 2, 70, None, 1.0), (None, 10, 2, 70, 5, 1.0)]
+    df = spark.createDataFrame(rows, "ship_id bigint, length int, width int, ship_type int, ship_heading int, "
+                                     "ship_speed double")
+    assert [r["ship_id"] for r in merge.complete_vessels(df).collect()] == [1]

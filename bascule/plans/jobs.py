@@ -10,6 +10,7 @@ demand; the collector continuously.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ from bascule.operators.archive import load_archive
 from bascule.operators.features import build_features, unparsed_time_count
 from bascule.plans import features as FP
 from bascule.plans import models as MP
-from bascule.schemas import PREDICTION_LOG_KEY, PREDICTION_LOG_SCHEMA, VESSEL_KEY, VESSEL_SCHEMA
+from bascule.schemas import PREDICTION_LOG_KEY, PREDICTION_LOG_SCHEMA, VESSEL_SCHEMA
 from bascule.session import use_utc
-from bascule.sources.tables import keyed_table_scan, keyed_upsert, read_position_archive, stage
+from bascule.sources.tables import keyed_insert, keyed_table_scan, keyed_upsert, read_position_archive, stage
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,8 @@ def backfill_job(spark: SparkSession, archive_path: str, store_path: str) -> dic
         report["written"] = False
     else:
         missing = stage(spark, B.missing_rows(archive, stored), "backfill")
-        report["version"] = keyed_upsert(spark, missing, store_path, VESSEL_KEY, VESSEL_SCHEMA)
-        report["written"] = True
+        token = "backfill" + uuid.uuid4().hex[:12]
+        report["written"] = keyed_insert(spark, missing, store_path, token, VESSEL_SCHEMA)
     log.info("backfill job: %s", report)
     return report
 

@@ -20,6 +20,7 @@ from bascule.schemas import ARCHIVE_SCHEMA
 from bascule.session import run_folder
 
 SNAPSHOT_PREFIX = "_snapshot_"
+DELTA_PREFIX = "_delta_"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -106,28 +107,77 @@ def _snapshots(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
+def _deltas(spark: SparkSession, path: str, version: int) -> list[str]:
+    """Committed insert folders appended on top of snapshot ``version``."""
+    if not path_exists(spark, path):
+        return []
+    fs, hpath = _fs(spark, path)
+    if not fs.getFileStatus(hpath).isDirectory():
+        return []
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith(f"{DELTA_PREFIX}{version:06d}_") and fs.exists(jvm_path(status.getPath(), "_SUCCESS")):
+            found.append(f"{path}/{name}")
+    return sorted(found)
+
+
+def _current_version(spark: SparkSession, path: str) -> int:
+    versions = _snapshots(spark, path)
+    return versions[-1] if versions else 0
+
+
 def keyed_table_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
                      missing_ok: bool = True) -> DataFrame | None:
-    """Read the newest snapshot of a keyed table.
+    """Read a keyed table: its newest snapshot plus the inserts appended since.
 
-    A plain Parquet dataset at ``path`` (no snapshots yet) is read as it is.
-    An absent table gives an empty frame of ``schema`` when ``missing_ok``,
-    else None.
+    A plain Parquet dataset at ``path`` (no snapshots yet) counts as version
+    0.  An absent table gives an empty frame of ``schema`` when
+    ``missing_ok``, else None.
     """
     versions = _snapshots(spark, path)
+    version = versions[-1] if versions else 0
+    parts = _deltas(spark, path, version)
     if versions:
-        df = spark.read.parquet(f"{path}/{SNAPSHOT_PREFIX}{versions[-1]:06d}")
-    elif path_exists(spark, path):
-        df = spark.read.parquet(path)
-    elif missing_ok and schema is not None:
-        return spark.createDataFrame([], schema)
-    else:
+        parts = [f"{path}/{SNAPSHOT_PREFIX}{version:06d}", *parts]
+    elif path_exists(spark, path) and not (parts and _only_deltas(spark, path)):
+        parts = [path, *parts]
+    if not parts:
+        if missing_ok and schema is not None:
+            return spark.createDataFrame([], schema)
         return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(*parts)
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df
 
 
+def _only_deltas(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return all(n.startswith(DELTA_PREFIX) for n in names)
+
+
+def keyed_insert(spark: SparkSession, rows: DataFrame, path: str, token: str,
+                 schema: T.StructType | None = None) -> bool:
+    """Append rows whose keys the table does not hold yet, as one insert folder.
+
+    For writers that only ever add new keys (a collector emitting each
+    window once, a backfill of missing keys): the cost is that of the new
+    rows, not of the table.  ``token`` names the insert; an insert already
+    committed under the same token is skipped, so a retried batch writes
+    nothing twice.  Returns whether rows were written.
+    """
+    folder = f"{path}/{DELTA_PREFIX}{_current_version(spark, path):06d}_{token}"
+    if path_exists(spark, f"{folder}/_SUCCESS"):
+        return False
+    cols = schema.fieldNames() if schema is not None else rows.columns
+    rows.select(*cols).write.mode("overwrite").parquet(folder)
+    return True
+
+
 def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
     """Keep one row per key: the greatest by ``order``, any one when no order is given."""
     if not order:
@@ -152,14 +202,17 @@ def keyed_upsert(spark: SparkSession, new: DataFrame, path: str, keys: Sequence[
                  schema: T.StructType | None = None) -> int:
     """Insert or replace rows of ``new`` in the keyed table at ``path``.
 
-    The table is created when absent.  The merged table is written as a new
-    snapshot; older snapshots are left in place.  Returns the new version.
+    The table is created when absent.  The merged table (snapshot, inserts
+    and new rows) is written as a new snapshot; older ones are left in
+    place.  Returns the new version.  For insert-only writers prefer
+    :func:`keyed_insert`, whose cost does not grow with the table.
     """
     keys = list(keys)
     cols = schema.fieldNames() if schema is not None else new.columns
     new = one_per_key(new.select(*cols), keys)
     versions = _snapshots(spark, path)
     current = keyed_table_scan(spark, path, schema or new.schema, missing_ok=True)
+    # The new snapshot includes every insert appended so far.
     merged = merge_by_key(current, new, keys) if current is not None else new
     version = (versions[-1] + 1) if versions else 1
     merged.write.mode("errorifexists").parquet(f"{path}/{SNAPSHOT_PREFIX}{version:06d}")

@@ -13,8 +13,9 @@ the lateness bound plus a window, so no message the rule accepts is ever
 dropped by the state store when files are replayed in arrival order.
 
 Every sink is idempotent per micro-batch: each batch writes its own folder
-and skips a folder already committed, and the store upsert is keyed, so a
-restart from the checkpoint repeats no snapshot and loses none.
+and skips a folder already committed (the store insert included), so a
+restart from the checkpoint repeats no snapshot and loses none, and no
+batch costs more than its own rows.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ from bascule.constants import LATE_AFTER_WINDOW, WINDOW_MINUTES
 from bascule.functions.time import minutes
 from bascule.operators import merge
 from bascule.operators.messages import classify_messages
-from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_KEY, VESSEL_SCHEMA
+from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_SCHEMA
 from bascule.sources.stream import append_closing_marker, message_stream
-from bascule.sources.tables import append_archive_csv, keyed_upsert, path_exists
+from bascule.sources.tables import append_archive_csv, keyed_insert, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +101,9 @@ class CollectorSink:
             rows = complete.select(*VESSEL_COLUMNS)
             if not rows.isEmpty():
                 try:
-                    keyed_upsert(spark, rows, self.store, VESSEL_KEY, VESSEL_SCHEMA)
+                    # Each (window, ship) is emitted once and its time text is unique
+                    # to that window, so the store only ever gains keys here.
+                    keyed_insert(spark, rows, self.store, f"collector{batch_id:09d}", VESSEL_SCHEMA)
                 except Exception:
                     # The archive already holds these rows; the backfill job inserts them later.
                     log.exception("vessel store upsert failed for batch %s; left for backfill", batch_id)

@@ -253,3 +253,16 @@ def test_complete_vessels_requires_size_type_heading_and_speed(spark):
     df = spark.createDataFrame(rows, "ship_id bigint, length int, width int, ship_type int, ship_heading int, "
                                      "ship_speed double")
     assert [r["ship_id"] for r in merge.complete_vessels(df).collect()] == [1]
+
+
+def test_keyed_insert_is_idempotent_and_compacted_by_upsert(spark, tmp_path):
+    from bascule.sources.tables import keyed_insert
+    path = str(tmp_path / "store")
+    schema = "k int, v string"
+    assert keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1")
+    assert not keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1")
+    assert keyed_insert(spark, spark.createDataFrame([(2, "b")], schema), path, "b2")
+    assert sorted(tuple(r) for r in keyed_table_scan(spark, path).collect()) == [(1, "a"), (2, "b")]
+    keyed_upsert(spark, spark.createDataFrame([(2, "c")], schema), path, ["k"])
+    assert keyed_insert(spark, spark.createDataFrame([(3, "d")], schema), path, "b3")
+    assert sorted(tuple(r) for r in keyed_table_scan(spark, path).collect()) == [(1, "a"), (2, "c"), (3, "d")]

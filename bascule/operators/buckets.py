@@ -1,17 +1,17 @@
 """Bucket operators: traffic measures per grid time, dense grids, lags, labels.
 
 Bucket tables hold one row per 15 minutes, so they stay small whatever the
-number of ships.  Still, no step moves them into a single partition: the
-dense grid is generated day by day, and lags are computed as a shifted
-equi-join (each bucket row is copied to the 1..n later times that read it)
-instead of a global ``lag`` window, which Spark would run in one task.
+number of ships.  Lags are still computed as a shifted equi-join (each
+bucket row is copied to the 1..n later times that read it) rather than a
+global ``lag`` window, so they run in parallel; only gap filling orders the
+occupied buckets in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bascule.constants import GRID_MINUTES, HORIZON_MINUTES, LABEL, MEASURES, N_LAGS
@@ -57,12 +57,23 @@ def grid_spine(lo_hi: DataFrame, step_minutes: int = GRID_MINUTES) -> DataFrame:
 
 
 def dense_buckets(measures: DataFrame, step_minutes: int = GRID_MINUTES) -> DataFrame:
-    """Every grid time from the first to the last bucket; empty ones get counts 0, null means."""
-    lo_hi = measures.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    spine = grid_spine(lo_hi, step_minutes)
-    dense = spine.join(measures, on="time", how="left")
-    return dense.select("time", *[F.coalesce(F.col(m), F.lit(0)).alias(m) if m in COUNT_MEASURES
-                                  else F.col(m) for m in MEASURES])
+    """Every grid time from the first to the last bucket; empty ones get counts 0, null means.
+
+    Each occupied bucket emits itself and the empty grid times up to the next
+    occupied one, found with ``lead`` over time.  That window has no
+    partition key, but its input holds one row per occupied 15-minute
+    bucket (at most 96 a day, whatever the traffic), and it lets the
+    measures be read once instead of once for the bounds and once for a join.
+    """
+    step = minutes(step_minutes)
+    nxt = F.lead("time").over(Window.orderBy("time"))
+    with_next = measures.withColumn("_next", nxt)
+    gap_end = F.coalesce(F.col("_next") - step, F.col("time"))
+    filled = with_next.select("*", F.explode(F.sequence(F.col("time"), gap_end, step)).alias("_t"))
+    occupied = F.col("_t") == F.col("time")
+    return filled.select(F.col("_t").alias("time"),
+                         *[F.when(occupied, F.col(m)).otherwise(F.lit(0) if m in COUNT_MEASURES else None)
+                           .alias(m) for m in MEASURES])
 
 
 def lag_features(dense: DataFrame, cols: Sequence[str] = MEASURES, n: int = N_LAGS,

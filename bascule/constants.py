@@ -1,7 +1,7 @@
 """Fixed parameters of the bridge-opening forecast.
 
 These values define the place and the feature grid; they must stay equal to
-the ones the original application used so that feature values agree.
+the ones earlier feature tables and models were built with, so values agree.
 """
 
 # The movable bridge the forecast is about (latitude, longitude), degrees.
@@ -34,7 +34,7 @@ NEAR_RADIUS_M = 1000.0
 HEADING_TOLERANCE_DEG = 10.0
 UNKNOWN_HEADING = 511
 
-# Bridge feed wall-clock zone, and the fixed zone the original code used.
+# Bridge feed wall-clock zone, and the fixed zone of the legacy feature values.
 BRIDGE_ZONE = "Europe/Stockholm"
 LEGACY_BRIDGE_ZONE = "Etc/GMT+1"
 

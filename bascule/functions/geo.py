@@ -33,7 +33,7 @@ def distance_m(lat: str | Column, lon: str | Column, lat0: float, lon0: float,
                legacy: bool = False) -> Column:
     """Haversine distance in metres from the boat to the target.
 
-    ``legacy=True`` reproduces the original application's variant, which
+    ``legacy=True`` reproduces the legacy variant, which
     swaps the two deltas and takes the boat's longitude as a latitude.
     """
     la, lo = F.radians(_col(lat)), F.radians(_col(lon))
@@ -52,7 +52,7 @@ def heads_towards(heading: str | Column, bearing: str | Column,
 
     The default wraps the difference onto [-180, 180) and treats heading 511
     ("not available") as not heading anywhere.  ``legacy=True`` compares the
-    raw numbers without wrapping, as the original application did.  Null
+    raw numbers without wrapping (the legacy test).  Null
     inputs give false.
     """
     h, b = _col(heading), _col(bearing)

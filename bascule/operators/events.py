@@ -13,7 +13,7 @@ def localize_bridge_events(events: DataFrame, zone: str = BRIDGE_ZONE) -> DataFr
 
     The feed gives Swedish wall-clock text; ``zone`` defaults to
     Europe/Stockholm with daylight saving.  Pass ``Etc/GMT+1`` to reproduce
-    the original application, which read it as UTC-1 all year.
+    legacy feature values, which read it as UTC-1 all year.
     """
     return (events.dropDuplicates(["event_id"])
                   .select("event_id", "formatted_time",

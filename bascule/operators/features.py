@@ -46,8 +46,8 @@ def build_features(vessel: DataFrame, events: DataFrame, legacy: bool = False,
                    zone: str | None = None) -> DataFrame:
     """The 44-column feature table keyed on ``time``: measures, label, five lags; no nulls.
 
-    ``legacy=True`` reproduces the original application's values: its
-    distance formula, its unwrapped heading test and bridge times in the
+    ``legacy=True`` reproduces the legacy feature values: the swapped-delta
+    distance formula, the unwrapped heading test and bridge times in the
     fixed zone UTC-1 (unless ``zone`` is given).
     """
     zone = zone or (LEGACY_BRIDGE_ZONE if legacy else BRIDGE_ZONE)

@@ -48,7 +48,7 @@ def bridge_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_geometry_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As bridge_geometry with the original application's distance and heading formulas."""
+    """As bridge_geometry with the legacy distance and heading formulas."""
     return _geometry(spark, data_dir, legacy=True)
 
 
@@ -86,7 +86,7 @@ def localize_bridge_events_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def localize_bridge_events_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bridge feed times read in the fixed zone UTC-1, as the original application did."""
+    """Bridge feed times read in the fixed zone UTC-1, as the legacy feature table expects."""
     return localize_bridge_events(_events(spark, data_dir), LEGACY_BRIDGE_ZONE)
 
 
@@ -102,7 +102,7 @@ def build_bridge_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_bridge_features_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table with the original application's formulas and bridge time zone."""
+    """The feature table with the legacy formulas and bridge time zone."""
     return features.build_features(_vessel(spark, data_dir), _events(spark, data_dir), legacy=True)
 
 

@@ -2,7 +2,7 @@
 
 Each job is one function taking explicit paths, so a scheduler (cron,
 Airflow, a cluster job service) can run it; ``python -m bascule`` exposes
-them on the command line.  Periods used by the original deployment: features
+them on the command line.  Suggested periods: features
 every 3 hours, training every 12 hours, scoring every 6 hours; backfill on
 demand; the collector continuously.
 """

@@ -63,15 +63,28 @@ def heads_towards(heading: str | Column, bearing: str | Column,
     return F.coalesce(test, F.lit(False))
 
 
-def in_box(lat: str | Column, lon: str | Column, box: Sequence[float]) -> Column:
-    """Inclusive latitude/longitude box ``(lat_a, lat_b, lon_a, lon_b)``.
+def box_predicate(lat: str | Column, lon: str | Column, box: Sequence[float]) -> Column:
+    """Inclusive latitude/longitude box ``(lat_a, lat_b, lon_a, lon_b)`` as a filter.
 
-    Corners may come in either order; null coordinates are outside.
+    Corners may come in either order.  Plain range comparisons, so a filter
+    on it reaches the Parquet scan and skips row groups by their statistics;
+    null coordinates give null, which a filter drops.
     """
     la1, la2, lo1, lo2 = box
-    test = (_col(lat).between(min(la1, la2), max(la1, la2))
+    return (_col(lat).between(min(la1, la2), max(la1, la2))
             & _col(lon).between(min(lo1, lo2), max(lo1, lo2)))
-    return F.coalesce(test, F.lit(False))
+
+
+def in_box(lat: str | Column, lon: str | Column, box: Sequence[float]) -> Column:
+    """The box test as a boolean value: null coordinates are outside (false)."""
+    return F.coalesce(box_predicate(lat, lon, box), F.lit(False))
+
+
+def polygon_bounds(polygon: Sequence[tuple[float, float]]) -> tuple[float, float, float, float]:
+    """The polygon's bounding box as ``(lat_min, lat_max, lon_min, lon_max)``."""
+    xs = [p[0] for p in polygon]
+    ys = [p[1] for p in polygon]
+    return min(ys), max(ys), min(xs), max(xs)
 
 
 def strictly_inside(lon: str | Column, lat: str | Column,

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bascule.constants import COLLECTION_BOX, DEFAULT_ALLOW_TYPES, DEFAULT_SKIP_TYPES
-from bascule.functions.geo import in_box
+from bascule.functions.geo import box_predicate
 from bascule.functions.time import parse_ais_time
 from bascule.schemas import MESSAGE_SCHEMA
 
@@ -177,4 +177,4 @@ def message_type_filter(df: DataFrame, skip: Sequence[str] = DEFAULT_SKIP_TYPES,
 
 def box_filter(df: DataFrame, box: Sequence[float] = COLLECTION_BOX) -> DataFrame:
     """Rows inside an inclusive (lat, lat, lon, lon) box; null positions are outside."""
-    return df.where(in_box("latitude", "longitude", box))
+    return df.where(box_predicate("latitude", "longitude", box))

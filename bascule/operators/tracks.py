@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from bascule.constants import (APPROACH_POLYGON, BRIDGE_LAT, BRIDGE_LON, GRID_MINUTES,
                                HEADING_TOLERANCE_DEG, NEAR_RADIUS_M)
-from bascule.functions.geo import bearing_deg, distance_m, heads_towards, strictly_inside
+from bascule.functions.geo import (bearing_deg, box_predicate, distance_m, heads_towards, polygon_bounds,
+                                   strictly_inside)
 from bascule.functions.time import ceil_to_grid, floor_to_grid, minutes, parse_ais_time
 
 # Columns a grid row carries from the report it was filled from.
@@ -36,8 +37,13 @@ def inside_approach(polygon=APPROACH_POLYGON) -> Column:
 
 
 def geofence_filter(df: DataFrame, polygon=APPROACH_POLYGON) -> DataFrame:
-    """Rows whose (longitude, latitude) lies strictly inside ``polygon``."""
-    return df.where(inside_approach(polygon))
+    """Rows whose (longitude, latitude) lies strictly inside ``polygon``.
+
+    The polygon's bounding box is stated as a separate range filter, which
+    reaches the Parquet scan; the exact test runs on what remains.
+    """
+    return df.where(box_predicate("latitude", "longitude", polygon_bounds(polygon))
+                    & inside_approach(polygon))
 
 
 def geometry_columns(lat: str = "latitude", lon: str = "longitude",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bascule.constants import NEAR_BRIDGE_BOX
-from bascule.functions.geo import in_box
+from bascule.functions.geo import box_predicate
 from bascule.functions.time import seconds_text
 from bascule.operators import archive as A
 from bascule.operators import backfill as B
@@ -69,7 +69,7 @@ def distinct_ships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_bridge_ships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ships with rows in the near-bridge box, and how many."""
-    rows = _archive(spark, data_dir).where(in_box("latitude", "longitude", NEAR_BRIDGE_BOX))
+    rows = _archive(spark, data_dir).where(box_predicate("latitude", "longitude", NEAR_BRIDGE_BOX))
     return rows.groupBy("ship_id").agg(F.count(F.lit(1)).alias("rows_in_box"))
 
 
@@ -80,7 +80,7 @@ def inconsistent_ship_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_bridge_inconsistent_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ships with inconsistent types judged on their near-bridge rows only."""
-    rows = _archive(spark, data_dir).where(in_box("latitude", "longitude", NEAR_BRIDGE_BOX))
+    rows = _archive(spark, data_dir).where(box_predicate("latitude", "longitude", NEAR_BRIDGE_BOX))
     return A.inconsistent_types(rows)
 
 

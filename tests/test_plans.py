@@ -43,6 +43,7 @@ def test_box_filter_reaches_the_scan(spark, sf_dir):
 
 
 def test_geofence_bounding_box_reaches_the_scan(spark, sf_dir):
-    plan = _plan(features.geofence_positions(spark, sf_dir))
-    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
-    assert "GreaterThanOrEqual(latitude" in scan and "LessThanOrEqual(longitude" in scan
+    df = features.geofence_positions(spark, sf_dir)
+    formatted = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = [line for line in formatted.split("\n") if line.startswith("PushedFilters")][0]
+    assert "GreaterThanOrEqual(latitude" in pushed and "LessThanOrEqual(longitude" in pushed

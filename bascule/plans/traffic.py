@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bascule.constants import BRIDGE_ZONE
+from bascule.constants import BRIDGE_ZONE, LABEL, MEASURES
 from bascule.operators import monitoring as M
 from bascule.operators.events import localize_bridge_events
 from bascule.operators.features import traffic_buckets
 from bascule.operators.passages import opening_traffic as opening_traffic_of
 from bascule.operators.passages import ship_passages as ship_passages_of
+from bascule.plans.features import build_bridge_features
 from bascule.session import use_utc
 from bascule.sources.tables import read_table
 
@@ -41,3 +42,16 @@ def daily_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.count_if(F.col("actual") != F.col("predicted")).alias("errors"),
                         F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"),
                         F.avg(F.col("actual").cast("double")).alias("open_rate")))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of the feature table: rows, the mean of each measure and the share of positive buckets.
+
+    A day whose means or positive rate move away from the training period's
+    is where the classifier's inputs have drifted.
+    """
+    table = build_bridge_features(spark, data_dir)
+    return (table.groupBy(F.to_date("time").alias("day"))
+                 .agg(F.count(F.lit(1)).alias("rows"),
+                      *[F.avg(m).alias(f"mean_{m}") for m in MEASURES],
+                      F.avg(F.col(LABEL).cast("double")).alias("positive_rate")))

@@ -1,6 +1,6 @@
 """DuckDB reference SQL for the traffic and prediction-quality queries."""
 
-from bascule.constants import BRIDGE_ZONE
+from bascule.constants import BRIDGE_ZONE, MEASURES
 from bascule.plans import features_sql as FS
 from bascule.plans import sql_fragments as q
 
@@ -34,3 +34,9 @@ c AS (SELECT CAST(timezone('UTC', try_strptime(datetime_from, '%Y-%m-%d %H:%M:%S
 SELECT day, count(*) AS rows, count(*) FILTER (WHERE actual <> predicted) AS errors,
        avg(CASE WHEN actual = predicted THEN 1.0 ELSE 0.0 END) AS accuracy, avg(actual::DOUBLE) AS open_rate
 FROM c GROUP BY day"""
+
+FEATURE_DRIFT_SQL = f"""{FS._features(False)}
+SELECT CAST(time AS DATE) AS day, count(*) AS rows,
+       {", ".join(f"avg({m}) AS mean_{m}" for m in MEASURES)},
+       avg(bridge_status::DOUBLE) AS positive_rate
+FROM features GROUP BY 1"""

@@ -12,6 +12,7 @@ CASES = [
     (P.ship_passages, S.SHIP_PASSAGES_SQL),
     (P.opening_traffic, S.OPENING_TRAFFIC_SQL),
     (P.daily_prediction_accuracy, S.DAILY_PREDICTION_ACCURACY_SQL),
+    (P.feature_drift, S.FEATURE_DRIFT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

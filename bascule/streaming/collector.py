@@ -16,6 +16,11 @@ Every sink is idempotent per micro-batch: each batch writes its own folder
 and skips a folder already committed (the store insert included), so a
 restart from the checkpoint repeats no snapshot and loses none, and no
 batch costs more than its own rows.
+
+State holds two hours of message ids (for removing copies) and the open
+windows' partial merges.  On a cluster with a large landing rate, use the
+RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so
+that state lives off the JVM heap.
 """
 
 from __future__ import annotations

@@ -266,3 +266,27 @@ def test_keyed_insert_is_idempotent_and_compacted_by_upsert(spark, tmp_path):
     keyed_upsert(spark, spark.createDataFrame([(2, "c")], schema), path, ["k"])
     assert keyed_insert(spark, spark.createDataFrame([(3, "d")], schema), path, "b3")
     assert sorted(tuple(r) for r in keyed_table_scan(spark, path).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+
+
+def test_track_lines_null_for_one_point_and_ordered_by_time(spark):
+    from bascule.operators.archive import track_lines
+    rows = [(1, at(30), "b", 2.0, 20.0), (1, at(0), "a", 1.0, 10.0), (1, at(60 * 30), "c", 3.0, 30.0),
+            (2, at(5), "x", 9.0, 9.0)]
+    df = spark.createDataFrame(rows, "ship_id bigint, event_time timestamp, time string, longitude double, "
+                                     "latitude double")
+    got = {r["ship_id"]: r for r in track_lines(df).collect()}
+    assert got[2]["n_points"] == 1 and got[2]["path"] is None
+    assert [(p["lon"], p["lat"]) for p in got[1]["path"]] == [(1.0, 10.0), (2.0, 20.0), (3.0, 30.0)]
+
+
+def test_feature_table_does_not_depend_on_partitioning(spark, sf_dir):
+    from bascule.plans.features import build_bridge_features
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(tuple(r) for r in build_bridge_features(spark, sf_dir).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = sorted(tuple(r) for r in build_bridge_features(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b and len(a) > 0

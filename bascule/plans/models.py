@@ -122,3 +122,15 @@ def score_latest_bridge_state(spark: SparkSession, data_dir: str, version: int |
     scored = ML.score(_model(spark, data_dir, version), latest)
     log = M.history_union(read_table(spark, data_dir, "bridge_predictions"), M.new_records(scored))
     return M.recent(log, 4).select("prediction", "outcome", "datetime_from", "datetime_to")
+
+
+def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered versions of the bridge model with their hold-out metrics, newest first.
+
+    Trains a first version from the tables when the registry holds none.
+    """
+    use_utc(spark)
+    _model(spark, data_dir)
+    return (ModelRegistry(spark).versions(MODEL_NAME)
+            .select(*VERSION_COLUMNS, "description", "path")
+            .orderBy(F.col("version").desc()))

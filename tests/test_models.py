@@ -83,3 +83,12 @@ def test_registered_metrics_equal_those_recomputed_from_the_saved_model(spark, s
     assert r["f1_weighted"] == pytest.approx(f1w)
     assert r["n_test"] == test.count() and r["n_train"] + r["n_test"] == table.count()
     assert r["features"] == list(FEATURE_COLUMNS)
+
+
+def test_model_versions_lists_every_registered_version(spark, sf_dir):
+    registry = ModelRegistry(spark)
+    before = P.model_versions(spark, sf_dir).collect()
+    assert before and [r["version"] for r in before] == sorted((r["version"] for r in before), reverse=True)
+    P.train_classifier(spark, P.feature_table(spark, sf_dir), registry, rounds=3)
+    after = P.model_versions(spark, sf_dir).collect()
+    assert len(after) == len(before) + 1 and after[0]["version"] == before[0]["version"] + 1

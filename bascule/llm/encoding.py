@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 
@@ -35,7 +36,7 @@ class WordEncoder:
     ``memory`` is how many words are kept; the memory starts anew beyond it.
     """
 
-    def __init__(self, path: str, memory: int = 800_000):
+    def __init__(self, path: str, memory: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,26 +45,44 @@ class WordEncoder:
         self.letters = _byte_letters()
         self.memory = memory
         self.known: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
+        self.line_feed = self._plain("\n")
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _letters(self, text: str) -> bytes:
+        """The ids of letters, with or without a space before them, which the splitting step keeps whole."""
+        ids = self.merge(text.encode().decode("latin-1").translate(self.letters))
+        return array("I", [t.id for t in ids]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        """The ids of a space and a word; letters with a full stop or comma skip the splitting step."""
-        core = word.rstrip(".,")
+        """The ids of a word after one space or, if it starts with one, after a line feed.
+
+        Letters with a full stop or comma behind them skip the splitting step.
+        """
+        gap, body = ("", word[1:]) if word[0] == "\n" else (" ", word)
+        core = body.rstrip(".,")
         if not core.isalpha() or max(core) > "ɏ":
-            return self._plain(" " + word)
-        letters = (" " + core).encode().decode("latin-1").translate(self.letters)
-        ids = np.array([t.id for t in self.merge(letters)], ID_TYPE).tobytes()
-        return ids if len(core) == len(word) else ids + self._plain(word[len(core):])
+            return self._plain(word if not gap else gap + word)
+        known = self.known.get(word[:len(word) - len(body) + len(core)]) if len(core) < len(body) else None
+        if known is None:
+            known = (b"" if gap else self.line_feed) + self._letters(gap + core)
+        return known if len(core) == len(body) else known + self._tail(body[len(core):])
+
+    def _tail(self, marks: str) -> bytes:
+        if marks not in self.tails:
+            self.tails[marks] = self._plain(marks)
+        return self.tails[marks]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
-        first, *words = text.split(" ")
+        first, *words = text.replace("\n", " \n").split(" ")
         new = set(words).difference(self.known)
-        if first[-1:].isspace() or any(not w or w[0].isspace() or w[-1].isspace() for w in new):
+        if first[-1:].isspace() or any(not w.lstrip("\n") or w.removeprefix("\n")[0].isspace() or w[-1].isspace()
+                                       for w in new):
             first, *words = _CUT.split(text)
             new = set(words).difference(self.known)
         if len(self.known) + len(new) > self.memory:

@@ -29,14 +29,21 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
+class _OddGap(Exception):
+    """A text has white space other than single gaps between words."""
+
+
+class WordEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
     The result equals ``Tokenizer.encode(text, add_special_tokens=False)``.
+    The encoder is the memory of its words: it maps a word to the ids that it
+    has after one space or, if it starts with a line feed, after that.
     ``memory`` is how many words are kept; the memory starts anew beyond it.
     """
 
-    def __init__(self, path: str, memory: int = 1_200_000):
+    def __init__(self, path: str, memory: int = 1_000_000):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,7 +51,6 @@ class WordEncoder:
         self.merge = self.tokenizer.model.tokenize
         self.letters = _byte_letters()
         self.memory = memory
-        self.known: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
         self.line_feed = self._plain("\n")
 
@@ -56,45 +62,42 @@ class WordEncoder:
         ids = self.merge(text.encode().decode("latin-1").translate(self.letters))
         return array("I", [t.id for t in ids]).tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """The ids of a word after one space or, if it starts with one, after a line feed.
-
-        Letters with a full stop or comma behind them skip the splitting step.
-        """
-        gap, body = ("", word[1:]) if word[0] == "\n" else (" ", word)
-        core = body.rstrip(".,")
-        if not core.isalpha() or max(core) > "ɏ":
-            return self._plain(word if not gap else gap + word)
-        known = self.known.get(word[:len(word) - len(body) + len(core)]) if len(core) < len(body) else None
-        if known is None:
-            known = (b"" if gap else self.line_feed) + self._letters(gap + core)
-        return known if len(core) == len(body) else known + self._tail(body[len(core):])
-
     def _tail(self, marks: str) -> bytes:
         if marks not in self.tails:
             self.tails[marks] = self._plain(marks)
         return self.tails[marks]
 
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a new word; letters with full stops or commas behind them skip the splitting step."""
+        gap, body = ("", word[1:]) if word[:1] == "\n" else (" ", word)
+        if not body or body[0].isspace() or body[-1].isspace():
+            raise _OddGap
+        core = body.rstrip(".,")
+        if core.isalpha() and max(core) <= "ɏ":
+            ids = (b"" if gap else self.line_feed) + self._letters(gap + core)
+            if len(core) < len(body):
+                ids += self._tail(body[len(core):])
+        else:
+            ids = self._plain(gap + word)
+        if len(word) <= _LONG:
+            self[word] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if len(self) > self.memory:
+            self.clear()
         first, *words = text.replace("\n", " \n").split(" ")
-        new = set(words).difference(self.known)
-        if first[-1:].isspace() or any(not w.lstrip("\n") or w.removeprefix("\n")[0].isspace() or w[-1].isspace()
-                                       for w in new):
-            first, *words = _CUT.split(text)
-            new = set(words).difference(self.known)
-        if len(self.known) + len(new) > self.memory:
-            self.known.clear()
-            new = set(words)
-        for w in new:
-            self.known[w] = self._word(w)
-        ids = self._plain(first) + b"".join(map(self.known.__getitem__, words))
-        for w in new:
-            if len(w) > _LONG:
-                del self.known[w]
-        return ids
+        try:
+            if not first[-1:].isspace():
+                return self._plain(first) + b"".join(map(self.__getitem__, words))
+        except _OddGap:
+            pass
+        first, *words = _CUT.split(text)
+        return self._plain(first) + b"".join(
+            self._plain(" " + w) if w[-1].isspace() else self[w] for w in words)
 
 
 _encoders: dict[str, WordEncoder] = {}

@@ -25,9 +25,9 @@ from bascule.operators.archive import load_archive
 from bascule.operators.features import build_features, unparsed_time_count
 from bascule.plans import features as FP
 from bascule.plans import models as MP
-from bascule.schemas import PREDICTION_LOG_KEY, PREDICTION_LOG_SCHEMA, VESSEL_SCHEMA
+from bascule.schemas import PREDICTION_LOG_KEY, PREDICTION_LOG_SCHEMA, VESSEL_KEY, VESSEL_SCHEMA
 from bascule.session import use_utc
-from bascule.sources.tables import keyed_insert, keyed_table_scan, keyed_upsert, read_position_archive, stage
+from bascule.sources.tables import keyed_insert, keyed_table_scan, keyed_upsert, read_bridge_events, read_position_archive, stage
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,8 @@ def feature_job(spark: SparkSession, vessel_path: str, events_path: str, out_pat
                 legacy: bool = False) -> dict:
     """Recompute the feature table from the store and the bridge feed; upsert it on ``time``."""
     use_utc(spark)
-    vessel = keyed_table_scan(spark, vessel_path, VESSEL_SCHEMA, missing_ok=False)
-    events = spark.read.parquet(events_path)
+    vessel = keyed_table_scan(spark, vessel_path, VESSEL_SCHEMA, missing_ok=False, keys=VESSEL_KEY)
+    events = read_bridge_events(spark, events_path)
     unparsed = unparsed_time_count(vessel).first()["unparsed_rows"]
     table = stage(spark, build_features(vessel, events, legacy=legacy), "features")
     version = keyed_upsert(spark, table, out_path, ["time"])
@@ -50,14 +50,14 @@ def backfill_job(spark: SparkSession, archive_path: str, store_path: str) -> dic
     """Insert archive rows whose (ship_id, time) the store lacks; skip the write when none is missing."""
     use_utc(spark)
     archive = read_position_archive(spark, archive_path)
-    stored = keyed_table_scan(spark, store_path, VESSEL_SCHEMA, missing_ok=True)
+    stored = keyed_table_scan(spark, store_path, VESSEL_SCHEMA, missing_ok=True, keys=VESSEL_KEY)
     report = B.overlap_report(archive, stored).first().asDict()
     if report["missing_keys"] == 0:
         report["written"] = False
     else:
         missing = stage(spark, B.missing_rows(archive, stored), "backfill")
         token = "backfill" + uuid.uuid4().hex[:12]
-        report["written"] = keyed_insert(spark, missing, store_path, token, VESSEL_SCHEMA)
+        report["written"] = keyed_insert(spark, missing, store_path, token, VESSEL_KEY, VESSEL_SCHEMA)
     log.info("backfill job: %s", report)
     return report
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,39 +35,31 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster it must be set, since only a shared file system survives the
-    loss of an executor.  In local mode, when unset, a fresh folder is made
-    and registered, so tests and single-machine runs work out of the box.
+    Where it is unset, a new folder under /tmp of the default file system is
+    made and registered.  That file system is the shared one on a cluster and
+    the local disk on a single machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or S3)")
-    root = tempfile.mkdtemp(prefix="bascule-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if not root:
+        fs, path = file_system(spark, f"/tmp/bascule-{uuid.uuid4().hex[:12]}")
+        fs.mkdirs(path)
+        root = fs.makeQualified(path).toString()
+        spark.conf.set("spark.checkpoint.dir", root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run's working files."""
     path = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write to the shared root."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root

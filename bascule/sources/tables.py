@@ -10,6 +10,7 @@ sees a complete version and a failed write leaves the table as it was.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,45 +18,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bascule.schemas import ARCHIVE_SCHEMA
-from bascule.session import run_folder
+from bascule.session import file_system, run_folder
 
 SNAPSHOT_PREFIX = "_snapshot_"
 DELTA_PREFIX = "_delta_"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+#: Inserts that gather before they are merged into a new snapshot.
+MERGE_AFTER = 50
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, with those above it, unless it is there."""
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one Parquet table from a folder of tables, spread over the cluster's cores."""
-    return spread(spark.read.parquet(table_path(root, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame that arrives in fewer partitions than the cluster has cores.
-
-    A table stored as one or two files scans as one or two tasks, however
-    costly the per-row work after it (JSON decoding, geometry).  Large
-    tables scan as many tasks and pass through untouched, so this costs a
-    shuffle only where the data is small.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one Parquet table from a folder of tables."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def read_archive_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -92,89 +81,91 @@ def append_archive_csv(df: DataFrame, path: str) -> None:
 
 # --- keyed tables -----------------------------------------------------------
 
-def _snapshots(spark: SparkSession, path: str) -> list[int]:
+def _committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the completely written snapshots and inserts of a keyed table, oldest first."""
     if not path_exists(spark, path):
         return []
-    fs, hpath = _fs(spark, path)
-    if not fs.getFileStatus(hpath).isDirectory():
+    fs, folder = file_system(spark, path)
+    if not fs.getFileStatus(folder).isDirectory():
         return []
-    found = []
-    for status in fs.listStatus(hpath):
-        m = re.fullmatch(SNAPSHOT_PREFIX + r"(\d+)", status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+    names = [s.getPath().getName() for s in fs.listStatus(folder)]
+    return sorted(n for n in names if n.startswith((SNAPSHOT_PREFIX, DELTA_PREFIX))
+                  and path_exists(spark, f"{path}/{n}/_SUCCESS"))
 
 
-def _deltas(spark: SparkSession, path: str, version: int) -> list[str]:
-    """Committed insert folders appended on top of snapshot ``version``."""
-    if not path_exists(spark, path):
-        return []
-    fs, hpath = _fs(spark, path)
-    if not fs.getFileStatus(hpath).isDirectory():
-        return []
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    found = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith(f"{DELTA_PREFIX}{version:06d}_") and fs.exists(jvm_path(status.getPath(), "_SUCCESS")):
-            found.append(f"{path}/{name}")
-    return sorted(found)
+def _version(folders: Sequence[str]) -> int:
+    """The number of the newest snapshot; 0 for none."""
+    return max((int(n.removeprefix(SNAPSHOT_PREFIX)) for n in folders if n.startswith(SNAPSHOT_PREFIX)), default=0)
 
 
-def _current_version(spark: SparkSession, path: str) -> int:
-    versions = _snapshots(spark, path)
-    return versions[-1] if versions else 0
+def _is_plain(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet files lie at ``path`` itself, as in a table written without this module."""
+    if not path_exists(spark, path):
+        return False
+    fs, folder = file_system(spark, path)
+    if not fs.getFileStatus(folder).isDirectory():
+        return True
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
 
 
 def keyed_table_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     missing_ok: bool = True) -> DataFrame | None:
-    """Read a keyed table: its newest snapshot plus the inserts appended since.
+                     missing_ok: bool = True, keys: Sequence[str] | None = None) -> DataFrame | None:
+    """Read a keyed table: its newest snapshot, with the inserts since then in place of older rows.
 
     A plain Parquet dataset at ``path`` (no snapshots yet) counts as version
     0.  An absent table gives an empty frame of ``schema`` when
-    ``missing_ok``, else None.
+    ``missing_ok``, else None.  ``keys`` is needed for tables with inserts.
     """
-    versions = _snapshots(spark, path)
-    version = versions[-1] if versions else 0
-    parts = _deltas(spark, path, version)
-    if versions:
-        parts = [f"{path}/{SNAPSHOT_PREFIX}{version:06d}", *parts]
-    elif path_exists(spark, path) and not (parts and _only_deltas(spark, path)):
-        parts = [path, *parts]
-    if not parts:
-        if missing_ok and schema is not None:
-            return spark.createDataFrame([], schema)
-        return None
+    folders = _committed_folders(spark, path)
+    version = _version(folders)
+    inserts = [f"{path}/{n}" for n in folders if n.startswith(f"{DELTA_PREFIX}{version:06d}_")]
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(*parts)
+    table = None
+    if version:
+        table = reader.parquet(f"{path}/{SNAPSHOT_PREFIX}{version:06d}")
+    elif _is_plain(spark, path):
+        table = reader.parquet(path)
+    if inserts:
+        if not keys:
+            raise ValueError(f"{path} has inserts: name the keys to read it")
+        newest = _newest(reader.parquet(*inserts), keys)
+        table = newest if table is None else merge_by_key(table, newest, keys)
+    if table is None:
+        return spark.createDataFrame([], schema) if missing_ok and schema is not None else None
     if schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+        table = table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return table
 
 
-def _only_deltas(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return all(n.startswith(DELTA_PREFIX) for n in names)
+def _newest(inserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key the row of the latest insert; the folder names are in order of writing."""
+    row = F.struct(*inserts.columns)
+    folder = F.regexp_extract(F.col("_metadata.file_path"), DELTA_PREFIX + r"(\d+_\d+)_", 1)
+    return (inserts.select(row.alias("_row"), folder.alias("_folder"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+            .groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(F.max_by("_row", "_folder").alias("_row")).select("_row.*"))
 
 
-def keyed_insert(spark: SparkSession, rows: DataFrame, path: str, token: str,
+def keyed_insert(spark: SparkSession, rows: DataFrame, path: str, token: str, keys: Sequence[str],
                  schema: T.StructType | None = None) -> bool:
-    """Append rows whose keys the table does not hold yet, as one insert folder.
+    """Write rows as one insert folder; they take the place of rows with the same key.
 
-    For writers that only ever add new keys (a collector emitting each
-    window once, a backfill of missing keys): the cost is that of the new
-    rows, not of the table.  ``token`` names the insert; an insert already
-    committed under the same token is skipped, so a retried batch writes
-    nothing twice.  Returns whether rows were written.
+    The cost is that of the new rows, not of the table, until ``MERGE_AFTER``
+    inserts have gathered, which are then merged into a new snapshot.
+    ``token`` names the insert (letters and digits): one that was committed
+    under the same token at any time is skipped, so a retried batch changes
+    nothing.  Returns whether rows were written.
     """
-    folder = f"{path}/{DELTA_PREFIX}{_current_version(spark, path):06d}_{token}"
-    if path_exists(spark, f"{folder}/_SUCCESS"):
+    folders = _committed_folders(spark, path)
+    if any(re.fullmatch(rf"{DELTA_PREFIX}\d+_\d+_{re.escape(token)}-\w+", n) for n in folders):
         return False
+    version = _version(folders)
+    here = [n for n in folders if n.startswith(f"{DELTA_PREFIX}{version:06d}_")]
     cols = schema.fieldNames() if schema is not None else rows.columns
-    rows.select(*cols).write.mode("overwrite").parquet(folder)
+    name = f"{DELTA_PREFIX}{version:06d}_{len(here):06d}_{token}-{uuid.uuid4().hex[:8]}"
+    one_per_key(rows.select(*cols), keys).write.parquet(f"{path}/{name}")
+    if len(here) + 1 >= MERGE_AFTER:
+        merged = keyed_table_scan(spark, path, schema, keys=keys)
+        merged.write.parquet(f"{path}/{SNAPSHOT_PREFIX}{version + 1:06d}")
     return True
 
 
@@ -204,17 +195,16 @@ def keyed_upsert(spark: SparkSession, new: DataFrame, path: str, keys: Sequence[
 
     The table is created when absent.  The merged table (snapshot, inserts
     and new rows) is written as a new snapshot; older ones are left in
-    place.  Returns the new version.  For insert-only writers prefer
+    place.  Returns the new version.  For frequent small writes prefer
     :func:`keyed_insert`, whose cost does not grow with the table.
     """
     keys = list(keys)
     cols = schema.fieldNames() if schema is not None else new.columns
     new = one_per_key(new.select(*cols), keys)
-    versions = _snapshots(spark, path)
-    current = keyed_table_scan(spark, path, schema or new.schema, missing_ok=True)
+    current = keyed_table_scan(spark, path, schema or new.schema, missing_ok=True, keys=keys)
     # The new snapshot includes every insert appended so far.
     merged = merge_by_key(current, new, keys) if current is not None else new
-    version = (versions[-1] + 1) if versions else 1
+    version = _version(_committed_folders(spark, path)) + 1
     merged.write.mode("errorifexists").parquet(f"{path}/{SNAPSHOT_PREFIX}{version:06d}")
     return version
 
@@ -235,19 +225,18 @@ def read_bridge_events(spark: SparkSession, path: str, start: str | None = None,
     """Read the bridge state feed, optionally only events whose local date lies in [start, end].
 
     JSON files (one object per line, or one array per file) and Parquet are
-    accepted; the date range is a filter on the text's date prefix, which
-    Parquet scans push down to row groups.
+    accepted; the date range compares the time text itself, which Parquet
+    scans push down to row groups.
     """
     from bascule.schemas import BRIDGE_EVENT_SCHEMA
     if path.endswith(".parquet"):
         df = spark.read.parquet(path)
     else:
         df = spark.read.schema(BRIDGE_EVENT_SCHEMA).option("multiLine", path.endswith(".json")).json(path)
-    day = F.substring("formatted_time", 1, 10)
     if start is not None:
-        df = df.where(day >= F.lit(start))
+        df = df.where(F.col("formatted_time") >= start)
     if end is not None:
-        df = df.where(day <= F.lit(end))
+        df = df.where(F.col("formatted_time") < f"{end}~")  # after every time of that day
     return df.select(*BRIDGE_EVENT_SCHEMA.fieldNames())
 
 

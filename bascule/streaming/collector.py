@@ -1,26 +1,18 @@
-"""The collector: landed AIS messages to 10-minute ship snapshots, as one streaming query.
-
-    landing files -> parse and classify -> drop copies -> late filter
-      -> watermark -> per (window, ship) guarded merge in the state store
-      -> foreachBatch: snapshots, CSV archive append, vessel store upsert,
-         per-window ingest counts
-
-Windows are event-time windows.  A message is late, and set aside, when it
-arrived more than an hour after its window ended; that rule only reads the
-message itself, so the result does not depend on batch sizes.  The
-watermark trails the newest event time by two hours, which is longer than
-the lateness bound plus a window, so no message the rule accepts is ever
-dropped by the state store when files are replayed in arrival order.
-
-Every sink is idempotent per micro-batch: each batch writes its own folder
-and skips a folder already committed (the store insert included), so a
-restart from the checkpoint repeats no snapshot and loses none, and no
-batch costs more than its own rows.
-
-State holds two hours of message ids (for removing copies) and the open
-windows' partial merges.  On a cluster with a large landing rate, use the
-RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so
-that state lives off the JVM heap.
+"""The collector: landed AIS messages to 10-minute ship snapshots.
+
+    landing files -> decode and judge each line once -> landed/ (accepted and set-aside rows)
+    landed/ -> windows whose time is up -> guarded merge
+            -> snapshots, CSV archive, vessel store, per-window ingest counts
+
+The stream keeps no state, so no message is lost to a watermark, whatever the
+order of files or the dates in them.  A window closes when the arrival clock,
+the latest ``received_at`` so far, is more than an hour past its end.  A
+message is late, and set aside, when it arrived later than that itself; one
+that is in time but lands after its window was closed is set aside too, with a
+reason of its own.  A drain closes every window, after reading the whole landing.
+
+Every output has a folder for each closing, written once: a restart finds the
+merged windows of an unfinished closing and goes on with them.
 """
 
 from __future__ import annotations
@@ -34,150 +26,156 @@ from bascule.constants import LATE_AFTER_WINDOW, WINDOW_MINUTES
 from bascule.functions.time import minutes
 from bascule.operators import merge
 from bascule.operators.messages import classify_messages
-from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_SCHEMA
-from bascule.sources.stream import append_closing_marker, message_stream
-from bascule.sources.tables import append_archive_csv, keyed_insert, path_exists
+from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_KEY, VESSEL_SCHEMA
+from bascule.sources.stream import message_stream
+from bascule.sources.tables import append_archive_csv, keyed_insert, make_folder, path_exists
 
 log = logging.getLogger(__name__)
 
-WATERMARK_DELAY = "2 hours"
 SNAPSHOT_COLUMNS = ("window_start", *ARCHIVE_COLUMNS)
+REJECTED_COLUMNS = ("msg_seq", "received_at", "reason", "line")
+CLOSED = "window_closed"
 
 
-def accepted_and_rejected(landing: DataFrame, window_minutes: int = WINDOW_MINUTES) -> tuple[DataFrame, DataFrame]:
-    """Split landed rows into valid, timely messages and set-aside rows with a reason.
+def _deadline(window_minutes: int):
+    return F.col("window_start") + minutes(window_minutes) + F.expr(f"INTERVAL {LATE_AFTER_WINDOW}")
 
-    Reasons are the decoding ones plus 'late'.  Both sides are stateless
-    projections of the landing.
+
+def judged_messages(landing: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Every landed row decoded, with its window and the reason why it is set aside, if it is.
+
+    Reasons are the decoding ones and 'late'.
     """
     classified = merge.with_window(classify_messages(landing), window_minutes)
-    deadline = F.col("window_start") + minutes(window_minutes) + F.expr(f"INTERVAL {LATE_AFTER_WINDOW}")
-    late = F.col("received_at") > deadline
-    reason = F.when(F.col("reason").isNotNull(), F.col("reason")).when(late, F.lit("late"))
-    tagged = classified.withColumn("reason", reason)
-    accepted = tagged.where(F.col("reason").isNull())
-    rejected = tagged.where(F.col("reason").isNotNull()).select("msg_seq", "received_at", "reason", "line")
-    return accepted, rejected
-
-
-def snapshot_stream(landing: DataFrame, window_minutes: int = WINDOW_MINUTES,
-                    delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Streaming guarded merge per (window_start, ship_id), emitted once when the window closes."""
-    accepted, _ = accepted_and_rejected(landing, window_minutes)
-    deduped = (accepted.withWatermark("event_time", delay)
-                       .dropDuplicatesWithinWatermark(["msg_seq"]))
-    cols = [merge.merged_value(c, guarded=True) for c in ARCHIVE_COLUMNS if c != "ship_id"]
-    # Grouping on window() of the watermarked column lets the state store
-    # drop a window as soon as the watermark passes its end.
-    window = F.window("event_time", f"{window_minutes} minutes").alias("_w")
-    return (deduped.groupBy(window, "ship_id")
-                   .agg(*cols, F.count(F.lit(1)).alias("messages"))
-                   .withColumn("window_start", F.col("_w.start")).drop("_w")
-                   .withColumn("is_complete", merge.is_complete()))
+    late = F.when(F.col("received_at") > _deadline(window_minutes), "late")
+    return classified.withColumn("reason", F.coalesce("reason", late))
+
+
+def accepted_and_rejected(landing: DataFrame, window_minutes: int = WINDOW_MINUTES) -> tuple[DataFrame, DataFrame]:
+    """Split landed rows into valid, timely messages and set-aside rows with a reason."""
+    judged = judged_messages(landing, window_minutes)
+    return judged.where("reason is null"), judged.where("reason is not null").select(*REJECTED_COLUMNS)
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
-class CollectorSink:
-    """foreachBatch writer of one micro-batch of closed windows."""
+class Collector:
+    """The folders of one collector and the steps that fill them.
 
-    def __init__(self, out: str, archive: str, store: str):
-        self.out = out.rstrip("/")
-        self.archive = archive.rstrip("/")
-        self.store = store.rstrip("/")
-        self.failed_batches: list[int] = []
+    ``out`` receives ``landed/``, ``merged/``, ``snapshots/`` and
+    ``window_stats/``; ``archive`` (default ``out/archive``) the CSV archive;
+    ``store`` (default ``out/vessel``) the keyed vessel store.
+    """
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+    def __init__(self, spark: SparkSession, out: str, archive: str | None = None, store: str | None = None,
+                 window_minutes: int = WINDOW_MINUTES):
+        self.spark, self.out, self.window_minutes = spark, out.rstrip("/"), window_minutes
+        self.archive = (archive or f"{self.out}/archive").rstrip("/")
+        self.store = (store or f"{self.out}/vessel").rstrip("/")
+        self.failed_closings: list[int] = []
+        for name in ("landed", "window_stats", "snapshots"):
+            make_folder(spark, f"{self.out}/{name}")
+
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the judged rows of a micro-batch, accepted and set-aside ones apart, in one pass."""
+        folder = f"{self.out}/landed/batch={batch_id}"
+        if _committed(self.spark, folder):
+            return
+        closed = F.broadcast(self.closed_windows().withColumn("_closed", F.lit(True)))
+        rows = batch.join(closed, "window_start", "left")
+        reason = F.coalesce("reason", F.when(F.col("_closed"), CLOSED))
+        (rows.withColumns({"reason": reason, "set_aside": reason.isNotNull(),
+                           "line": F.when(reason.isNotNull(), F.col("line"))}).drop("_closed")
+             .write.partitionBy("set_aside").mode("append").parquet(folder))
+
+    def landed(self) -> DataFrame:
+        """All judged rows so far; a message that was delivered again appears again."""
+        empty = judged_messages(self.spark.createDataFrame([], "msg_seq long, received_at timestamp, line string"))
+        schema = empty.withColumns({"batch": F.lit(0), "set_aside": F.lit(False)}).schema
+        return self.spark.read.schema(schema).parquet(f"{self.out}/landed")
+
+    def rejected(self) -> DataFrame:
+        """The set-aside messages, each once, with the reason.
+
+        A copy of a message that was merged in time is not one of them.
+        """
+        landed = self.landed()
+        merged = landed.where("not set_aside").select("msg_seq")
+        return landed.where("set_aside").select(*REJECTED_COLUMNS).distinct().join(merged, "msg_seq", "left_anti")
+
+    def rejected_counts(self) -> DataFrame:
+        """How many messages were set aside for each reason."""
+        return self.rejected().groupBy("reason").agg(F.count("*").alias("messages"))
+
+    def closed_windows(self) -> DataFrame:
+        """The windows closed so far, one row each: as many as the time span has, not as there are messages."""
+        return self.spark.read.schema("window_start timestamp").parquet(f"{self.out}/window_stats").distinct()
+
+    def close_windows(self, everything: bool = False) -> None:
+        """Merge and emit the windows whose time is up, or every open one."""
+        number = 0
+        while _committed(self.spark, f"{self.out}/window_stats/closing={number}"):
+            number += 1
+        merged_at = f"{self.out}/merged/closing={number}"
+        if not _committed(self.spark, merged_at):
+            accepted = self.landed().where("not set_aside")
+            due = accepted.select("window_start").distinct().join(self.closed_windows(), "window_start", "left_anti")
+            if not everything:
+                clock = self.landed().agg(F.max("received_at")).first()[0]
+                due = due.where(_deadline(self.window_minutes) < F.lit(clock))
+            if due.isEmpty():
+                return
+            valid = accepted.join(F.broadcast(due), "window_start").drop("window_start").dropDuplicates(["msg_seq"])
+            (merge.merge_windows(valid, guarded=True, minutes=self.window_minutes, with_type_counts=False)
+                  .write.mode("overwrite").parquet(merged_at))
+        self._emit(self.spark.read.parquet(merged_at), number)
+
+    def _emit(self, merged: DataFrame, number: int) -> None:
+        complete = merged.where("is_complete").select(*SNAPSHOT_COLUMNS)
+        if not _committed(self.spark, folder := f"{self.out}/snapshots/closing={number}"):
+            complete.write.mode("append").parquet(folder)
+        if not _committed(self.spark, folder := f"{self.archive}/closing={number}"):
+            append_archive_csv(complete.select(*ARCHIVE_COLUMNS), folder)
         try:
-            stats_dir = f"{self.out}/window_stats/batch_id={batch_id}"
-            if not _committed(spark, stats_dir):
-                merge.window_stats(batch).write.mode("overwrite").parquet(stats_dir)
-            complete = batch.where("is_complete").select(*SNAPSHOT_COLUMNS)
-            snap_dir = f"{self.out}/snapshots/batch_id={batch_id}"
-            if not _committed(spark, snap_dir):
-                complete.write.mode("overwrite").parquet(snap_dir)
-            arch_dir = f"{self.archive}/batch_id={batch_id}"
-            if not _committed(spark, arch_dir):
-                append_archive_csv(complete.select(*ARCHIVE_COLUMNS).coalesce(1), arch_dir)
-            rows = complete.select(*VESSEL_COLUMNS)
-            if not rows.isEmpty():
-                try:
-                    # Each (window, ship) is emitted once and its time text is unique
-                    # to that window, so the store only ever gains keys here.
-                    keyed_insert(spark, rows, self.store, f"collector{batch_id:09d}", VESSEL_SCHEMA)
-                except Exception:
-                    # The archive already holds these rows; the backfill job inserts them later.
-                    log.exception("vessel store upsert failed for batch %s; left for backfill", batch_id)
-                    self.failed_batches.append(batch_id)
-        finally:
-            batch.unpersist()
-
-
-def start_collector(spark: SparkSession, landing: str, out: str, archive: str | None = None,
-                    store: str | None = None, checkpoint: str | None = None, control: str | None = None,
-                    available_now: bool = False, processing_time: str = "60 seconds",
-                    max_files_per_trigger: int | None = None):
-    """Start the collector; returns (snapshot query, set-aside query, sink).
-
-    ``out`` receives ``snapshots/``, ``window_stats/`` and ``rejected/``;
-    ``archive`` (default ``out/archive``) the CSV archive; ``store``
-    (default ``out/vessel``) the keyed vessel store.
-    """
-    out = out.rstrip("/")
-    archive = archive or f"{out}/archive"
-    store = store or f"{out}/vessel"
-    checkpoint = (checkpoint or f"{out}/_checkpoints").rstrip("/")
-    landing_df = message_stream(spark, landing, control, max_files_per_trigger)
-    sink = CollectorSink(out, archive, store)
+            keyed_insert(self.spark, complete.select(*VESSEL_COLUMNS), self.store, f"closing{number:09d}",
+                         VESSEL_KEY, VESSEL_SCHEMA)
+        except Exception:
+            # The archive already holds these rows; the backfill job inserts them later.
+            log.exception("vessel store write failed for closing %s; left for backfill", number)
+            self.failed_closings.append(number)
+        merge.window_stats(merged).write.mode("append").parquet(f"{self.out}/window_stats/closing={number}")
+
+
+def start_collector(collector: Collector, landing: str, available_now: bool = False, live: bool = True,
+                    processing_time: str = "60 seconds", max_files_per_trigger: int | None = None):
+    """Start landing messages; ``live`` also closes windows after each micro-batch."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        collector.land(batch, batch_id)
+        if live:
+            collector.close_windows()
+
+    stream = message_stream(collector.spark, landing, max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
-    snapshots = (snapshot_stream(landing_df).writeStream
-                 .outputMode("append")
-                 .foreachBatch(sink)
-                 .option("checkpointLocation", f"{checkpoint}/snapshots")
-                 .trigger(**trigger)
-                 .start())
-    _, rejected = accepted_and_rejected(landing_df)
-    set_aside = (rejected.writeStream
-                 .outputMode("append")
-                 .format("parquet")
-                 .option("path", f"{out}/rejected")
-                 .option("checkpointLocation", f"{checkpoint}/rejected")
-                 .trigger(**trigger)
-                 .start())
-    return snapshots, set_aside, sink
-
-
-def run_collector(spark: SparkSession, landing: str, out: str, timeout_s: float | None = None,
-                  drain: bool = False, **kwargs):
+    return (judged_messages(stream, collector.window_minutes).writeStream.foreachBatch(step)
+            .option("checkpointLocation", f"{collector.out}/_checkpoints/landed").trigger(**trigger).start())
+
+
+def run_collector(spark: SparkSession, landing: str, out: str, timeout_s: float | None = None, drain: bool = False,
+                  archive: str | None = None, store: str | None = None, **options) -> Collector:
     """Run the collector until ``timeout_s`` (or forever), then stop cleanly.
 
-    ``drain=True`` processes everything landed so far and then closes every
-    open window with a marker in ``out/control``, for one-off replays of a
-    finished landing.  Open windows otherwise stay in the checkpointed state
-    and are emitted by the next run.
+    ``drain=True`` reads everything landed so far and then closes every open
+    window, for replays of a finished landing.  Otherwise open windows wait in
+    ``out`` for the next run.
     """
-    control = f"{out.rstrip('/')}/control"
-    if drain:
-        spark.createDataFrame([], "msg_seq bigint, received_at timestamp, line string") \
-             .write.mode("append").parquet(control)
-        for closing in (False, True):
-            if closing:
-                append_closing_marker(spark, control)
-            queries = start_collector(spark, landing, out, control=control, available_now=True, **kwargs)
-            for q in queries[:2]:
-                q.awaitTermination()
-        return queries[2]
-    queries = start_collector(spark, landing, out, control=control, **kwargs)
+    collector = Collector(spark, out, archive, store)
+    query = start_collector(collector, landing, available_now=drain, live=not drain, **options)
     try:
-        if timeout_s is None:
-            queries[0].awaitTermination()
-        else:
-            queries[0].awaitTermination(timeout_s)
+        query.awaitTermination(timeout_s) if timeout_s and not drain else query.awaitTermination()
     finally:
-        for q in queries[:2]:
-            q.stop()
-    return queries[2]
+        query.stop()
+    if drain:
+        collector.close_windows(everything=True)
+    return collector

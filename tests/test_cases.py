@@ -224,7 +224,7 @@ def test_keyed_upsert_replaces_by_key(spark, tmp_path):
     path = str(tmp_path / "t")
     keyed_upsert(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, ["k"])
     keyed_upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), path, ["k"])
-    got = sorted(tuple(r) for r in keyed_table_scan(spark, path).collect())
+    got = sorted(tuple(r) for r in keyed_table_scan(spark, path, keys=["k"]).collect())
     assert got == [(1, "a"), (2, "c"), (3, "d")]
 
 
@@ -259,13 +259,13 @@ def test_keyed_insert_is_idempotent_and_compacted_by_upsert(spark, tmp_path):
     from bascule.sources.tables import keyed_insert
     path = str(tmp_path / "store")
     schema = "k int, v string"
-    assert keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1")
-    assert not keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1")
-    assert keyed_insert(spark, spark.createDataFrame([(2, "b")], schema), path, "b2")
-    assert sorted(tuple(r) for r in keyed_table_scan(spark, path).collect()) == [(1, "a"), (2, "b")]
+    assert keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1", ["k"])
+    assert not keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1", ["k"])
+    assert keyed_insert(spark, spark.createDataFrame([(2, "b")], schema), path, "b2", ["k"])
+    assert sorted(tuple(r) for r in keyed_table_scan(spark, path, keys=["k"]).collect()) == [(1, "a"), (2, "b")]
     keyed_upsert(spark, spark.createDataFrame([(2, "c")], schema), path, ["k"])
-    assert keyed_insert(spark, spark.createDataFrame([(3, "d")], schema), path, "b3")
-    assert sorted(tuple(r) for r in keyed_table_scan(spark, path).collect()) == [(1, "a"), (2, "c"), (3, "d")]
+    assert keyed_insert(spark, spark.createDataFrame([(3, "d")], schema), path, "b3", ["k"])
+    assert sorted(tuple(r) for r in keyed_table_scan(spark, path, keys=["k"]).collect()) == [(1, "a"), (2, "c"), (3, "d")]
 
 
 def test_track_lines_null_for_one_point_and_ordered_by_time(spark):

@@ -25,7 +25,7 @@ def test_backfill_then_features_then_train_then_score(spark, sf_dir, tmp_path):
     assert first["stored_keys"] + first["missing_keys"] == first["archive_keys"]
     second = jobs.backfill_job(spark, f"{root}/archive_csv", store)
     assert not second["written"] and second["missing_keys"] == 0
-    after = keyed_table_scan(spark, store, VESSEL_SCHEMA)
+    after = keyed_table_scan(spark, store, VESSEL_SCHEMA, keys=["ship_id", "time"])
     assert after.count() == seed.count() + first["missing_keys"]
     padded = after.join(archive.select("ship_id", "time"), ["ship_id", "time"]).count()
     assert padded >= first["archive_keys"] - 0

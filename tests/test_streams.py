@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bascule.plans import ingest_sql as S
 from bascule.plans import streams as P
-from bascule.schemas import VESSEL_SCHEMA
+from bascule.schemas import VESSEL_KEY, VESSEL_SCHEMA
 from bascule.session import run_folder
 from bascule.sources.tables import keyed_table_scan, read_table
 from bascule.streaming import collector, progress
@@ -24,55 +25,81 @@ def test_stream_progress_matches_reference_sql(spark, sf_dir, duck):
     assert_same_rows(P.stream_progress(spark, sf_dir), duck, S.STREAM_PROGRESS_SQL)
 
 
+# A made-up valid message dated years ahead of all others.
+FUTURE_LINE = ('{"MessageType":"PositionReport","MetaData":{"MMSI":265000001,"ShipName":"AHEAD","latitude":59.2,'
+               '"longitude":17.6,"time_utc":"2031-05-01 10:00:00 +0000 UTC"},'
+               '"Message":{"PositionReport":{"TrueHeading":90,"Sog":5.0}}}')
+
+
 @pytest.fixture(scope="module")
-def split_landing(spark, odd_dir):
-    """The odd landing cut into five files by arrival order, to replay in several runs."""
+def newest_first(spark, odd_dir):
+    """The odd landing with a message dated years ahead, and four files of it, the newest to be read first."""
     landing = read_table(spark, odd_dir, "ais_messages")
-    folder = run_folder(spark, "landing-parts")
-    parts = landing.withColumn("_part", F.ntile(5).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at", "msg_seq")))
-    paths = []
-    for i in range(1, 6):
-        p = f"{folder}/part{i}"
-        parts.where(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(p)
-        paths.append(p)
-    return landing, folder, paths
+    first = landing.agg(F.min("received_at")).first()[0]
+    ahead = spark.createDataFrame([(10**9, first, FUTURE_LINE)], "msg_seq long, received_at timestamp, line string")
+    landing = landing.unionByName(ahead)
+    parts = landing.withColumn("_part", F.ntile(4).over(Window.orderBy(F.desc("received_at"), "msg_seq"))).cache()
+    return landing, [parts.where(F.col("_part") == i).drop("_part") for i in range(1, 5)]
 
 
-def _copy_parts(spark, paths, landing_dir, which):
-    for i in which:
-        spark.read.parquet(paths[i]).coalesce(1).write.mode("append").parquet(landing_dir)
+def _deliver(parts, folder):
+    """One file after the other, each newer on disk than the one before, as the file source reads them."""
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
 
 
-def test_collector_restart_neither_repeats_nor_loses_windows(spark, split_landing):
-    landing, _, paths = split_landing
-    out = run_folder(spark, "collector-restart")
-    landing_dir = f"{out}/landing"
-    _copy_parts(spark, paths, landing_dir, [0, 1])
-    os.makedirs(f"{out}/control", exist_ok=True)
-    first = collector.start_collector(spark, landing_dir, out, control=f"{out}/control",
-                                      available_now=True, max_files_per_trigger=1)
-    for q in first[:2]:
-        q.awaitTermination()
-    _copy_parts(spark, paths, landing_dir, [2, 3, 4])
-    collector.run_collector(spark, landing_dir, out, drain=True, max_files_per_trigger=2)
-    streamed = P.read_snapshots(spark, out)
-    keys = [tuple(r) for r in streamed.select("window_start", "ship_id").collect()]
-    assert len(keys) == len(set(keys))
-    batch = P.collected_snapshots_batch(landing)
+def _same(streamed, batch):
     assert sorted(rows_of(streamed), key=str) == sorted(rows_of(batch.select(*streamed.columns)), key=str)
-    archived = spark.read.option("header", True).csv(f"{out}/archive")
-    assert archived.count() == len(keys)
-    store = keyed_table_scan(spark, f"{out}/vessel", VESSEL_SCHEMA)
-    stored_keys = {tuple(r) for r in store.select("ship_id", "time").collect()}
-    assert stored_keys == {tuple(r) for r in streamed.select("ship_id", "time").collect()}
 
 
-def test_progress_over_several_batches_equals_batch_definition(spark, split_landing):
-    landing, _, paths = split_landing
+def test_collector_loses_nothing_whatever_the_file_order_and_restarts(spark, newest_first):
+    landing, parts = newest_first
+    out = run_folder(spark, "collector-restart")
+    _deliver(parts[:2], f"{out}/landing")
+    half = collector.Collector(spark, out)
+    collector.start_collector(half, f"{out}/landing", available_now=True, live=False,
+                              max_files_per_trigger=1).awaitTermination()
+    _deliver(parts[2:], f"{out}/landing")
+    done = collector.run_collector(spark, f"{out}/landing", out, drain=True, max_files_per_trigger=1)
+    streamed = P.read_snapshots(spark, out)
+    _same(streamed, P.collected_snapshots_batch(landing))
+    assert spark.read.option("header", True).csv(f"{out}/archive").count() == streamed.count()
+    store = keyed_table_scan(spark, f"{out}/vessel", VESSEL_SCHEMA, keys=VESSEL_KEY)
+    stored = [tuple(r) for r in store.select("ship_id", "time").collect()]
+    assert sorted(stored) == sorted({tuple(r) for r in streamed.select("ship_id", "time").collect()})
+    _, rejected = collector.accepted_and_rejected(landing)
+    expected = rejected.distinct().groupBy("reason").count()
+    assert {tuple(r) for r in done.rejected_counts().collect()} == {tuple(r) for r in expected.collect()}
+
+
+def test_rows_for_a_closed_window_are_counted(spark, newest_first):
+    _, parts = newest_first
+    out = run_folder(spark, "collector-late-files")
+    _deliver(parts[:2], f"{out}/landing")
+    collector.run_collector(spark, f"{out}/landing", out, drain=True)
+    before = P.read_snapshots(spark, out).count()
+    _deliver(parts[:1] + parts[2:], f"{out}/landing")
+    done = collector.run_collector(spark, f"{out}/landing", out, drain=True)
+    landed = done.landed()
+    assert landed.where("not set_aside").select("msg_seq").distinct().count() + done.rejected().select(
+        "msg_seq").distinct().count() == landed.select("msg_seq").distinct().count()
+    keys = P.read_snapshots(spark, out).select("window_start", "ship_id")
+    assert keys.count() == keys.distinct().count() >= before
+
+
+def test_live_collector_starts_on_a_fresh_folder_and_stops(spark, newest_first):
+    _, parts = newest_first
+    out = run_folder(spark, "collector-live")
+    _deliver(parts[3:], f"{out}/landing")
+    done = collector.run_collector(spark, f"{out}/landing", f"{out}/fresh", timeout_s=45, processing_time="1 second")
+    assert done.landed().count() > 0 and done.closed_windows().count() > 0
+
+
+def test_progress_over_several_batches_equals_batch_definition(spark, newest_first):
+    landing, parts = newest_first
     out = run_folder(spark, "progress-restart")
-    landing_dir = f"{out}/landing"
-    _copy_parts(spark, paths, landing_dir, [0, 1, 2, 3, 4])
-    streamed = progress.run_progress(spark, landing_dir, out, drain=True)
-    batch = P.progress_batch(landing)
-    assert sorted(rows_of(streamed), key=str) == sorted(rows_of(batch.select(*streamed.columns)), key=str)
+    _deliver(parts[:3], f"{out}/landing")
+    progress.run_progress(spark, f"{out}/landing", out, max_files_per_trigger=1)
+    _deliver(parts[3:], f"{out}/landing")
+    _same(progress.run_progress(spark, f"{out}/landing", out, max_files_per_trigger=1), P.progress_batch(landing))

@@ -55,7 +55,7 @@ def local_to_utc(text: str | Column, zone: str) -> Column:
 
     ts = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5),
                               part(6).cast("decimal(16,6)"), F.lit(zone))
-    return F.when(t.rlike(LOCAL_TIME_PATTERN), ts)
+    return F.when(t.rlike(LOCAL_TIME_PATTERN) & (part(6) < 60), ts)
 
 
 def floor_to_grid(ts: str | Column, minutes: int) -> Column:

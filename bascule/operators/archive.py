@@ -89,14 +89,13 @@ def busiest_ship(rows: DataFrame) -> DataFrame:
 def ship_series(rows: DataFrame, ship_id: int | None = None) -> DataFrame:
     """One ship's rows numbered by ``seq`` in (event_time, raw time) order.
 
-    Numbering is distributed (range partitions plus broadcast offsets),
-    because the default ship is the busiest one.
+    Numbering is distributed over days, because the default ship is the busiest one.
     """
     if ship_id is None:
         one = rows.join(F.broadcast(busiest_ship(rows)), "ship_id", "left_semi")
     else:
         one = rows.where(F.col("ship_id") == F.lit(ship_id))
-    numbered = consecutive_rank(one, [F.col("event_time"), F.col("time")], out="seq")
+    numbered = consecutive_rank(one, ["event_time", "time"])
     return numbered.select("seq", "event_time", "time", "latitude", "longitude", "ship_speed", "ship_heading")
 
 

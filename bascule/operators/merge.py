@@ -43,15 +43,28 @@ def _order() -> Column:
     return F.struct(F.col("event_time"), F.col("msg_seq"))
 
 
-def merged_value(name: str, guarded: bool) -> Column:
-    """Aggregate giving a column's consolidated value within a group."""
+def _picks(name: str, guarded: bool) -> dict[str, Column]:
+    """Aggregates, all of them maxima, from which a column's consolidated value follows.
+
+    Each is the greatest (event_time, msg_seq, value) of some messages; the
+    first message is the greatest of negated times.  Maxima of parts combine,
+    so a group can be aggregated in steps.
+    """
     c = F.col(name)
-    last_non_null = F.max_by(c, F.when(c.isNotNull(), _order()))
-    if not guarded or name not in (*GUARDED_ZERO, "ship_name"):
-        return last_non_null.alias(name)
-    last_valid = F.max_by(c, F.when(c.isNotNull() & ~invalid_update(name, c), _order()))
-    first_non_null = F.min_by(c, F.when(c.isNotNull(), _order()))
-    return F.coalesce(last_valid, first_non_null).alias(name)
+    place = F.struct("event_time", "msg_seq", c.alias("v"))
+    picks = {"last": F.max(F.when(c.isNotNull(), place))}
+    if guarded and name in (*GUARDED_ZERO, "ship_name"):
+        picks["valid"] = F.max(F.when(c.isNotNull() & ~invalid_update(name, c), place))
+        picks["first"] = F.max(F.when(c.isNotNull(), F.struct(
+            (-F.unix_micros("event_time")).alias("event_time"), (-F.col("msg_seq")).alias("msg_seq"), c.alias("v"))))
+    return {f"_{name}_{kind}": pick for kind, pick in picks.items()}
+
+
+def _merged_value(name: str, picks: dict[str, Column]) -> Column:
+    """The last valid non-null value, else the first non-null one; the last non-null one where no guard applies."""
+    if f"_{name}_valid" in picks:
+        return F.coalesce(F.col(f"_{name}_valid.v"), F.col(f"_{name}_first.v")).alias(name)
+    return F.col(f"_{name}_last.v").alias(name)
 
 
 def is_complete() -> Column:
@@ -84,17 +97,20 @@ def merge_windows(valid: DataFrame, guarded: bool = True, minutes: int = WINDOW_
     asked for, and ``is_complete``.
     """
     windowed = with_window(valid, minutes)
-    cols = [merged_value(c, guarded) for c in ARCHIVE_COLUMNS if c != "ship_id"]
-    if with_type_counts:
-        # A group is one ship for ten minutes, so its list of message types is
-        # short; counting it in place saves a second aggregation and a join.
-        cols.append(F.collect_list("message_type").alias("_types"))
-    merged = windowed.groupBy(*GROUP).agg(*cols, F.count(F.lit(1)).alias("messages"))
+    columns = [c for c in ARCHIVE_COLUMNS if c != "ship_id"]
+    picks = {n: p for c in columns for n, p in _picks(c, guarded).items()}
+    count = F.count("*").alias("messages")
     if with_type_counts:
-        kinds = F.array_sort(F.array_distinct("_types"))
-        counts = F.transform(kinds, lambda t: F.size(F.filter("_types", lambda x: x == t)).cast("bigint"))
-        merged = merged.withColumn("type_counts", F.map_from_arrays(kinds, counts)).drop("_types")
-    return merged.withColumn("is_complete", is_complete())
+        # first by message type as well, then the few types of a group together
+        by_type = windowed.groupBy(*GROUP, "message_type").agg(*[p.alias(n) for n, p in picks.items()], count)
+        kinds = F.map_from_entries(F.sort_array(F.collect_list(F.struct("message_type", "messages"))))
+        merged = by_type.groupBy(*GROUP).agg(*[F.max(n).alias(n) for n in picks], kinds.alias("type_counts"),
+                                             F.sum("messages").alias("messages"))
+    else:
+        merged = windowed.groupBy(*GROUP).agg(*[p.alias(n) for n, p in picks.items()], count)
+    return (merged.select(*GROUP, *[_merged_value(c, picks) for c in columns], "messages",
+                          *["type_counts"] * with_type_counts)
+            .withColumn("is_complete", is_complete()))
 
 
 def attribute_changes(valid: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:

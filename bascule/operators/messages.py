@@ -90,10 +90,13 @@ def _parsed(landing: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     meta_text = F.get_json_object(line, "$.MetaData")
+    # the lenient parser ignores text behind an object and turns a number into text; the strict one does not
+    strict = F.try_parse_json(line)
+    kind = F.schema_of_variant(F.try_variant_get(strict, "$.MessageType", "variant"))
     parsed = F.struct(
         F.from_json(line, MESSAGE_SCHEMA).alias("_j"),
-        F.json_object_keys(line).isNotNull().alias("_is_object"),
-        line.rlike(r'"MessageType"\s*:\s*"').alias("_type_is_text"),
+        (F.json_object_keys(line).isNotNull() & strict.isNotNull()).alias("_is_object"),
+        F.coalesce(kind == "STRING", F.lit(False)).alias("_type_is_text"),
         F.json_object_keys(meta_text).alias("_meta_keys"),
     )
     return landing.select("msg_seq", "received_at", "line", F.inline(F.array(parsed)))

@@ -2,9 +2,8 @@
 
 ``row_number()`` over a window without ``partitionBy`` (or over one huge
 partition, such as the busiest ship's whole history) runs in a single task.
-These helpers instead range-partition the data, count each partition,
-broadcast the per-partition offsets (one row per partition, a bound set by
-the partition count, not by the data) and number rows locally.
+These helpers number the rows of each part of the data and add the sizes of
+the parts before it.
 """
 
 from __future__ import annotations
@@ -14,19 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bascule.sources.tables import stage
 
-def consecutive_rank(df: DataFrame, order: Sequence[Column], out: str = "seq",
-                     partitions: int | None = None) -> DataFrame:
-    """Number rows 1..n in ``order`` (ascending columns; ties in any order)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    return (numbered.join(F.broadcast(offsets), on="_pid")
-                    .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-                    .drop("_pid", "_local", "_offset"))
+
+def consecutive_rank(df: DataFrame, order: Sequence[str], out: str = "seq") -> DataFrame:
+    """Number rows 1..n in ascending ``order``, whose first column is a timestamp; ties in any order.
+
+    Rows are numbered within their UTC day and offset by the rows of earlier
+    days, so the numbers do not depend on how the data is partitioned.
+    """
+    dated = df.withColumn("_day", F.coalesce(F.to_date(order[0]), F.lit("0001-01-01").cast("date")))
+    earlier = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (dated.groupBy("_day").agg(F.count("*").alias("_n"))
+               .select("_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    local = F.row_number().over(Window.partitionBy("_day").orderBy(*order))
+    return (dated.withColumn("_local", local).join(F.broadcast(offsets), "_day")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_day", "_local", "_offset"))
 
 
 def exact_percentiles(long: DataFrame, group: str, value: str, qs: Sequence[float],
@@ -36,15 +38,17 @@ def exact_percentiles(long: DataFrame, group: str, value: str, qs: Sequence[floa
     For n values sorted ascending, percentile q is the value at position
     (n - 1) * q counting from 0, interpolated between its two neighbours.
     Equal values are first collapsed to (value, count) pairs with map-side
-    partial aggregation; the pairs are range-partitioned by (group, value)
-    and numbered with cumulative counts, so no group is ever gathered into
-    a single task.  Returns one row per group with ``n`` and ``p<q>``
+    partial aggregation; the pairs are range-partitioned by (group, value),
+    written to the shared folder with the number of their partition, and
+    numbered with cumulative counts, so no group is ever gathered into a
+    single task and all steps see the same partitions.  Returns one row per group with ``n`` and ``p<q>``
     columns (q in percent, e.g. p25).
     """
     n = partitions or int(long.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     vals = long.where(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
     counts = vals.groupBy(group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counts.repartitionByRange(n, group, "_v").withColumn("_pid", F.spark_partition_id())
+    ranged = stage(long.sparkSession, counts.repartitionByRange(n, group, "_v").withColumn(
+        "_pid", F.spark_partition_id()), "percentiles")
     part_sizes = ranged.groupBy(group, "_pid").agg(F.sum("_c").alias("_pn"))
     offsets = part_sizes.select(
         group, "_pid",
@@ -53,7 +57,7 @@ def exact_percentiles(long: DataFrame, group: str, value: str, qs: Sequence[floa
     cum = (ranged.withColumn("_cum_local", F.sum("_c").over(local))
                  .join(F.broadcast(offsets), on=[group, "_pid"])
                  .select(group, "_v", "_c", (F.col("_off") + F.col("_cum_local")).alias("_cum")))
-    totals = counts.groupBy(group).agg(F.sum("_c").alias("n"))
+    totals = ranged.groupBy(group).agg(F.sum("_c").alias("n"))
     targets = totals.select(group, "n", F.explode(F.array(*[F.lit(q) for q in qs])).alias("_q"))
     pos = (F.col("n") - 1) * F.col("_q")
     targets = targets.select(group, "n", "_q", F.floor(pos).cast("long").alias("_lo"),

@@ -102,6 +102,7 @@ def ship_series(rows: DataFrame, ship_id: int | None = None) -> DataFrame:
 def track_lines(rows: DataFrame) -> DataFrame:
     """Per ship: the number of points and the time-ordered (lon, lat) path; null for one point.
 
+    Reports of the same moment are in order of longitude and latitude.
     Points are first sorted within (ship, day) chunks, in parallel; the
     per-ship path then concatenates the day chunks in order.
     """

@@ -66,3 +66,13 @@ def unparsed_time_count(vessel: DataFrame) -> DataFrame:
     """One row: vessel rows whose time text does not parse."""
     from bascule.functions.time import parse_ais_time
     return vessel.agg(F.count_if(parse_ais_time("time").isNull()).alias("unparsed_rows"))
+
+
+def feature_profile(table: DataFrame, label: str = LABEL) -> DataFrame:
+    """One row for each model input and label: rows, mean, std, min, median and max."""
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                       for c in FEATURE_COLUMNS])
+    # the feature table has at most 96 rows a day, so its exact medians fit in an aggregate
+    return (table.select(label, F.inline(values)).groupBy("feature", label)
+            .agg(F.count("*").alias("rows"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                 F.min("value").alias("min"), F.percentile("value", 0.5).alias("p50"), F.max("value").alias("max")))

@@ -90,12 +90,14 @@ def _parsed(landing: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     meta_text = F.get_json_object(line, "$.MetaData")
-    # the lenient parser ignores text behind an object and turns a number into text; the strict one does not
-    strict = F.try_parse_json(line)
-    kind = F.schema_of_variant(F.try_variant_get(strict, "$.MessageType", "variant"))
+    # Parsers ignore text behind an object and turn a number into text.  As the only element of a list, an
+    # object has nothing behind it, and the list tells the type of its values.
+    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    single = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    kind = F.schema_of_variant(F.try_variant_get(alone, "$[0].MessageType", "variant"))
     parsed = F.struct(
         F.from_json(line, MESSAGE_SCHEMA).alias("_j"),
-        (F.json_object_keys(line).isNotNull() & strict.isNotNull()).alias("_is_object"),
+        (F.json_object_keys(line).isNotNull() & single).alias("_is_object"),
         F.coalesce(kind == "STRING", F.lit(False)).alias("_type_is_text"),
         F.json_object_keys(meta_text).alias("_meta_keys"),
     )

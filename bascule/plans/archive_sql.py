@@ -37,7 +37,8 @@ FROM clean"""
 
 TRACK_LINES_SQL = f"""WITH {_CLEAN}
 SELECT ship_id, count(*) AS n_points,
-       CASE WHEN count(*) > 1 THEN list({{'lon': longitude, 'lat': latitude}} ORDER BY event_time, time) END AS path
+       CASE WHEN count(*) > 1 THEN list({{'lon': longitude, 'lat': latitude}}
+            ORDER BY event_time, time, longitude NULLS FIRST, latitude NULLS FIRST) END AS path
 FROM clean GROUP BY ship_id"""
 
 TRACK_BOUNDS_SQL = f"""WITH {_CLEAN}

@@ -72,23 +72,20 @@ def _model(spark: SparkSession, data_dir: str, version: int | None = None):
     return registry.load(MODEL_NAME, version)[0]
 
 
-def tune_bridge_classifier(spark: SparkSession, data_dir: str, rounds: int = DEFAULT_ROUNDS,
-                           parallelism: int = 8) -> DataFrame:
-    """Grid-search rate, depth and positive weight by stratified 5-fold CV; refit and register the best."""
-    use_utc(spark)
-    table = feature_table(spark, data_dir)
+def tune_classifier(spark: SparkSession, table: DataFrame, registry: ModelRegistry, rounds: int = DEFAULT_ROUNDS,
+                    **grid) -> DataFrame:
+    """Grid-search rate, depth and positive weight on the training split, then train and register the best.
+
+    One row per setting with mean_f1 and rank.  ``grid`` is passed to
+    :func:`bascule.ml.model.grid_search`; the whole default grid takes 240 fits.
+    The registered version has the metrics of the held-out split.
+    """
     train = with_split(table).where(F.col("split") == "train").drop("split")
-    results = ML.grid_search(train, rounds=rounds, parallelism=parallelism)
-    ranked = sorted(results, key=lambda r: (-r[3], r[0], r[1], r[2]))
-    best = ranked[0]
-    model = ML.fit(train, FEATURE_COLUMNS, best[0], best[1], rounds, best[2])
-    registry = ModelRegistry(spark)
-    registry.register(MODEL_NAME, model, accuracy=float("nan"), f1_weighted=best[3], n_train=train.count(),
-                      n_test=0, features=list(FEATURE_COLUMNS), label=LABEL,
-                      description=f"tuned: lr={best[0]} depth={best[1]} pos_weight={best[2]} cv_f1={best[3]}")
-    rows = [(lr, depth, w, f1, i + 1) for i, (lr, depth, w, f1) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "learning_rate double, max_depth int, pos_weight double, "
-                                       "mean_f1 double, rank int")
+    ranked = sorted(ML.grid_search(train, rounds=rounds, **grid), key=lambda r: (-r[3], r[0], r[1], r[2]))
+    rate, depth, weight, _ = ranked[0]
+    train_classifier(spark, table, registry, learning_rate=rate, max_depth=depth, rounds=rounds, pos_weight=weight)
+    return spark.createDataFrame([(*r, i) for i, r in enumerate(ranked, 1)],
+                                 "learning_rate double, max_depth int, pos_weight double, mean_f1 double, rank int")
 
 
 def batch_score_features(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bascule.constants import BRIDGE_ZONE, LABEL, MEASURES
 from bascule.operators import monitoring as M
 from bascule.operators.events import localize_bridge_events
-from bascule.operators.features import traffic_buckets
+from bascule.operators.features import feature_profile, traffic_buckets
 from bascule.operators.passages import opening_traffic as opening_traffic_of
+from bascule.operators.passages import passage_speeds as passage_speeds_of
 from bascule.operators.passages import ship_passages as ship_passages_of
 from bascule.plans.features import build_bridge_features
 from bascule.session import use_utc
@@ -17,17 +18,26 @@ from bascule.sources.tables import read_table
 
 
 def ship_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ship passage through the approach polygon: entry, last grid time inside, closest distance."""
+    """Each ship passage through the approach polygon: first and last report inside, closest distance."""
     use_utc(spark)
     return ship_passages_of(read_table(spark, data_dir, "vessel"))
 
 
+def _openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = localize_bridge_events(read_table(spark, data_dir, "bridge_events"), BRIDGE_ZONE)
+    return events.where((F.col("state") == 1) & F.col("event_time").isNotNull())
+
+
+def passage_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ship passage, speed and heading on entry and whether the bridge opened for it."""
+    use_utc(spark)
+    return passage_speeds_of(read_table(spark, data_dir, "vessel"), _openings(spark, data_dir))
+
+
 def opening_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic in the bucket of each bridge opening and in the bucket 30 minutes before it."""
     use_utc(spark)
-    events = localize_bridge_events(read_table(spark, data_dir, "bridge_events"), BRIDGE_ZONE)
-    openings = events.where((F.col("state") == 1) & F.col("event_time").isNotNull())
-    return opening_traffic_of(openings, traffic_buckets(read_table(spark, data_dir, "vessel")))
+    return opening_traffic_of(_openings(spark, data_dir), traffic_buckets(read_table(spark, data_dir, "vessel")))
 
 
 def daily_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +65,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                  .agg(F.count(F.lit(1)).alias("rows"),
                       *[F.avg(m).alias(f"mean_{m}") for m in MEASURES],
                       F.avg(F.col(LABEL).cast("double")).alias("positive_rate")))
+
+
+def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, spread and median of every model input, for times with and without an opening."""
+    use_utc(spark)
+    return feature_profile(build_bridge_features(spark, data_dir))

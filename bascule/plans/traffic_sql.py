@@ -4,16 +4,33 @@ from bascule.constants import BRIDGE_ZONE, MEASURES
 from bascule.plans import features_sql as FS
 from bascule.plans import sql_fragments as q
 
+_PASSAGES = f"""
+pos AS (
+  SELECT * FROM (SELECT *, {q.ais_time('time')} AS event_time FROM vessel)
+  WHERE event_time IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ship_id, event_time ORDER BY time DESC) = 1),
+ins AS (SELECT *, coalesce({q.inside_convex()}, false) AS ins,
+               row_number() OVER (PARTITION BY ship_id ORDER BY event_time) AS n FROM pos),
+run AS (SELECT *, {q.distance()} AS distance_m, {q.bearing()} AS bearing_deg,
+               n - row_number() OVER (PARTITION BY ship_id ORDER BY event_time) AS passage FROM ins WHERE ins)"""
+
 SHIP_PASSAGES_SQL = f"""
-WITH {FS._POSITIONS},
-rs AS (SELECT {FS._RESAMPLED_COLUMNS}
-       FROM grid g ASOF JOIN pos p ON g.ship_id = p.ship_id AND p.event_time >= g.grid_time),
-ins AS (SELECT *, {q.distance()} AS distance_m FROM rs WHERE {q.inside_convex()}),
-isl AS (SELECT *, grid_time - to_minutes(15 * row_number() OVER (PARTITION BY ship_id ORDER BY grid_time)) AS k
-        FROM ins)
-SELECT ship_id, min(grid_time) AS entered, max(grid_time) AS last_inside, count(*) AS buckets,
+WITH {_PASSAGES}
+SELECT ship_id, min(event_time) AS entered, max(event_time) AS last_inside, count(*) AS reports,
        min(distance_m) AS closest_m, max(length) AS length, max(ship_type) AS ship_type
-FROM isl GROUP BY ship_id, k"""
+FROM run GROUP BY ship_id, passage"""
+
+PASSAGE_SPEEDS_SQL = f"""
+WITH {_PASSAGES},
+op AS (SELECT DISTINCT {q.local_time('formatted_time', BRIDGE_ZONE)} AS t FROM bridge_events WHERE state = 1),
+f AS (SELECT *, max(event_time) OVER (PARTITION BY ship_id, passage) AS exit_time FROM run
+      QUALIFY row_number() OVER (PARTITION BY ship_id, passage ORDER BY event_time) = 1),
+o AS (SELECT f.*, (SELECT min(t) FROM op WHERE t BETWEEN f.event_time AND f.exit_time + INTERVAL 30 MINUTE) AS t FROM f)
+SELECT ship_id, event_time AS entry_time, exit_time, n > 1 AS entry_seen, ship_type, latitude AS entry_latitude,
+       longitude AS entry_longitude, CASE WHEN ship_speed <> 102.3 THEN ship_speed END AS entry_speed,
+       CASE WHEN ship_heading <> 511 THEN ship_heading END AS entry_heading, {q.heads()} AS towards_bridge,
+       t AS opening_time, t IS NOT NULL AS opened
+FROM o"""
 
 OPENING_TRAFFIC_SQL = f"""WITH {FS._buckets(False)},
 ev AS (SELECT DISTINCT event_id, state, {q.local_time('formatted_time', BRIDGE_ZONE)} AS event_time
@@ -40,3 +57,11 @@ SELECT CAST(time AS DATE) AS day, count(*) AS rows,
        {", ".join(f"avg({m}) AS mean_{m}" for m in MEASURES)},
        avg(bridge_status::DOUBLE) AS positive_rate
 FROM features GROUP BY 1"""
+
+
+FEATURE_PROFILE_SQL = f"""{FS._features(False)},
+long AS (UNPIVOT (SELECT bridge_status, COLUMNS(lambda c: c NOT IN ('time', 'bridge_status'))::DOUBLE FROM features)
+         ON COLUMNS(* EXCLUDE bridge_status) INTO NAME feature VALUE value)
+SELECT feature, bridge_status, count(*) AS rows, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.5) AS p50, max(value) AS max
+FROM long GROUP BY feature, bridge_status"""

@@ -92,3 +92,21 @@ def test_model_versions_lists_every_registered_version(spark, sf_dir):
     P.train_classifier(spark, P.feature_table(spark, sf_dir), registry, rounds=3)
     after = P.model_versions(spark, sf_dir).collect()
     assert len(after) == len(before) + 1 and after[0]["version"] == before[0]["version"] + 1
+
+
+def test_tuning_ranks_a_small_grid_and_registers_the_best_with_holdout_metrics(spark, planted, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "tuned"))
+    ranked = P.tune_classifier(spark, planted, registry, rounds=2, learning_rates=[0.1], depths=[1, 2],
+                               pos_weights=[1.0], folds=2).collect()
+    assert [r["rank"] for r in ranked] == [1, 2] and ranked[0]["mean_f1"] >= ranked[1]["mean_f1"]
+    version = registry.versions().first()
+    assert f"depth={ranked[0]['max_depth']}" in version["description"]
+    assert 0 < version["accuracy"] <= 1 and version["n_test"] > 0
+
+
+def test_scoring_queries_share_one_registered_model(spark, sf_dir):
+    scored = P.batch_score_features(spark, sf_dir)
+    assert scored.count() == P.feature_table(spark, sf_dir).count()
+    assert P.feature_importance(spark, sf_dir).count() == 42
+    assert P.holdout_evaluation(spark, sf_dir).where("label = 'weighted avg'").count() == 1
+    assert P.score_latest_bridge_state(spark, sf_dir).count() == 4

@@ -10,6 +10,8 @@ from compare import assert_same_rows
 
 CASES = [
     (P.ship_passages, S.SHIP_PASSAGES_SQL),
+    (P.passage_speeds, S.PASSAGE_SPEEDS_SQL),
+    (P.feature_profile_by_label, S.FEATURE_PROFILE_SQL),
     (P.opening_traffic, S.OPENING_TRAFFIC_SQL),
     (P.daily_prediction_accuracy, S.DAILY_PREDICTION_ACCURACY_SQL),
     (P.feature_drift, S.FEATURE_DRIFT_SQL),

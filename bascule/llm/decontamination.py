@@ -80,7 +80,7 @@ class Benchmark:
     words: int
     min_similarity: float
     by_length: dict[int, tuple[list[int], list[Counter], HammingIndex]]
-    shingles: dict[int, np.ndarray]
+    owners: dict[int, dict[int, set[int]]]  # by shingle size: in items of which lengths a shingle occurs
     hints: dict[int, np.ndarray]
 
     @classmethod
@@ -89,36 +89,36 @@ class Benchmark:
         for item_id, text in items:
             if len(w := word_hashes(text)):
                 grouped.setdefault(len(w), []).append((item_id, runs(w, words)))
-        by_length, known = {}, {}
+        by_length, owners = {}, {}
         for length, group in grouped.items():
             prints = np.concatenate([window_fingerprints(s, len(s)) for _, s in group])
             by_length[length] = [i for i, _ in group], [Counter(s.tolist()) for _, s in group], HammingIndex(prints)
-            known.setdefault(min(words, length), []).extend(s for _, s in group)
-        shingles = {k: np.unique(np.concatenate(s)) for k, s in known.items()}
-        hints = {k: np.zeros(1 << 22, bool) for k in shingles}
-        for k, s in shingles.items():
-            hints[k][(s & np.uint64((1 << 22) - 1)).astype(int)] = True
-        return cls(words, min_similarity, by_length, shingles, hints)
+            known = owners.setdefault(min(words, length), {})
+            for shingle in np.concatenate([s for _, s in group]).tolist():
+                known.setdefault(shingle, set()).add(length)
+        hints = {k: np.zeros(1 << 22, bool) for k in owners}
+        for k, known in owners.items():
+            hints[k][[shingle & ((1 << 22) - 1) for shingle in known]] = True
+        return cls(words, min_similarity, by_length, owners, hints)
 
     def search(self, text: str | None) -> list[tuple[int, int, int, float]]:
         """(item_id, start_word, n_words, similarity) of each item in a text, at its best place.
 
-        A window without a single shingle of any item has no similarity with
-        any, so only windows around such shingles are looked at.
+        A window without a single shingle of an item has no similarity with it,
+        so only windows around such shingles are looked at.
         """
         w = word_hashes(text)
         best: dict[int, tuple[int, int, int, float]] = {}
-        for k in self.shingles if len(w) else ():
+        for k, owners in self.owners.items() if len(w) else ():
             s = runs(w, k)
-            hits = np.flatnonzero(self.hints[k][(s & np.uint64((1 << 22) - 1)).astype(np.int64)])
-            hits = hits[np.isin(s[hits], self.shingles[k])]
-            if not len(hits):
-                continue
-            for length, (ids, counts, index) in self.by_length.items():
-                if min(self.words, length) != k:
-                    continue
+            hits: dict[int, list[int]] = {}
+            for at in np.flatnonzero(self.hints[k][(s & np.uint64((1 << 22) - 1)).astype(np.int64)]).tolist():
+                for length in owners.get(int(s[at]), ()):
+                    hits.setdefault(length, []).append(at)
+            for length, places in hits.items():
+                ids, counts, index = self.by_length[length]
                 size = min(length - k + 1, len(s))
-                for low, high in _stretches(hits, size, len(s)):
+                for low, high in _stretches(np.array(places), size, len(s)):
                     starts, found = index.search(window_fingerprints(s[low:high], size))
                     for at, item in zip(starts.tolist(), found.tolist()):
                         same = similarity(Counter(s[low + at:low + at + size].tolist()), counts[item])

@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bascule.constants import LATE_AFTER_WINDOW, WINDOW_MINUTES
-from bascule.functions.time import minutes
+from bascule.functions.time import floor_to_grid, minutes
 from bascule.operators import merge
 from bascule.operators.messages import classify_messages
 from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_KEY, VESSEL_SCHEMA
@@ -61,6 +61,15 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder}/_SUCCESS")
 
 
+def rejected_by_period(judged: DataFrame, period_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Per period of arrival and reason, the set-aside messages and all messages of the period, each counted once."""
+    period = floor_to_grid("received_at", period_minutes).alias("period_start")
+    counts = judged.select("msg_seq", period, "reason").distinct().groupBy("period_start", "reason").agg(
+        F.count("*").alias("messages"))
+    received = F.sum("messages").over(Window.partitionBy("period_start"))
+    return counts.withColumn("received", received).where("reason is not null")
+
+
 class Collector:
     """The folders of one collector and the steps that fill them.
 

@@ -103,3 +103,28 @@ def test_progress_over_several_batches_equals_batch_definition(spark, newest_fir
     progress.run_progress(spark, f"{out}/landing", out, max_files_per_trigger=1)
     _deliver(parts[3:], f"{out}/landing")
     _same(progress.run_progress(spark, f"{out}/landing", out, max_files_per_trigger=1), P.progress_batch(landing))
+
+
+def test_top_ships_of_each_tick_equal_brute_force(spark, odd_dir):
+    landing = read_table(spark, odd_dir, "ais_messages")
+    valid = progress.valid_arrivals(landing).dropDuplicates(["msg_seq"]).collect()
+    floor = lambda t, n: t.replace(minute=t.minute - t.minute % n, second=0, microsecond=0)
+    want = set()
+    for tick in {floor(r["received_at"], 1) for r in valid}:
+        ships = {}
+        for r in sorted((r for r in valid if floor(r["received_at"], 10) == floor(tick, 10)
+                         and floor(r["received_at"], 1) <= tick), key=lambda r: (r["received_at"], r["msg_seq"])):
+            ships.setdefault(r["ship_id"], [0, r["ship_name"]])[0] += 1
+        best = sorted(ships.items(), key=lambda s: -s[1][0])[:3]
+        want |= {(tick, k, floor(tick, 10), ship, n, name) for k, (ship, (n, name)) in enumerate(best, 1)}
+    assert {tuple(r) for r in P.progress_top_ships(spark, odd_dir).collect()} == want
+
+
+def test_rejected_counts_add_up_with_accepted_messages(spark, odd_dir):
+    landing = read_table(spark, odd_dir, "ais_messages")
+    found = P.rejected_message_counts(spark, odd_dir).collect()
+    accepted, rejected = collector.accepted_and_rejected(landing)
+    assert sum(r["messages"] for r in found) == rejected.select("msg_seq").distinct().count()
+    by_period = {r["period_start"]: r["received"] for r in found}
+    assert sum(by_period.values()) <= landing.select("msg_seq").distinct().count()
+    assert len(found) == len({(r["period_start"], r["reason"]) for r in found})

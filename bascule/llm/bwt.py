@@ -32,10 +32,10 @@ def common_prefix_blocks(strings: np.ndarray, length: int) -> tuple[np.ndarray,
     last = np.arange((width - LETTER) * rows, width * rows, dtype=np.int32)  # only an end mark follows these
     order = np.arange(width * rows, dtype=np.int32)
     block = np.zeros(len(order), np.int32)
-    for _ in range(length // LETTER):
+    for known in range(length // LETTER):
         inner = order >= step
         before = np.concatenate([last, order[inner] - np.int32(step)])
-        behind = np.concatenate([np.full(len(last), -1, np.int32), block[inner]])
+        behind = np.concatenate([np.full(len(last), -1 if known else 0, np.int32), block[inner]])
         column = letters[before]
         interleave = np.argsort(column, kind="stable")
         order, behind, column = before[interleave], behind[interleave], column[interleave]

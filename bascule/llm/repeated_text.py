@@ -22,7 +22,7 @@ from bascule.llm.bwt import common_prefix_blocks
 from bascule.llm.shingles import mixed
 from bascule.llm.tables import corpus_table, stored
 
-LENGTH, GRAM = 50, 20
+LENGTH, GRAM = 50, 28
 #: A passage holds this many grams, and a window reaches that far before its gram.
 REACH = LENGTH - GRAM + 1
 WIDTH = REACH - 1 + LENGTH
@@ -33,6 +33,8 @@ _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 _FACTOR = mixed(np.arange(300, 308, dtype=np.uint64)) | np.uint64(1)
 _WINDOW = np.dtype([("doc", "<i8"), ("at", "<u4"), ("left", "u1"), ("right", "u1"), ("text", "u1", (WIDTH,))])
 
+_RUN = np.dtype([("low", "<i8"), ("high", "<i8")])
+
 
 def gram_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of the GRAM bytes from each position on."""
@@ -40,9 +42,8 @@ def gram_hashes(text: np.ndarray) -> np.ndarray:
     powers = [h]
     for k in range(4):
         powers.append(powers[-1][:-(1 << k)] * _FACTOR[k] + powers[-1][1 << k:])
-    sixteen, four = powers[4], powers[2]
     n = len(text) - GRAM + 1
-    return mixed(sixteen[:n] * _FACTOR[5] + four[16:16 + n])
+    return mixed(powers[4][:n] * _FACTOR[5] + powers[3][16:16 + n] * _FACTOR[6] + powers[2][24:24 + n])
 
 
 def _slide(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -92,6 +93,24 @@ def _rows(names: list[str], kinds: list[pa.DataType], rows: list[tuple]) -> pa.T
     return pa.table([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names=names)
 
 
+def _by_owner(owners: np.ndarray, values: np.ndarray, groups: int) -> pa.Table:
+    """Values with their owners, packed into a row for each group of owners."""
+    rows = [(group, _packed(owners[part]), _packed(values[part]))
+            for group, part in _by_group(_group(mixed(owners.view(np.uint64)), groups))]
+    return _rows(["part", "owners", "data"], [pa.int64(), pa.binary(), pa.binary()], rows)
+
+
+def _collected(packed: DataFrame, owner: str, data: str, kind) -> DataFrame:
+    """(owner, data): everything that :func:`_by_owner` packed for an owner, in one row."""
+    def collect(table: pa.Table) -> pa.Table:
+        owners = np.concatenate([_unpacked(o, np.int64) for o in table.column("owners").to_pylist()])
+        values = np.concatenate([_unpacked(d, kind) for d in table.column("data").to_pylist()])
+        return _rows([owner, data], [pa.int64(), pa.binary()],
+                     [(name, values[part].tobytes()) for name, part in _by_group(owners)])
+
+    return packed.groupBy("part").applyInArrow(collect, f"{owner} long, {data} binary")
+
+
 def shared_grams(texts: DataFrame, groups: int) -> DataFrame:
     """(text_hash, grams): for each text the low halves of its anchor hashes that another text has too."""
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,14 +145,12 @@ def shared_grams(texts: DataFrame, groups: int) -> DataFrame:
         first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]])
         last = np.r_[first[1:], len(grams)] - 1
         shared = np.repeat(owners[first] != owners[last], last - first + 1)
-        grams, owners = grams[shared], owners[shared]
-        rows = [(name, grams[part].tobytes()) for name, part in _by_group(owners)]
-        return _rows(["text_hash", "grams"], [pa.int64(), pa.binary()], rows)
+        return _by_owner(owners[shared], grams[shared], groups)
 
-    return (texts.select("text_hash", "text")
-            .mapInArrow(scatter, "group long, grams binary, owner binary, names binary")
-            .groupBy("group").applyInArrow(gather, "text_hash long, grams binary")
-            .groupBy("text_hash").agg(F.collect_list("grams").alias("grams")))
+    packed = (texts.select("text_hash", "text")
+              .mapInArrow(scatter, "group long, grams binary, owner binary, names binary")
+              .groupBy("group").applyInArrow(gather, "part long, owners binary, data binary"))
+    return _collected(packed, "text_hash", "grams", np.uint32)
 
 
 def _windows(texts: DataFrame, groups: int) -> DataFrame:
@@ -150,7 +167,7 @@ def _windows(texts: DataFrame, groups: int) -> DataFrame:
             for doc, text, grams in zip(*(batch.column(c) for c in ("doc_id", "text", "grams"))):
                 body = np.frombuffer(text.as_py().encode(), np.uint8)
                 at, keys = anchors(body)
-                wanted = np.isin(keys.astype(np.uint32), np.frombuffer(b"".join(grams.as_py()), np.uint32))
+                wanted = np.isin(keys.astype(np.uint32), np.frombuffer(grams.as_py(), np.uint32))
                 at, keys = at[wanted], keys[wanted]
                 padded = np.concatenate([np.zeros(REACH - 1, np.uint8), body, np.zeros(LENGTH, np.uint8)])
                 windows = np.empty(len(at), _WINDOW)
@@ -213,8 +230,8 @@ def repeated_starts(windows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _merge(table: pa.Table) -> pa.Table:
-    """The repeated passages of one group of hashes: for each document its runs of starts."""
+def _merge(table: pa.Table, groups: int) -> pa.Table:
+    """The repeated passages of one group of hashes: runs of bytes with their documents."""
     windows = np.concatenate([_unpacked(w, _WINDOW) for w in table.column("windows").to_pylist()])
     gram = np.ascontiguousarray(windows["text"][:, REACH - 1:REACH - 1 + GRAM])
     keys = np.zeros(len(gram), np.uint64)
@@ -225,9 +242,9 @@ def _merge(table: pa.Table) -> pa.Table:
     row, low = np.nonzero(change == 1)
     high = np.nonzero(change == -1)[1]
     base = windows["at"][row].astype(np.int64) - (REACH - 1)
-    runs = np.stack([base + low, base + high - 1 + LENGTH], axis=1)
-    return _rows(["doc_id", "runs"], [pa.int64(), pa.binary()],
-                 [(doc, runs[part].tobytes()) for doc, part in _by_group(windows["doc"][row])])
+    runs = np.empty(len(row), _RUN)
+    runs["low"], runs["high"] = base + low, base + high - 1 + LENGTH
+    return _by_owner(windows["doc"][row], runs, groups)
 
 
 def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,10 +253,10 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for name, text, runs in zip(*(batch.column(c) for c in ("text_hash", "text", "runs"))):
             body = np.frombuffer(text.as_py().encode(), np.uint8)
-            spans = np.frombuffer(b"".join(runs.as_py() or []), np.int64).reshape(-1, 2)
+            spans = np.frombuffer(runs.as_py(), _RUN)
             depth = np.zeros(len(body) + 1, np.int64)
-            np.add.at(depth, spans[:, 0], 1)
-            np.add.at(depth, spans[:, 1], -1)
+            np.add.at(depth, spans["low"], 1)
+            np.add.at(depth, spans["high"], -1)
             gone = np.cumsum(depth)[:-1] > 0
             kept = body[~gone].tobytes()
             count = int(np.count_nonzero(np.diff(np.r_[False, gone].astype(np.int8)) == 1))
@@ -266,9 +283,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     groups = 1 + total // GROUP_BYTES
     firsts = texts.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
     involved = stored(texts.join(shared_grams(texts, groups).join(firsts, "text_hash"), ["text_hash", "doc_id"])
-                      .dropDuplicates(["text_hash"]), "involved")
-    runs = (_windows(involved, groups).groupBy("group").applyInArrow(_merge, "doc_id long, runs binary")
-            .groupBy("doc_id").agg(F.collect_list("runs").alias("runs")))
+                      .dropDuplicates(["text_hash", "doc_id"]), "involved")
+    merged = _windows(involved, groups).groupBy("group").applyInArrow(
+        lambda table: _merge(table, groups), "part long, owners binary, data binary")
+    runs = _collected(merged, "doc_id", "runs", _RUN)
     cleaned = involved.drop("grams").join(runs, "doc_id").mapInArrow(
         _cleaned, "text_hash long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     size = F.octet_length("_text").cast("long")

@@ -59,11 +59,17 @@ def token_blocks(docs: DataFrame) -> DataFrame:
         number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
         def flush() -> list[pa.RecordBatch]:
-            words, codes = np.unique(np.concatenate([t for _, _, t in held]), return_inverse=True)
+            words, codes, counts = np.unique(
+                np.concatenate([t for _, _, t in held]), return_inverse=True, return_counts=True)
+            # common words get small codes, whose high bytes are then mostly zero
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order))
             return _batches(_BLOCK, [(
                 number, np.array([d for d, _, _ in held], np.int64).tobytes(),
                 _pack(np.array([len(t) for _, _, t in held], np.uint32)),
-                _pack(np.array([t for _, t, _ in held], bool)), words.tobytes(), _pack(codes.astype(np.uint32)))])
+                _pack(np.array([t for _, t, _ in held], bool)), words[order].tobytes(),
+                _pack(rank[codes].view(np.uint8).reshape(-1, 4).T))])
 
         for batch in batches:
             for doc_id, text, train in zip(*(batch.column(c) for c in ("doc", "text", "train"))):
@@ -143,7 +149,8 @@ class _Block:
         self.lengths = _unpack(row["lengths"], np.uint32).astype(np.int64)
         self.train = _unpack(row["train"], bool)
         self.words = np.frombuffer(row["words"], np.uint64)
-        self.codes = _unpack(row["codes"], np.uint32).astype(np.int64)
+        planes = _unpack(row["codes"], np.uint8).reshape(4, -1)
+        self.codes = np.ascontiguousarray(planes.T).view(np.uint32).ravel().astype(np.int64)
         self.in_training = np.repeat(self.train, self.lengths)
 
     def word_counts(self) -> np.ndarray:
@@ -173,11 +180,12 @@ def _each_block(function: Callable[[_Block, dict], list[pa.RecordBatch]]):
 
 _STATS = {"block": pa.int64(), "group": pa.int64(), "counts": pa.binary(), "successors": pa.binary(),
           "seen": pa.list_(pa.int64()), "common": pa.binary()}
+_WORD_COUNT = np.dtype([("word", "<u8"), ("count", "<i8")])
 _STATS_DDL = "block long, group long, counts binary, successors binary, seen array<long>, common binary"
 
 
-def count_words(blocks: DataFrame, groups: int) -> tuple[DataFrame, Unigrams]:
-    """The training count of each word of each block, and the totals."""
+def count_words(blocks: DataFrame, groups: int) -> tuple[DataFrame, Unigrams, np.ndarray]:
+    """The training count of each word of each block, the totals, and the common words with START."""
     sent = {"group": pa.int64(), "block": pa.int64(), "words": pa.binary(), "n": pa.binary()}
 
     def send(block: _Block, _: dict) -> list[pa.RecordBatch]:
@@ -191,13 +199,20 @@ def count_words(blocks: DataFrame, groups: int) -> tuple[DataFrame, Unigrams]:
         counts = np.bincount(at, np.concatenate([_unpack(r["n"], np.uint32) for r in rows])).astype(np.int64)
         back = np.split(counts[at].astype(np.uint32), np.cumsum([len(w) for w in words])[:-1])
         found = [(r["block"], r["group"], _pack(c), None, None, None) for r, c in zip(rows, back)]
-        found.append((None, None, None, None, [*_histogram(counts), int(counts.sum()), int((counts > 0).sum())], None))
+        common = counts > COMMON * counts.sum()
+        found.append((None, None, None, None, [*_histogram(counts), int(counts.sum()), int((counts > 0).sum())],
+                      np.rec.fromarrays([distinct[common], counts[common]], dtype=_WORD_COUNT).tobytes()))
         return pa.Table.from_batches(_batches(_STATS, found))
 
     counted = stored(blocks.mapInArrow(_each_block(send), "group long, block long, words binary, n binary")
                      .groupBy("group").applyInArrow(total, _STATS_DDL), "words")
     seen = _sum_seen(counted, DISCOUNTED + 3)
-    return counted.where("block is not null"), Unigrams(tuple(seen[:-2]), *seen[-2:])
+    unigrams = Unigrams(tuple(seen[:-2]), *seen[-2:])
+    # what is common in the whole corpus is so in its table, and a table has at most 1 / COMMON such words
+    found = [np.frombuffer(r["common"], _WORD_COUNT) for r in counted.where("common is not null").select("common").toLocalIterator()]
+    found = np.concatenate([np.empty(0, _WORD_COUNT), *found])
+    common = np.append(found["word"][found["count"] > COMMON * unigrams.total], START)
+    return counted.where("block is not null"), unigrams, common
 
 
 def _sum_seen(counted: DataFrame, size: int) -> list[int]:
@@ -223,7 +238,7 @@ _SUCCESSORS = np.dtype([("seen", "<u4", (DISCOUNTED,)), ("share", "<f8")])
 _COMMON = np.dtype([("word", "<u8"), ("successors", _SUCCESSORS)])
 
 
-def count_pairs(blocks: DataFrame, unigrams: Unigrams, groups: int) -> DataFrame:
+def count_pairs(blocks: DataFrame, unigrams: Unigrams, frequent: np.ndarray, groups: int) -> DataFrame:
     """For each block, the training counts of its pairs and what is known of each first word's successors."""
     sent = {"group": pa.int64(), "block": pa.int64(), **{c: pa.binary() for c in ("first", "word", "known", "n")}}
 
@@ -260,21 +275,10 @@ def count_pairs(blocks: DataFrame, unigrams: Unigrams, groups: int) -> DataFrame
                       common[(size > 0) & np.isin(firsts, frequent)].tobytes()))
         return pa.Table.from_batches(_batches(_STATS, found))
 
-    frequent = _common_words(blocks, unigrams, groups)
     ddl = "group long, block long, first binary, word binary, known binary, n binary"
     return stored(blocks.mapInArrow(_each_block(send), ddl).groupBy("group").applyInArrow(total, _STATS_DDL), "pairs")
 
 
-def _common_words(blocks: DataFrame, unigrams: Unigrams, groups: int) -> np.ndarray:
-    """START and the words with more than the share COMMON of all tokens: at most 1 / COMMON of them."""
-    def common(block: _Block, row: dict) -> list[pa.RecordBatch]:
-        counts = _gathered(_range_of(block.words, groups), row["word_parts"], "counts", np.uint32)
-        return _batches({"word": pa.int64()}, [(int(w),) for w in block.words[counts > COMMON * unigrams.total].view(np.int64)])
-
-    found = blocks.mapInArrow(_each_block(common), "word long").distinct().collect()
-    return np.append(np.array([r["word"] for r in found], np.int64).view(np.uint64), START)
-
-
 def score_texts(docs: DataFrame) -> DataFrame:
     """Fit the model on the rows with ``train`` and score every row.
 
@@ -290,9 +294,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
                                  .withColumn("doc", F.coalesce("doc", F.lit(-2**63)))), "blocks")
     tokens = blocks.select(F.sum(F.octet_length("codes"))).first()[0] or 0
     groups = 1 + tokens // GROUP_TOKENS
-    word_counts, unigrams = count_words(blocks, groups)
+    word_counts, unigrams, frequent = count_words(blocks, groups)
     known = _returned(blocks, word_counts, "word_parts")
-    paired = count_pairs(known, unigrams, groups)
+    paired = count_pairs(known, unigrams, frequent, groups)
     bigrams = Counts(tuple(_sum_seen(paired, DISCOUNTED + 1)), 0, 0)
     common = _common_successors(paired)
     texts_in_training = docs.where("train").count()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bascule.llm.components import connected_components
 from bascule.llm.shingles import mixed, shingle_set
-from bascule.llm.tables import corpus_table, stored
+from bascule.llm.tables import broadcast_if_few, corpus_table, discard, stored
 
 TREES, DEPTH, BASE_DEPTH = 20, 6, 4
 #: Rows in a region within which all pairs are candidates, and neighbours beyond it.
@@ -109,7 +109,9 @@ def candidates(nodes: DataFrame) -> DataFrame:
                 .mapInArrow(_neighbours, "a long, b long, depth long"))
     to_least = shared.where("node <> least").select(
         F.col("least").alias("a"), F.col("node").alias("b"), F.lit(BASE_DEPTH).cast("long").alias("depth"))
-    return by_order.union(to_least).where("a <> b").groupBy("a", "b").agg(F.sum("depth").alias("depth"))
+    pairs = stored(by_order.union(to_least).where("a <> b").groupBy("a", "b").agg(F.sum("depth").alias("depth")), "pairs")
+    discard(shared)
+    return pairs
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -144,10 +146,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # documents with equal shingle sets stand behind the smallest of them
     sets = stored(found.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b", "n_shingles")
                   .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "sets")
-    pairs = stored(candidates(sets), "pairs")
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node")
-                   .dropDuplicates(["node"]), "texts")
+    pairs = candidates(sets)
+    ends = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "ends")
+    texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
+                   .join(broadcast_if_few(ends), "node").dropDuplicates(["node"]), "texts")
     # first each document with its closest smaller candidate; what those links join needs no further check
     closest = pairs.groupBy("b").agg(F.max_by("a", F.struct("depth", -F.col("a"))).alias("a"))
     links = stored(confirmed(closest, texts, words, percent), "links")
@@ -159,9 +161,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     whole = connected_components(links.union(more))
     named = (sets.select("key_a", "key_b", "n_shingles", "node").join(whole, "node", "left")
              .select("key_a", "key_b", "n_shingles", F.coalesce("component", "node").alias("component_id")))
-    return (found.drop("signature").join(named, ["key_a", "key_b", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    groups = stored(found.drop("signature").join(named, ["key_a", "key_b", "n_shingles"], "left")
+                    .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+                    .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), "groups")
+    discard(found, sets, pairs, ends, texts, links, more)
+    return groups
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

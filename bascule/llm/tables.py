@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bascule.session import run_folder
+from bascule.session import file_system, run_folder
 
 #: A word is a run of anything but ASCII white space.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -15,6 +16,10 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: The folders that this process made for stored tables, by the frame that reads them.
+_made: dict[int, tuple[DataFrame, str]] = {}
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
@@ -24,4 +29,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = run_folder(spark, purpose)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _made[id(table)] = table, path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`stored` returned and nothing reads any more."""
+    for table in tables:
+        _, path = _made.pop(id(table))
+        fs, folder = file_system(table.sparkSession, path)
+        fs.delete(folder, True)
+
+
+def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it has at most ``max_rows`` rows.
+
+    Joining a few ids with whole texts then needs no shuffle of the texts; a
+    larger table takes an ordinary join.
+    """
+    return F.broadcast(keys) if keys.count() <= max_rows else keys

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bascule.llm.bwt import common_prefix_blocks
 from bascule.llm.shingles import mixed
-from bascule.llm.tables import corpus_table, stored
+from bascule.llm.tables import corpus_table, discard, stored
 
 LENGTH, GRAM = 50, 28
 #: A passage holds this many grams, and a window reaches that far before its gram.
@@ -277,8 +277,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     body = F.coalesce(F.col("text"), F.lit(""))
     late = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
-    named = docs.withColumns({"_doc": late, "_text": body, "text_hash": F.xxhash64(body)})
-    texts = named.select(F.col("_doc").alias("doc_id"), F.col("_text").alias("text"), "text_hash")
+    texts = docs.select(late.alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("text_hash"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + total // GROUP_BYTES
     firsts = texts.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
@@ -287,22 +286,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     merged = _windows(involved, groups).groupBy("group").applyInArrow(
         lambda table: _merge(table, groups), "part long, owners binary, data binary")
     runs = _collected(merged, "doc_id", "runs", _RUN)
-    cleaned = involved.drop("grams").join(runs, "doc_id").mapInArrow(
-        _cleaned, "text_hash long, n_removed long, n_spans long, kept_sha256 string, kept binary")
-    size = F.octet_length("_text").cast("long")
-    copy = (F.col("_doc") > F.col("_first")) & (size >= LENGTH)
+    cleaned = stored(involved.drop("grams").join(runs, "doc_id").mapInArrow(
+        _cleaned, "text_hash long, n_removed long, n_spans long, kept_sha256 string, kept binary"), "cleaned")
+    discard(involved)
+    # everything that is computed from a text is, before the join; only columns of docs that are asked for travel
+    own = docs.withColumns({"_doc": late, "_hash": F.xxhash64(body), "_size": F.octet_length(body).cast("long"),
+                            "_sha": F.sha2(body.cast("binary"), 256)})
+    known = (firsts.join(cleaned, "text_hash", "left")
+             .select(F.col("text_hash").alias("_hash"), F.col("doc_id").alias("_first"),
+                     *[F.col(c).alias("_" + c) for c in ("n_removed", "n_spans", "kept_sha256", "kept")]))
+    copy = (F.col("_doc") > F.col("_first")) & (F.col("_size") >= LENGTH)
     choose = lambda whole, part, none: F.when(copy, whole).otherwise(F.coalesce(part, none))
-    return (named.withColumn("_sha", F.sha2(F.col("_text").cast("binary"), 256))
-            .join(firsts.withColumnRenamed("doc_id", "_first"), "text_hash")
-            .join(cleaned.select("text_hash", *[F.col(c).alias("_" + c) for c in
-                                                ("n_removed", "n_spans", "kept_sha256", "kept")]), "text_hash", "left")
-            .withColumns({
-                "n_bytes": size,
-                "n_removed": choose(size, F.col("_n_removed"), F.lit(0)),
-                "n_spans": choose(F.lit(1), F.col("_n_spans"), F.lit(0)).cast("long"),
-                "kept_sha256": choose(F.sha2(F.lit(b""), 256), F.col("_kept_sha256"), F.col("_sha")),
-                "kept": choose(F.lit(b""), F.col("_kept"), F.lit(None).cast("binary"))})
-            .drop("text_hash", "_doc", "_text", "_first", "_sha", "_n_removed", "_n_spans", "_kept_sha256", "_kept"))
+    return (own.join(known, "_hash").withColumns({
+        "n_bytes": F.col("_size"),
+        "n_removed": choose(F.col("_size"), F.col("_n_removed"), F.lit(0)),
+        "n_spans": choose(F.lit(1), F.col("_n_spans"), F.lit(0)).cast("long"),
+        "kept_sha256": choose(F.sha2(F.lit(b""), 256), F.col("_kept_sha256"), F.col("_sha")),
+        "kept": choose(F.lit(b""), F.col("_kept"), F.lit(None).cast("binary"))})
+        .drop("_hash", "_doc", "_size", "_first", "_sha", "_n_removed", "_n_spans", "_kept_sha256", "_kept"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

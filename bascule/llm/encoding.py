@@ -42,7 +42,7 @@ class WordEncoder(dict):
     ``memory`` is how many words are kept; the memory starts anew beyond it.
     """
 
-    def __init__(self, path: str, memory: int = 1_000_000):
+    def __init__(self, path: str, memory: int = 700_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer

@@ -27,7 +27,7 @@ LENGTH, GRAM = 50, 28
 REACH = LENGTH - GRAM + 1
 WIDTH = REACH - 1 + LENGTH
 #: Text that one group of hashes stands for, and windows merged at a time.
-GROUP_BYTES, MERGED_TOGETHER = 16 << 20, 30_000
+GROUP_BYTES, MERGED_TOGETHER = 8 << 20, 15_000
 
 _BYTE = mixed(np.arange(1, 257, dtype=np.uint64))
 _FACTOR = mixed(np.arange(300, 308, dtype=np.uint64)) | np.uint64(1)

@@ -15,6 +15,11 @@ _GAP = r"[ \t\n\x0B\f\r]+"
 _SYMBOLS = "#*$%&|<>"
 
 
+def _normal(line: Column) -> Column:
+    """A line as it is compared: in lower case, with single spaces."""
+    return F.lower(F.trim(F.regexp_replace(line, _GAP, " ")))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text as an array, in order."""
     return F.filter(F.split(text, _GAP), lambda w: w != "")
@@ -71,40 +76,38 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def repeated_line_share(docs: DataFrame, text: str = "text", host: str = "source",
-                        min_documents: int = 10, max_host_share: float = 0.1) -> DataFrame:
-    """Per host and text hash, the share of words in lines that the host repeats too often.
+                        min_documents: int = 10) -> DataFrame:
+    """Per host and text hash, the lines that the host repeats too often and their share of the words.
 
     A line is over the limit when at least ``min_documents`` distinct texts of
-    the host have it and they are more than ``max_host_share`` of its distinct
-    texts.  Exact copies count as one text, so a copied document does not turn
-    its own lines into boilerplate.  Returns (host, text_hash, removed_share);
-    a null host is a host of its own.
+    the host have it, however many the host has.  Exact copies count as one
+    text, so a copied document does not turn its own lines into boilerplate.
+    Returns (host, text_hash, removed_share, removed_lines), the lines as
+    hashes; a null host is a host of its own.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = docs.select(
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(body).alias("text_hash"),
         F.explode(F.split(body, "\n")).alias("line"))
-    normal = F.lower(F.trim(F.regexp_replace("line", _GAP, " ")))
-    per_text = (lines.withColumn("line", normal).where("line <> ''")
+    per_text = (lines.withColumn("line", _normal(F.col("line"))).where("line <> ''")
                 .select("host", "text_hash", F.xxhash64("line").alias("line_hash"),
                         (F.length("line") - F.length(_without(F.col("line"), " ")) + 1).alias("words"))
                 .groupBy("host", "line_hash", "text_hash").agg(F.sum("words").alias("words")))
-    hosts = (docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                         F.xxhash64(body).alias("text_hash"))
-             .distinct().groupBy("host").agg(F.count("*").alias("host_texts")))
     frequent = (per_text.groupBy("host", "line_hash")
                 .agg(F.count("*").alias("texts"), F.sum("words").alias("line_words"))
                 .where((F.col("texts") >= min_documents) & (F.col("line_words") > 0))
-                .join(hosts, "host").where(F.col("texts") > max_host_share * F.col("host_texts"))
                 .select("host", "line_hash", F.lit(True).alias("over")))
     return (per_text.join(frequent, ["host", "line_hash"], "left")
             .groupBy("host", "text_hash")
-            .agg((F.sum(F.when(F.col("over"), F.col("words")).otherwise(0)) / F.sum("words")).alias("removed_share")))
+            .agg((F.sum(F.when(F.col("over"), F.col("words")).otherwise(0)) / F.sum("words")).alias("removed_share"),
+                 F.collect_list(F.when(F.col("over"), F.col("line_hash"))).alias("removed_lines")))
 
 
 def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 50,
                 max_repeat_percent: int = 50, max_removed_share: float = 0.5, **limits) -> DataFrame:
-    """Every document with its measures, ``base_failed`` and the verdict ``kept``.
+    """Every document with its measures, ``clean_text``, ``base_failed`` and the verdict ``kept``.
+
+    ``clean_text`` is the text without the lines over the host's limits.
 
     A document fails the base rules with fewer than ``min_words`` words or
     with more than ``max_repeat_percent`` percent of them in repeated windows.
@@ -117,19 +120,23 @@ def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", min_w
         "_host": F.coalesce(F.col(host).cast("string"), F.lit("")),
         "_hash": F.xxhash64(F.coalesce(F.col(text), F.lit("")))})
     shares = repeated_line_share(docs, text, host, **limits).select(
-        F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), F.col("removed_share").alias("_removed"))
+        F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), F.col("removed_share").alias("_removed"),
+        F.col("removed_lines").alias("_lines"))
     removed = F.coalesce(F.col("_removed"), F.lit(0.0))
+    left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains(
+        F.col("_lines"), F.xxhash64(_normal(line)))), "\n")
+    clean = F.when(F.size("_lines") > 0, left).otherwise(F.col(text))
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     depleted = (removed > max_removed_share) | (F.col("n_words") * (1 - removed) < min_words - 1e-6)
     return (keyed.join(shares, ["_host", "_hash"], "left")
-            .withColumns({"removed_share": removed, "base_failed": failed, "kept": ~failed & ~depleted})
-            .drop("_host", "_hash", "_removed"))
+            .withColumns({"removed_share": removed, "clean_text": clean, "base_failed": failed, "kept": ~failed & ~depleted})
+            .drop("_host", "_hash", "_removed", "_lines"))
 
 
 def line_frequency_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Text measures and the verdict of the line rules for every document."""
+    """Text measures, the text without repeated lines and the verdict of the line rules for every document."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text", "source")
     return judge_lines(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "removed_share")
+        "base_failed", "kept", "removed_share", "clean_text")

@@ -40,5 +40,12 @@ def test_lines_that_a_host_repeats_deplete_documents_and_copies_do_not_count(spa
     assert kept == {r[0] for r in rows[12:]}
 
 
+def test_repeated_lines_are_removed_however_many_texts_the_host_has(spark):
+    rows = [(k, ("Read  more\n" if k < 12 else "") + prose(600 + k, 60), "en", "site", 0) for k in range(300)]
+    found = {r["doc_id"]: r for r in judge_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all((found[k]["removed_share"] > 0) == (k < 12) for k in found)
+    assert all(r["clean_text"] == prose(600 + k, 60) for k, r in found.items())
+
+
 def test_empty_table(spark):
     assert judge_lines(odd_documents(spark, [])).count() == 0

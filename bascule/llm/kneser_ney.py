@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bascule.llm.tables import corpus_table, stored
+from bascule.llm.tables import broadcast_if_few, corpus_table, stored
 
 #: Symbols of an alphabet: one for text edges, one for rare characters, the rest for the commonest.
 SYMBOLS = 96
@@ -146,9 +146,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995,
         "kept", F.col("perplexity") <= F.col("threshold"))
 
 
-def text_quality(spark: SparkSession, folder: str, max_trusted: int = 10_000) -> DataFrame:
-    """Perplexity and verdict of all documents, by a model of at most ``max_trusted`` texts labelled as good."""
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity and verdict of all documents, by a model of all texts labelled as good."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    good = (corpus_table(spark, folder, "labels").where("quality = 1 and doc_id is not null").select("doc_id")
-            .distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted))
-    return judge_quality(docs, docs.join(F.broadcast(good), "doc_id")).drop("text")
+    good = corpus_table(spark, folder, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    return judge_quality(docs, docs.join(broadcast_if_few(good), "doc_id")).drop("text")

@@ -10,7 +10,7 @@ import numpy as np
 
 from bascule.llm.decontamination import HammingIndex, find_items, without_items
 from bascule.llm.katz import Counts, Unigrams, score_texts
-from bascule.llm.kneser_ney import SYMBOLS, judge_quality, kneser_ney
+from bascule.llm.kneser_ney import SYMBOLS, judge_quality, kneser_ney, text_quality
 from bascule.llm.main_text import Field, extract_main_text, fit_field, labelled_pages, leaf_blocks
 from bascule.llm.toxicity import Grammar, fit_grammar, score_toxicity
 from llm.documents import SCHEMA, odd_documents, odd_rows, prose
@@ -66,6 +66,14 @@ def test_kneser_ney_is_normalised_and_rejects_junk_but_not_held_out_prose(spark)
     assert judge_quality(odd_documents(spark), odd_documents(spark, [])).where("kept").count() == len(odd_rows())
 
 
+def test_a_rare_language_has_its_own_threshold_among_many_trusted_texts(spark, tmp_path):
+    rows = [(k, prose(k, 6), "rare" if k < 20 else "en", None, 0) for k in range(14_000)] + [(20_000, "ka lo", "new", None, 0)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.range(14_000).selectExpr("id AS doc_id", "1 AS quality").write.parquet(str(tmp_path / "labels.parquet"))
+    found = {r["lang"]: r["threshold"] for r in text_quality(spark, str(tmp_path)).select("lang", "threshold").distinct().collect()}
+    assert found["rare"] != found["new"]
+
+
 def test_toxic_stems_are_learned_and_held_out_texts_told_apart(spark):
     """The insults are made-up words that only toxic texts have."""
     rng = random.Random(8)

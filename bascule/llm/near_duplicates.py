@@ -5,7 +5,8 @@ that agree on the first ``BASE_DEPTH`` values of a tree form a region.  In a
 small region everybody is a candidate of everybody; in a dense one the depth
 rises, so only the neighbours with the longest common prefix are, and the
 region's smallest document is always one.  Candidates are confirmed on their
-full shingle sets.
+full shingle sets.  What the dense regions leave in different groups is then
+compared in full, block by block, so no pair that shares a region is missed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from bascule.llm.tables import broadcast_if_few, corpus_table, discard, stored
 TREES, DEPTH, BASE_DEPTH = 20, 6, 4
 #: Rows in a region within which all pairs are candidates, and neighbours beyond it.
 SMALL_REGION, NEIGHBOURS = 16, 4
+#: Shingles on each side of a block of documents that are compared in full.
+BLOCK_SHINGLES = 200_000
 _VALUES = TREES * DEPTH
 
 
@@ -95,8 +98,12 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, ids = codes[-SMALL_REGION:], ids[-SMALL_REGION:]
 
 
-def candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b, depth) with a < b that meet in some tree; depth adds up their common prefixes."""
+def candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b, depth) with a < b that meet in some tree; depth adds up their common prefixes.
+
+    The second table has the documents of the dense regions, where not all
+    pairs are candidates, as (least, node) with the region's smallest document.
+    """
     places = nodes.select("node", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(TREES - 1)),
         lambda t: F.concat(F.unhex(F.lpad(F.hex(t), 2, "0")), F.substring("signature", t * 4 * DEPTH + 1, F.lit(4 * DEPTH)))
@@ -104,14 +111,18 @@ def candidates(nodes: DataFrame) -> DataFrame:
     regions = places.groupBy(F.substring("place", 1, 1 + 4 * BASE_DEPTH).alias("region")).agg(
         F.min("node").alias("least"), F.count("*").alias("size")).where("size > 1")
     shared = stored(places.withColumn("region", F.substring("place", 1, 1 + 4 * BASE_DEPTH))
-                    .join(regions, "region").select("node", "place", "least"), "regions")
-    by_order = (shared.select("node", "place").repartitionByRange("place").sortWithinPartitions("place", "node")
+                    .join(regions, "region").select("node", "place", "least", "size"), "regions")
+    # a small region stays in one partition, a dense one may be divided
+    kept_whole = F.when(F.col("size") <= SMALL_REGION, F.substring("place", 1, 1 + 4 * BASE_DEPTH)).otherwise(F.col("place"))
+    by_order = (shared.select("node", "place", kept_whole.alias("range")).repartitionByRange("range")
+                .sortWithinPartitions("place", "node").select("node", "place")
                 .mapInArrow(_neighbours, "a long, b long, depth long"))
     to_least = shared.where("node <> least").select(
         F.col("least").alias("a"), F.col("node").alias("b"), F.lit(BASE_DEPTH).cast("long").alias("depth"))
     pairs = stored(by_order.union(to_least).where("a <> b").groupBy("a", "b").agg(F.sum("depth").alias("depth")), "pairs")
+    crowded = stored(shared.where(F.col("size") > SMALL_REGION).select("least", "node").distinct(), "crowded")
     discard(shared)
-    return pairs
+    return pairs, crowded
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -133,6 +144,83 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return pairs.select("a", "b").join(side("b"), "b").join(side("a"), "a").mapInArrow(check, "a long, b long")
 
 
+def _links_between(table: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join the components of one block, at most one less than it has components."""
+    sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+    names, component = np.unique(table.column("component").to_numpy(), return_inverse=True)
+    seeks = table.column("seeks").to_numpy()
+    seekers, others = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+    links = []
+    if len(seekers) and len(others):
+        sizes, sought = np.array([len(sets[k]) for k in seekers]), component[seekers]
+        shingles, owner = np.concatenate([sets[k] for k in seekers]), np.repeat(np.arange(len(seekers)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        owner = owner[order]
+        known, first = np.unique(shingles[order], return_index=True)
+        count = np.diff(np.r_[first, len(owner)])
+        joined = np.arange(len(names))
+        for k in others:
+            apart = joined[sought] != joined[component[k]]
+            if not apart.any():
+                continue
+            at = np.minimum(np.searchsorted(known, sets[k]), len(known) - 1)
+            at = at[known[at] == sets[k]]
+            n = count[at]
+            places = np.arange(n.sum()) + np.repeat(first[at] - (np.cumsum(n) - n), n)
+            common = np.bincount(owner[places], minlength=len(seekers))
+            for other in sought[apart & (100 * common >= percent * (sizes + len(sets[k]) - common))]:
+                one, two = joined[component[k]], joined[other]
+                if one != two:
+                    links.append((names[component[k]], names[other]))
+                    joined[joined == two] = one
+    return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+
+def links_in_crowds(crowded: DataFrame, whole: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """Links (a, b) between components of ``whole`` whose documents meet in a dense region; None if none do.
+
+    Components that meet, directly or through others, form a crowd.  Documents
+    outside the crowd's largest component are compared with all the crowd.
+    Both sides are dealt out to blocks, so a crowd of any size is shared by
+    many tasks.
+    """
+    part = lambda end: whole.select(F.col("node").alias(end), F.col("component").alias(f"part_{end}"))
+    placed = stored(crowded.join(part("node"), "node", "left").join(part("least"), "least", "left").select(
+        "node", F.coalesce("part_node", "node").alias("component"), F.coalesce("part_least", "least").alias("met")), "placed")
+    meetings = stored(placed.where("component <> met").select(F.col("component").alias("a"), F.col("met").alias("b")).distinct(),
+                      "meetings")
+    if meetings.isEmpty():
+        discard(placed, meetings)
+        return None
+    crowds = connected_components(meetings).select(F.col("node").alias("component"), F.col("component").alias("crowd"))
+    members = stored(placed.select("node", "component").distinct().join(broadcast_if_few(crowds), "component"), "members")
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("node", "component", "crowd")), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "component", "crowd", "n", "shingles"])
+
+    found = stored(texts.join(broadcast_if_few(members), "node").mapInArrow(
+        shingled, "node long, component long, crowd long, n long, shingles binary"), "members")
+    sizes = stored(found.groupBy("crowd", "component").agg(F.sum("n").alias("n")).groupBy("crowd")
+             .agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                  F.floor(F.sum("n") / BLOCK_SHINGLES).alias("rows"),
+                  F.floor((F.sum("n") - F.max("n")) / BLOCK_SHINGLES).alias("columns")), "crowds")
+    dealt = found.join(broadcast_if_few(sizes), "crowd")
+    place = lambda salt, blocks: F.pmod(F.xxhash64("node", F.lit(salt)), F.col(blocks) + 1)
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks)))
+    columns = ["crowd", "component", "shingles"]
+    sides = (dealt.select(*columns, F.lit(False).alias("seeks"), place(0, "rows").alias("row"), every("columns").alias("column"))
+             .unionByName(dealt.where("component <> largest").select(
+                 *columns, F.lit(True).alias("seeks"), every("rows").alias("row"), place(1, "columns").alias("column"))))
+    links = stored(sides.groupBy("crowd", "row", "column").applyInArrow(
+        lambda table: _links_between(table, percent), "a long, b long"), "links")
+    discard(placed, meetings, members, found, sizes)
+    return links
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -146,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # documents with equal shingle sets stand behind the smallest of them
     sets = stored(found.where("n_shingles > 0 and doc_id is not null").groupBy("key_a", "key_b", "n_shingles")
                   .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "sets")
-    pairs = candidates(sets)
+    pairs, crowded = candidates(sets)
     ends = stored(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "ends")
     texts = stored(docs.select(F.col("doc_id").cast("long").alias("node"), "text")
                    .join(broadcast_if_few(ends), "node").dropDuplicates(["node"]), "texts")
@@ -159,12 +247,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                   .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b"))
     more = stored(confirmed(open_pairs, texts, words, percent), "links")
     whole = connected_components(links.union(more))
+    last = links_in_crowds(crowded, whole, texts, words, percent)
+    if last is not None:
+        # these links name components, and so do those of the documents that had none
+        further = connected_components(last).select(F.col("node").alias("component"), F.col("component").alias("further"))
+        whole = (whole.join(further, "component", "full")
+                 .select(F.coalesce("node", "component").alias("node"), F.coalesce("further", "component").alias("component")))
     named = (sets.select("key_a", "key_b", "n_shingles", "node").join(whole, "node", "left")
              .select("key_a", "key_b", "n_shingles", F.coalesce("component", "node").alias("component_id")))
     groups = stored(found.drop("signature").join(named, ["key_a", "key_b", "n_shingles"], "left")
                     .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
                     .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))), "groups")
-    discard(found, sets, pairs, ends, texts, links, more)
+    discard(found, sets, pairs, crowded, ends, texts, links, more)
     return groups
 
 

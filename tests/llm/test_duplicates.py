@@ -54,6 +54,17 @@ def test_groups_equal_brute_force_on_odd_rows_and_edited_copies(spark):
         assert all(r["kept"] == (r["doc_id"] in (None, r["component_id"])) for r in found)
 
 
+def test_pairs_far_apart_in_a_crowd_of_similar_texts_are_found(spark):
+    base, rows = prose(70, 3000), []
+    for k in range(30):
+        one = edited(base, 6, 2 * k)
+        rows += [(100 + k, one, None, None, 0), (200 + k, edited(one, 3, 2 * k + 1), None, None, 0)]
+    want = groups_by_brute_force(rows, 3, 99)
+    assert len(set(want.values())) > 20
+    found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), 3, 99).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 140)] + [(5, 5)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

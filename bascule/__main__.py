@@ -16,6 +16,7 @@ import json
 import logging
 import time
 
+from bascule.constants import DEFAULT_ROUNDS
 from bascule.session import build_session
 
 
@@ -35,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     t = sub.add_parser("train")
     t.add_argument("--features", required=True)
     t.add_argument("--registry", default=None)
+    t.add_argument("--rounds", type=int, default=DEFAULT_ROUNDS)
     s = sub.add_parser("score")
     s.add_argument("--features", required=True)
     s.add_argument("--log", required=True)
@@ -57,7 +59,7 @@ def _run(spark, args) -> dict:
     if args.job == "backfill":
         return jobs.backfill_job(spark, args.archive, args.store)
     if args.job == "train":
-        return jobs.train_job(spark, args.features, args.registry)
+        return jobs.train_job(spark, args.features, args.registry, rounds=args.rounds)
     if args.job == "score":
         return jobs.inference_job(spark, args.features, args.log, args.registry, version=args.version)
     sink = run_collector(spark, args.landing, args.out, timeout_s=args.timeout,

@@ -1,4 +1,4 @@
-"""A registry of trained model versions: saved pipelines plus a keyed table of metrics."""
+"""A registry of trained model versions: saved pipelines plus a table of metrics."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bascule.schemas import MODEL_VERSION_KEY, MODEL_VERSION_SCHEMA
+from bascule.schemas import MODEL_VERSION_SCHEMA
 from bascule.session import shared_root
-from bascule.sources.tables import keyed_table_scan, keyed_upsert
+from bascule.sources.tables import make_folder
 
 
 def default_root(spark: SparkSession) -> str:
@@ -25,7 +25,8 @@ class ModelRegistry:
         self.table = f"{self.root}/model_versions"
 
     def versions(self, name: str | None = None) -> DataFrame:
-        df = keyed_table_scan(self.spark, self.table, MODEL_VERSION_SCHEMA, missing_ok=True)
+        make_folder(self.spark, self.table)
+        df = self.spark.read.schema(MODEL_VERSION_SCHEMA).parquet(self.table)
         return df if name is None else df.where(F.col("name") == name)
 
     def latest_version(self, name: str) -> int | None:
@@ -46,7 +47,7 @@ class ModelRegistry:
         row = self.spark.createDataFrame(
             [(name, version, accuracy, f1_weighted, n_train, n_test, features, label, description, path)],
             MODEL_VERSION_SCHEMA)
-        keyed_upsert(self.spark, row, self.table, MODEL_VERSION_KEY, MODEL_VERSION_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(self.table)
         return self.versions(name).where(F.col("version") == version)
 
     def _save_signature(self, path: str, features: list[str], label: str) -> None:

@@ -12,14 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bascule.schemas import VESSEL_COLUMNS, VESSEL_KEY
-
-
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+from bascule.sources.tables import same_key
 
 
 def archive_as_store_rows(archive: DataFrame, keys: Sequence[str] = VESSEL_KEY) -> DataFrame:
@@ -31,14 +24,14 @@ def missing_rows(archive: DataFrame, stored: DataFrame, keys: Sequence[str] = VE
     """Archive rows (store columns, one per key) whose key the store lacks."""
     candidates = archive_as_store_rows(archive, keys)
     stored_keys = stored.select(*keys).distinct()
-    return candidates.join(stored_keys, _key_match(candidates, stored_keys, keys), "left_anti")
+    return candidates.join(stored_keys, same_key(candidates, stored_keys, keys), "left_anti")
 
 
 def overlap_report(archive: DataFrame, stored: DataFrame, keys: Sequence[str] = VESSEL_KEY) -> DataFrame:
     """One row: archive rows, distinct archive keys, keys already stored and keys still missing."""
     archive_keys = archive.select(*keys).distinct()
     stored_keys = stored.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    flagged = archive_keys.join(stored_keys, _key_match(archive_keys, stored_keys, keys), "left")
+    flagged = archive_keys.join(stored_keys, same_key(archive_keys, stored_keys, keys), "left")
     counts = flagged.agg(F.count(F.lit(1)).alias("archive_keys"),
                          F.count_if(F.col("_stored").isNotNull()).alias("stored_keys"))
     rows = archive.agg(F.count(F.lit(1)).alias("archive_rows"))

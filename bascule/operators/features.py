@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bascule.constants import BRIDGE_ZONE, LABEL, LEGACY_BRIDGE_ZONE, MEASURES, N_LAGS
 from bascule.operators.buckets import (add_label, bucket_measures, dense_buckets, lag_features,
@@ -21,6 +22,17 @@ FEATURE_COLUMNS = (*MEASURES, *LAG_COLUMNS)
 FEATURE_TABLE_COLUMNS = ("time", *MEASURES, LABEL, *LAG_COLUMNS)
 
 
+def _type_of(column: str) -> T.DataType:
+    if column == "time":
+        return T.TimestampType()
+    if column == LABEL:
+        return T.IntegerType()
+    return T.DoubleType() if column.startswith("average_") else T.LongType()
+
+
+FEATURE_TABLE_SCHEMA = T.StructType([T.StructField(c, _type_of(c)) for c in FEATURE_TABLE_COLUMNS])
+
+
 def occupied_buckets(vessel: DataFrame, legacy: bool = False, fill: str = "next") -> DataFrame:
     """15-minute traffic measures of the ships inside the approach polygon, occupied buckets only.
 

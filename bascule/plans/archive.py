@@ -10,9 +10,9 @@ from bascule.functions.geo import box_predicate
 from bascule.functions.time import seconds_text
 from bascule.operators import archive as A
 from bascule.operators import backfill as B
-from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_KEY, VESSEL_SCHEMA
+from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_SCHEMA
 from bascule.session import use_utc
-from bascule.sources.tables import keyed_table_scan, read_table, table_path
+from bascule.sources.tables import path_exists, read_table, table_path
 
 ARCHIVE_OUT = (*ARCHIVE_COLUMNS, "event_time")
 
@@ -135,7 +135,9 @@ def time_to_seconds_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessel store; an absent one counts as empty."""
     use_utc(spark)
-    return keyed_table_scan(spark, table_path(data_dir, "vessel"), VESSEL_SCHEMA, keys=VESSEL_KEY)
+    if not path_exists(spark, table_path(data_dir, "vessel")):
+        return spark.createDataFrame([], VESSEL_SCHEMA)
+    return read_table(spark, data_dir, "vessel").select(*VESSEL_COLUMNS)
 
 
 def backfill_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""End-to-end jobs with side effects: they read tables, write keyed tables and report.
+"""End-to-end jobs with side effects: they read tables, write partitioned tables and report.
 
 Each job is one function taking explicit paths, so a scheduler (cron,
 Airflow, a cluster job service) can run it; ``python -m bascule`` exposes
@@ -10,9 +10,8 @@ demand; the collector continuously.
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from bascule.constants import LABEL, MODEL_NAME
@@ -25,9 +24,9 @@ from bascule.operators.archive import load_archive
 from bascule.operators.features import build_features, unparsed_time_count
 from bascule.plans import features as FP
 from bascule.plans import models as MP
-from bascule.schemas import PREDICTION_LOG_KEY, PREDICTION_LOG_SCHEMA, VESSEL_KEY, VESSEL_SCHEMA
 from bascule.session import use_utc
-from bascule.sources.tables import keyed_insert, keyed_table_scan, keyed_upsert, read_bridge_events, read_position_archive, stage
+from bascule.sources.partitioned import feature_store, prediction_log, vessel_store
+from bascule.sources.tables import read_bridge_events, read_position_archive, stage
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +35,12 @@ def feature_job(spark: SparkSession, vessel_path: str, events_path: str, out_pat
                 legacy: bool = False) -> dict:
     """Recompute the feature table from the store and the bridge feed; upsert it on ``time``."""
     use_utc(spark)
-    vessel = keyed_table_scan(spark, vessel_path, VESSEL_SCHEMA, missing_ok=False, keys=VESSEL_KEY)
+    vessel = vessel_store(spark, vessel_path).read()
     events = read_bridge_events(spark, events_path)
     unparsed = unparsed_time_count(vessel).first()["unparsed_rows"]
     table = stage(spark, build_features(vessel, events, legacy=legacy), "features")
-    version = keyed_upsert(spark, table, out_path, ["time"])
-    report = {"unparsed_vessel_rows": unparsed, "feature_rows": table.count(), "version": version}
+    feature_store(spark, out_path).upsert(table)
+    report = {"unparsed_vessel_rows": unparsed, "feature_rows": table.count()}
     log.info("feature job: %s", report)
     return report
 
@@ -50,14 +49,12 @@ def backfill_job(spark: SparkSession, archive_path: str, store_path: str) -> dic
     """Insert archive rows whose (ship_id, time) the store lacks; skip the write when none is missing."""
     use_utc(spark)
     archive = read_position_archive(spark, archive_path)
-    stored = keyed_table_scan(spark, store_path, VESSEL_SCHEMA, missing_ok=True, keys=VESSEL_KEY)
+    store = vessel_store(spark, store_path)
+    stored = store.read()
     report = B.overlap_report(archive, stored).first().asDict()
-    if report["missing_keys"] == 0:
-        report["written"] = False
-    else:
-        missing = stage(spark, B.missing_rows(archive, stored), "backfill")
-        token = "backfill" + uuid.uuid4().hex[:12]
-        report["written"] = keyed_insert(spark, missing, store_path, token, VESSEL_KEY, VESSEL_SCHEMA)
+    report["written"] = report["missing_keys"] > 0
+    if report["written"]:
+        store.upsert(stage(spark, B.missing_rows(archive, stored), "backfill"))
     log.info("backfill job: %s", report)
     return report
 
@@ -75,7 +72,7 @@ def archive_load_job(spark: SparkSession, archive_path: str, out_path: str, quar
 def train_job(spark: SparkSession, features_path: str, registry_root: str | None = None, **params) -> dict:
     """Train on the stored feature table, register a version, report the hold-out metrics."""
     use_utc(spark)
-    table = keyed_table_scan(spark, features_path, missing_ok=False)
+    table = feature_store(spark, features_path).read()
     registry = ModelRegistry(spark, registry_root)
     row, scored = MP.train_classifier(spark, table, registry, **params)
     pairs = scored.select(F.col(LABEL).alias("actual"), F.col("prediction").alias("predicted"))
@@ -90,26 +87,25 @@ def inference_job(spark: SparkSession, features_path: str, log_path: str, regist
                   name: str = MODEL_NAME, version: int | None = None) -> dict:
     """Score the newest feature row, upsert it into the monitoring log, report the latest rows."""
     use_utc(spark)
-    table = keyed_table_scan(spark, features_path, missing_ok=False)
+    table = feature_store(spark, features_path).read()
     model, version = ModelRegistry(spark, registry_root).load(name, version)
     latest = FP.latest_rows(table, "time", 1)
     scored = ML.score(model, latest)
     new = M.new_records(scored)
     frames = FP.prediction_frames_of(latest).first()
-    keyed_upsert(spark, new, log_path, PREDICTION_LOG_KEY, PREDICTION_LOG_SCHEMA)
-    history = keyed_table_scan(spark, log_path, PREDICTION_LOG_SCHEMA)
+    log_table = prediction_log(spark, log_path)
+    log_table.upsert(new)
     report = {"model_version": version, "history_frame": (frames["history_from"], frames["history_to"]),
               "forecast_frame": (frames["forecast_from"], frames["forecast_to"]),
               "new_row": new.first().asDict(),
-              "recent": [r.asDict() for r in M.recent(history, 4).collect()]}
+              "recent": [r.asDict() for r in M.recent(log_table.read(), 4).collect()]}
     log.info("inference job: %s", report)
     return report
 
 
 def monitoring_report(spark: SparkSession, log_path: str) -> dict:
     """Confusion matrix, classification report and accuracy of the monitoring log."""
-    history: DataFrame = keyed_table_scan(spark, log_path, PREDICTION_LOG_SCHEMA)
-    classes = M.logged_classes(history)
+    classes = M.logged_classes(prediction_log(spark, log_path).read())
     return {"confusion_matrix": [r.asDict() for r in E.confusion_matrix(classes).collect()],
             "classification_report": [r.asDict() for r in E.classification_report(classes).collect()],
             "accuracy": E.accuracy_report(classes).first().asDict()}

@@ -130,4 +130,3 @@ MODEL_VERSION_SCHEMA = T.StructType([
     T.StructField("description", T.StringType()),
     T.StructField("path", T.StringType()),
 ])
-MODEL_VERSION_KEY = ("name", "version")

@@ -1,30 +1,20 @@
 """Readers and writers of the tables the jobs share.
 
-Plain tables are Parquet datasets read with their declared schema.  Keyed
-tables (the vessel store, the feature table, the prediction log, the model
-registry) are folders of immutable snapshots: an upsert writes the merged
-result as a new snapshot and never touches an older one, so a reader always
-sees a complete version and a failed write leaves the table as it was.
+Tables are Parquet datasets, and the position archive may be CSV.  Tables that
+are upserted by key are in :mod:`bascule.sources.partitioned`.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bascule.schemas import ARCHIVE_SCHEMA
 from bascule.session import file_system, run_folder
 
-SNAPSHOT_PREFIX = "_snapshot_"
-DELTA_PREFIX = "_delta_"
-#: Inserts that gather before they are merged into a new snapshot.
-MERGE_AFTER = 50
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = file_system(spark, path)
@@ -69,146 +59,18 @@ def read_position_archive(spark: SparkSession, path: str) -> DataFrame:
     return read_archive_csv(spark, path)
 
 
-def append_archive_csv(df: DataFrame, path: str) -> None:
-    """Append rows to the CSV archive: 19 columns in order, a header per file, padding kept."""
-    (df.select(*ARCHIVE_SCHEMA.fieldNames())
-       .write.mode("append")
-       .option("header", True)
-       .option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
-
-
-# --- keyed tables -----------------------------------------------------------
-
-def _committed_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the completely written snapshots and inserts of a keyed table, oldest first."""
-    if not path_exists(spark, path):
-        return []
-    fs, folder = file_system(spark, path)
-    if not fs.getFileStatus(folder).isDirectory():
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(folder)]
-    return sorted(n for n in names if n.startswith((SNAPSHOT_PREFIX, DELTA_PREFIX))
-                  and path_exists(spark, f"{path}/{n}/_SUCCESS"))
-
-
-def _version(folders: Sequence[str]) -> int:
-    """The number of the newest snapshot; 0 for none."""
-    return max((int(n.removeprefix(SNAPSHOT_PREFIX)) for n in folders if n.startswith(SNAPSHOT_PREFIX)), default=0)
-
-
-def _is_plain(spark: SparkSession, path: str) -> bool:
-    """Whether Parquet files lie at ``path`` itself, as in a table written without this module."""
-    if not path_exists(spark, path):
-        return False
-    fs, folder = file_system(spark, path)
-    if not fs.getFileStatus(folder).isDirectory():
-        return True
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(folder))
-
-
-def keyed_table_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     missing_ok: bool = True, keys: Sequence[str] | None = None) -> DataFrame | None:
-    """Read a keyed table: its newest snapshot, with the inserts since then in place of older rows.
-
-    A plain Parquet dataset at ``path`` (no snapshots yet) counts as version
-    0.  An absent table gives an empty frame of ``schema`` when
-    ``missing_ok``, else None.  ``keys`` is needed for tables with inserts.
-    """
-    folders = _committed_folders(spark, path)
-    version = _version(folders)
-    inserts = [f"{path}/{n}" for n in folders if n.startswith(f"{DELTA_PREFIX}{version:06d}_")]
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    table = None
-    if version:
-        table = reader.parquet(f"{path}/{SNAPSHOT_PREFIX}{version:06d}")
-    elif _is_plain(spark, path):
-        table = reader.parquet(path)
-    if inserts:
-        if not keys:
-            raise ValueError(f"{path} has inserts: name the keys to read it")
-        newest = _newest(reader.parquet(*inserts), keys)
-        table = newest if table is None else merge_by_key(table, newest, keys)
-    if table is None:
-        return spark.createDataFrame([], schema) if missing_ok and schema is not None else None
-    if schema is not None:
-        table = table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return table
-
-
-def _newest(inserts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key the row of the latest insert; the folder names are in order of writing."""
-    row = F.struct(*inserts.columns)
-    folder = F.regexp_extract(F.col("_metadata.file_path"), DELTA_PREFIX + r"(\d+_\d+)_", 1)
-    return (inserts.select(row.alias("_row"), folder.alias("_folder"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
-            .groupBy(*[f"_k{i}" for i in range(len(keys))]).agg(F.max_by("_row", "_folder").alias("_row")).select("_row.*"))
-
-
-def keyed_insert(spark: SparkSession, rows: DataFrame, path: str, token: str, keys: Sequence[str],
-                 schema: T.StructType | None = None) -> bool:
-    """Write rows as one insert folder; they take the place of rows with the same key.
-
-    The cost is that of the new rows, not of the table, until ``MERGE_AFTER``
-    inserts have gathered, which are then merged into a new snapshot.
-    ``token`` names the insert (letters and digits): one that was committed
-    under the same token at any time is skipped, so a retried batch changes
-    nothing.  Returns whether rows were written.
-    """
-    folders = _committed_folders(spark, path)
-    if any(re.fullmatch(rf"{DELTA_PREFIX}\d+_\d+_{re.escape(token)}-\w+", n) for n in folders):
-        return False
-    version = _version(folders)
-    here = [n for n in folders if n.startswith(f"{DELTA_PREFIX}{version:06d}_")]
-    cols = schema.fieldNames() if schema is not None else rows.columns
-    name = f"{DELTA_PREFIX}{version:06d}_{len(here):06d}_{token}-{uuid.uuid4().hex[:8]}"
-    one_per_key(rows.select(*cols), keys).write.parquet(f"{path}/{name}")
-    if len(here) + 1 >= MERGE_AFTER:
-        merged = keyed_table_scan(spark, path, schema, keys=keys)
-        merged.write.parquet(f"{path}/{SNAPSHOT_PREFIX}{version + 1:06d}")
-    return True
-
-
-def one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
-    """Keep one row per key: the greatest by ``order``, any one when no order is given."""
-    if not order:
-        return df.dropDuplicates(list(keys))
-    w = Window.partitionBy(*keys).orderBy(*[o.desc() if isinstance(o, Column) else F.col(o).desc()
-                                             for o in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def same_key(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether two rows have equal keys; null equals null."""
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def merge_by_key(current: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose key is not in ``new``, plus all of ``new``.
-
-    ``new`` must hold one row per key.  This is an upsert: a new row with an
-    existing key replaces the old one, other rows are kept unchanged.
-    """
-    keys = list(keys)
-    kept = current.join(new.select(*keys), on=keys, how="left_anti")
+    """Rows of ``current`` whose key is not in ``new``, plus all of ``new``, which must hold one row per key."""
+    fresh = new.select(*keys)
+    kept = current.join(fresh, same_key(current, fresh, keys), "left_anti")
     return kept.unionByName(new.select(*current.columns))
 
 
-def keyed_upsert(spark: SparkSession, new: DataFrame, path: str, keys: Sequence[str],
-                 schema: T.StructType | None = None) -> int:
-    """Insert or replace rows of ``new`` in the keyed table at ``path``.
-
-    The table is created when absent.  The merged table (snapshot, inserts
-    and new rows) is written as a new snapshot; older ones are left in
-    place.  Returns the new version.  For frequent small writes prefer
-    :func:`keyed_insert`, whose cost does not grow with the table.
-    """
-    keys = list(keys)
-    cols = schema.fieldNames() if schema is not None else new.columns
-    new = one_per_key(new.select(*cols), keys)
-    current = keyed_table_scan(spark, path, schema or new.schema, missing_ok=True, keys=keys)
-    # The new snapshot includes every insert appended so far.
-    merged = merge_by_key(current, new, keys) if current is not None else new
-    version = _version(_committed_folders(spark, path)) + 1
-    merged.write.mode("errorifexists").parquet(f"{path}/{SNAPSHOT_PREFIX}{version:06d}")
-    return version
-
-
 def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 

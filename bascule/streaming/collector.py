@@ -1,18 +1,20 @@
 """The collector: landed AIS messages to 10-minute ship snapshots.
 
-    landing files -> decode and judge each line once -> landed/ (accepted and set-aside rows)
-    landed/ -> windows whose time is up -> guarded merge
+    landing files -> decode and judge each line once -> landed/ (accepted and set-aside rows, by date)
+    landed/ -> windows whose time is up or that changed since -> guarded merge
             -> snapshots, CSV archive, vessel store, per-window ingest counts
 
-The stream keeps no state, so no message is lost to a watermark, whatever the
-order of files or the dates in them.  A window closes when the arrival clock,
-the latest ``received_at`` so far, is more than an hour past its end.  A
-message is late, and set aside, when it arrived later than that itself; one
-that is in time but lands after its window was closed is set aside too, with a
-reason of its own.  A drain closes every window, after reading the whole landing.
-
-Every output has a folder for each closing, written once: a restart finds the
-merged windows of an unfinished closing and goes on with them.
+A window is due when the arrival clock, the latest ``received_at`` so far, is
+more than an hour past its end.  A message is late, and set aside, when it
+arrived later than that itself.  Files may land in any order: a timely message
+for a window that was merged before makes it due again, and the new snapshots
+take the place of the old ones in every output.  So the result is the same as
+that of one batch over the whole landing.
+
+The stream keeps no state of its own.  Each micro-batch leaves a short list of
+the windows that still wait, and a step reads that list, its own messages and
+the dates of the windows that are due, never the whole history.  A step that was
+cut short is done again and replaces what it had written.
 """
 
 from __future__ import annotations
@@ -21,20 +23,27 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bascule.constants import LATE_AFTER_WINDOW, WINDOW_MINUTES
 from bascule.functions.time import floor_to_grid, minutes
 from bascule.operators import merge
 from bascule.operators.messages import classify_messages
-from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_KEY, VESSEL_SCHEMA
+from bascule.schemas import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, ETA_COLUMNS, VESSEL_COLUMNS, VESSEL_KEY
+from bascule.session import file_system
+from bascule.sources.partitioned import PART, PartitionedTable, vessel_store
 from bascule.sources.stream import message_stream
-from bascule.sources.tables import append_archive_csv, keyed_insert, make_folder, path_exists
+from bascule.sources.tables import make_folder, path_exists, stage
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_COLUMNS = ("window_start", *ARCHIVE_COLUMNS)
+#: Snapshots have whole-number ETA parts.
+SNAPSHOT_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), *[
+    T.StructField(f.name, T.IntegerType() if f.name in ETA_COLUMNS else f.dataType) for f in ARCHIVE_SCHEMA.fields]])
+STATS_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()), *[
+    T.StructField(c, T.LongType()) for c in ("updates", "ships", "complete_ships")]])
 REJECTED_COLUMNS = ("msg_seq", "received_at", "reason", "line")
-CLOSED = "window_closed"
 
 
 def _deadline(window_minutes: int):
@@ -57,10 +66,6 @@ def accepted_and_rejected(landing: DataFrame, window_minutes: int = WINDOW_MINUT
     return judged.where("reason is null"), judged.where("reason is not null").select(*REJECTED_COLUMNS)
 
 
-def _committed(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder}/_SUCCESS")
-
-
 def rejected_by_period(judged: DataFrame, period_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Per period of arrival and reason, the set-aside messages and all messages of the period, each counted once."""
     period = floor_to_grid("received_at", period_minutes).alias("period_start")
@@ -70,40 +75,45 @@ def rejected_by_period(judged: DataFrame, period_minutes: int = WINDOW_MINUTES)
     return counts.withColumn("received", received).where("reason is not null")
 
 
+def window_date():
+    """The partition of a window: its UTC date."""
+    return F.coalesce(F.date_format("window_start", "yyyy-MM-dd"), F.lit("other"))
+
+
 class Collector:
     """The folders of one collector and the steps that fill them.
 
-    ``out`` receives ``landed/``, ``merged/``, ``snapshots/`` and
-    ``window_stats/``; ``archive`` (default ``out/archive``) the CSV archive;
-    ``store`` (default ``out/vessel``) the keyed vessel store.
+    ``out`` receives ``landed/``, ``waiting/``, ``snapshots/`` and
+    ``window_stats/``; ``archive`` (default ``out/archive``) the CSV archive, by
+    date; ``store`` (default ``out/vessel``) the vessel store.
     """
 
     def __init__(self, spark: SparkSession, out: str, archive: str | None = None, store: str | None = None,
                  window_minutes: int = WINDOW_MINUTES):
         self.spark, self.out, self.window_minutes = spark, out.rstrip("/"), window_minutes
         self.archive = (archive or f"{self.out}/archive").rstrip("/")
-        self.store = (store or f"{self.out}/vessel").rstrip("/")
-        self.failed_closings: list[int] = []
-        for name in ("landed", "window_stats", "snapshots"):
+        self.store = vessel_store(spark, store or f"{self.out}/vessel")
+        self.snapshots = PartitionedTable(spark, f"{self.out}/snapshots", SNAPSHOT_SCHEMA, ["window_start", "ship_id"], window_date())
+        self.window_stats = PartitionedTable(spark, f"{self.out}/window_stats", STATS_SCHEMA, ["window_start"], window_date())
+        self.failed_batches: list[int] = []
+        for name in ("landed", "waiting"):
             make_folder(spark, f"{self.out}/{name}")
 
+    # --- landed messages
+
     def land(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the judged rows of a micro-batch, accepted and set-aside ones apart, in one pass."""
-        folder = f"{self.out}/landed/batch={batch_id}"
-        if _committed(self.spark, folder):
-            return
-        closed = F.broadcast(self.closed_windows().withColumn("_closed", F.lit(True)))
-        rows = batch.join(closed, "window_start", "left")
-        reason = F.coalesce("reason", F.when(F.col("_closed"), CLOSED))
-        (rows.withColumns({"reason": reason, "set_aside": reason.isNotNull(),
-                           "line": F.when(reason.isNotNull(), F.col("line"))}).drop("_closed")
-             .write.partitionBy("set_aside").mode("append").parquet(folder))
-
-    def landed(self) -> DataFrame:
-        """All judged rows so far; a message that was delivered again appears again."""
+        """Write the judged rows of a micro-batch, by date and accepted and set-aside ones apart, in one pass."""
+        rejected = F.col("reason").isNotNull()
+        (batch.withColumns({"set_aside": rejected, "line": F.when(rejected, F.col("line")), PART: window_date(), "batch": F.lit(batch_id)})
+              .write.partitionBy("set_aside", PART, "batch").mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").parquet(f"{self.out}/landed"))
+
+    def landed(self, *folders: str) -> DataFrame:
+        """All judged rows so far, or those in some folders; a message that was delivered again appears again."""
         empty = judged_messages(self.spark.createDataFrame([], "msg_seq long, received_at timestamp, line string"))
-        schema = empty.withColumns({"batch": F.lit(0), "set_aside": F.lit(False)}).schema
-        return self.spark.read.schema(schema).parquet(f"{self.out}/landed")
+        schema = empty.withColumns({"set_aside": F.lit(False), PART: F.lit(""), "batch": F.lit(0)}).schema
+        root = f"{self.out}/landed"
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{f}" for f in folders] or [root])
 
     def rejected(self) -> DataFrame:
         """The set-aside messages, each once, with the reason.
@@ -118,56 +128,94 @@ class Collector:
         """How many messages were set aside for each reason."""
         return self.rejected().groupBy("reason").agg(F.count("*").alias("messages"))
 
-    def closed_windows(self) -> DataFrame:
-        """The windows closed so far, one row each: as many as the time span has, not as there are messages."""
-        return self.spark.read.schema("window_start timestamp").parquet(f"{self.out}/window_stats").distinct()
-
-    def close_windows(self, everything: bool = False) -> None:
-        """Merge and emit the windows whose time is up, or every open one."""
-        number = 0
-        while _committed(self.spark, f"{self.out}/window_stats/closing={number}"):
-            number += 1
-        merged_at = f"{self.out}/merged/closing={number}"
-        if not _committed(self.spark, merged_at):
-            accepted = self.landed().where("not set_aside")
-            due = accepted.select("window_start").distinct().join(self.closed_windows(), "window_start", "left_anti")
-            if not everything:
-                clock = self.landed().agg(F.max("received_at")).first()[0]
-                due = due.where(_deadline(self.window_minutes) < F.lit(clock))
-            if due.isEmpty():
-                return
-            valid = accepted.join(F.broadcast(due), "window_start").drop("window_start").dropDuplicates(["msg_seq"])
-            (merge.merge_windows(valid, guarded=True, minutes=self.window_minutes, with_type_counts=False)
-                  .write.mode("overwrite").parquet(merged_at))
-        self._emit(self.spark.read.parquet(merged_at), number)
-
-    def _emit(self, merged: DataFrame, number: int) -> None:
-        complete = merged.where("is_complete").select(*SNAPSHOT_COLUMNS)
-        if not _committed(self.spark, folder := f"{self.out}/snapshots/closing={number}"):
-            complete.write.mode("append").parquet(folder)
-        if not _committed(self.spark, folder := f"{self.archive}/closing={number}"):
-            append_archive_csv(complete.select(*ARCHIVE_COLUMNS), folder)
+    # --- windows that wait for their merge
+
+    def _list(self, batch_id: int, drained: bool = False) -> str:
+        return f"{self.out}/waiting/batch={batch_id}{'-drained' if drained else ''}"
+
+    def waiting(self, batch_id: int) -> DataFrame:
+        """(window_start, clock): the windows not merged since they changed, as of a micro-batch.
+
+        A row without a window carries the arrival clock.
+        """
+        table = self.spark.read.schema("window_start timestamp, clock timestamp")
+        for drained in (True, False):
+            if path_exists(self.spark, f"{self._list(batch_id, drained)}/_SUCCESS"):
+                return table.parquet(self._list(batch_id, drained))
+        return self.spark.createDataFrame([], "window_start timestamp, clock timestamp")
+
+    def _touched(self, batch_id: int) -> DataFrame:
+        """The windows that the accepted messages of a micro-batch belong to, and the latest arrival in it."""
+        fs, pattern = file_system(self.spark, f"{self.out}/landed/*/*/batch={batch_id}")
+        folders = [f"{p.getParent().getParent().getName()}/{p.getParent().getName()}/{p.getName()}"
+                   for p in (s.getPath() for s in fs.globStatus(pattern) or [])]
+        if not folders:
+            return self.spark.createDataFrame([], "window_start timestamp, clock timestamp")
+        window = F.when(~F.col("set_aside"), F.col("window_start")).alias("window_start")
+        return self.landed(*folders).groupBy(window).agg(F.max("received_at").alias("clock"))
+
+    def step(self, batch: DataFrame, batch_id: int, live: bool = True) -> None:
+        """Land a micro-batch, merge the windows that are due (if ``live``) and note the ones that wait."""
+        if path_exists(self.spark, f"{self._list(batch_id)}/_SUCCESS"):
+            return
+        self.land(batch, batch_id)
+        windows = stage(self.spark, self.waiting(batch_id - 1).union(self._touched(batch_id))
+                        .groupBy("window_start").agg(F.max("clock").alias("clock")), "waiting")
+        clock = windows.agg(F.max("clock")).first()[0]
+        due = F.coalesce(_deadline(self.window_minutes) < F.lit(clock), F.lit(False)) if live and clock else F.lit(False)
+        self.merge(windows.where(due), batch_id)
+        left = windows.where(~due).select("window_start", F.lit(clock).cast("timestamp").alias("clock"))
+        clock_row = self.spark.createDataFrame([(None, clock)], "window_start timestamp, clock timestamp")
+        left.union(clock_row).distinct().coalesce(1).write.mode("overwrite").parquet(self._list(batch_id))
+
+    def last_batch(self) -> int:
+        """The newest micro-batch whose step is complete, -1 for none."""
+        fs, pattern = file_system(self.spark, f"{self.out}/waiting/batch=*/_SUCCESS")
+        names = [s.getPath().getParent().getName() for s in fs.globStatus(pattern) or []]
+        return max((int(n.removeprefix("batch=").removesuffix("-drained")) for n in names), default=-1)
+
+    def drain(self) -> None:
+        """Merge every window that waits, whatever the arrival clock says."""
+        last = self.last_batch()
+        windows = self.waiting(last)
+        self.merge(windows.where("window_start is not null"), last)
+        if last >= 0 and not path_exists(self.spark, f"{self._list(last, True)}/_SUCCESS"):
+            windows.where("window_start is null").coalesce(1).write.mode("overwrite").parquet(self._list(last, True))
+
+    # --- outputs
+
+    def merge(self, windows: DataFrame, batch_id: int) -> None:
+        """Merge all accepted messages of some windows and put the result in place of what the outputs had."""
+        dates = [f"set_aside=false/{PART}={r[0]}" for r in windows.select(window_date()).distinct().collect()]
+        if not dates:
+            return
+        valid = (self.landed(*dates).join(windows.select("window_start"), "window_start")
+                 .drop("window_start", "set_aside", PART, "batch").dropDuplicates(["msg_seq"]))
+        merged = stage(self.spark, merge.merge_windows(valid, minutes=self.window_minutes, with_type_counts=False), "merged")
+        complete = merged.where("is_complete")
+        parts = [d.rpartition("=")[2] for d in dates]
+        before = self.snapshots.read(parts).join(windows.select("window_start"), "window_start", "left_semi")
         try:
-            keyed_insert(self.spark, complete.select(*VESSEL_COLUMNS), self.store, f"closing{number:09d}",
-                         VESSEL_KEY, VESSEL_SCHEMA)
+            self.store.upsert(complete.select(*VESSEL_COLUMNS), before.select(*VESSEL_KEY))
         except Exception:
-            # The archive already holds these rows; the backfill job inserts them later.
-            log.exception("vessel store write failed for closing %s; left for backfill", number)
-            self.failed_closings.append(number)
-        merge.window_stats(merged).write.mode("append").parquet(f"{self.out}/window_stats/closing={number}")
+            # The archive gets these rows all the same; the backfill job inserts them later.
+            log.exception("vessel store write failed in batch %s; left for backfill", batch_id)
+            self.failed_batches.append(batch_id)
+        self.snapshots.upsert(complete)
+        (self.snapshots.read(parts).select(*ARCHIVE_COLUMNS, window_date().alias(PART)).hint("rebalance", PART)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART)
+             .option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+             .csv(self.archive))
+        self.window_stats.upsert(merge.window_stats(merged))
 
 
 def start_collector(collector: Collector, landing: str, available_now: bool = False, live: bool = True,
                     processing_time: str = "60 seconds", max_files_per_trigger: int | None = None):
-    """Start landing messages; ``live`` also closes windows after each micro-batch."""
-    def step(batch: DataFrame, batch_id: int) -> None:
-        collector.land(batch, batch_id)
-        if live:
-            collector.close_windows()
-
+    """Start landing messages; ``live`` also merges windows that are due after each micro-batch."""
     stream = message_stream(collector.spark, landing, max_files_per_trigger)
     trigger = {"availableNow": True} if available_now else {"processingTime": processing_time}
-    return (judged_messages(stream, collector.window_minutes).writeStream.foreachBatch(step)
+    return (judged_messages(stream, collector.window_minutes).writeStream
+            .foreachBatch(lambda batch, batch_id: collector.step(batch, batch_id, live))
             .option("checkpointLocation", f"{collector.out}/_checkpoints/landed").trigger(**trigger).start())
 
 
@@ -175,9 +223,9 @@ def run_collector(spark: SparkSession, landing: str, out: str, timeout_s: float
                   archive: str | None = None, store: str | None = None, **options) -> Collector:
     """Run the collector until ``timeout_s`` (or forever), then stop cleanly.
 
-    ``drain=True`` reads everything landed so far and then closes every open
-    window, for replays of a finished landing.  Otherwise open windows wait in
-    ``out`` for the next run.
+    ``drain=True`` reads everything landed so far and then merges every window
+    that waits, for replays of a finished landing.  Otherwise these windows wait
+    in ``out`` for the next run.
     """
     collector = Collector(spark, out, archive, store)
     query = start_collector(collector, landing, available_now=drain, live=not drain, **options)
@@ -186,5 +234,5 @@ def run_collector(spark: SparkSession, landing: str, out: str, timeout_s: float
     finally:
         query.stop()
     if drain:
-        collector.close_windows(everything=True)
+        collector.drain()
     return collector

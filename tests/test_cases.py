@@ -13,7 +13,6 @@ from bascule.functions.geo import distance_m, heads_towards, strictly_inside
 from bascule.functions.time import local_to_utc, parse_ais_time
 from bascule.operators import buckets, merge, messages, tracks
 from bascule.plans.features import lag_depth, prediction_frames_of
-from bascule.sources.tables import keyed_table_scan, keyed_upsert
 
 T0 = dt.datetime(2025, 3, 3, 10, 0)
 
@@ -220,14 +219,6 @@ def test_static_and_position_in_different_windows_give_no_complete_snapshot(spar
     assert merge.merge_windows(valid).where("is_complete").count() == 0
 
 
-def test_keyed_upsert_replaces_by_key(spark, tmp_path):
-    path = str(tmp_path / "t")
-    keyed_upsert(spark, spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, ["k"])
-    keyed_upsert(spark, spark.createDataFrame([(2, "c"), (3, "d")], "k int, v string"), path, ["k"])
-    got = sorted(tuple(r) for r in keyed_table_scan(spark, path, keys=["k"]).collect())
-    assert got == [(1, "a"), (2, "c"), (3, "d")]
-
-
 def test_bridge_events_from_json_in_a_date_range(spark, tmp_path):
     path = tmp_path / "events.jsonl"
     path.write_text("\n".join(json.dumps(r) for r in [
@@ -255,19 +246,6 @@ def test_complete_vessels_requires_size_type_heading_and_speed(spark):
     assert [r["ship_id"] for r in merge.complete_vessels(df).collect()] == [1]
 
 
-def test_keyed_insert_is_idempotent_and_compacted_by_upsert(spark, tmp_path):
-    from bascule.sources.tables import keyed_insert
-    path = str(tmp_path / "store")
-    schema = "k int, v string"
-    assert keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1", ["k"])
-    assert not keyed_insert(spark, spark.createDataFrame([(1, "a")], schema), path, "b1", ["k"])
-    assert keyed_insert(spark, spark.createDataFrame([(2, "b")], schema), path, "b2", ["k"])
-    assert sorted(tuple(r) for r in keyed_table_scan(spark, path, keys=["k"]).collect()) == [(1, "a"), (2, "b")]
-    keyed_upsert(spark, spark.createDataFrame([(2, "c")], schema), path, ["k"])
-    assert keyed_insert(spark, spark.createDataFrame([(3, "d")], schema), path, "b3", ["k"])
-    assert sorted(tuple(r) for r in keyed_table_scan(spark, path, keys=["k"]).collect()) == [(1, "a"), (2, "c"), (3, "d")]
-
-
 def test_track_lines_null_for_one_point_and_ordered_by_time(spark):
     from bascule.operators.archive import track_lines
     rows = [(1, at(30), "b", 2.0, 20.0), (1, at(0), "a", 1.0, 10.0), (1, at(60 * 30), "c", 3.0, 30.0),

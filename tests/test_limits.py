@@ -10,7 +10,6 @@ from bascule.functions.time import local_to_utc
 from bascule.operators.messages import classify_messages
 from bascule.operators.ranking import consecutive_rank, exact_percentiles
 from bascule.plans import archive as P
-from bascule.sources.tables import keyed_insert, keyed_table_scan, keyed_upsert
 
 # Made-up messages: a good one, one with text behind it, and one whose only text type is nested.
 META = '"MetaData":{"MMSI":1,"ShipName":"A","latitude":1.0,"longitude":1.0,"time_utc":"2025-03-01 10:00:00 +0000 UTC"}'
@@ -51,15 +50,3 @@ def test_backfill_takes_an_absent_store_for_empty(spark, sf_dir, tmp_path):
     P.read_table(spark, sf_dir, "position_archive").write.parquet(str(tmp_path / "position_archive.parquet"))
     stored = P.backfill_vessel_store(spark, str(tmp_path))
     assert stored.count() == stored.dropDuplicates(["ship_id", "time"]).count() > 0
-
-
-def test_an_insert_replaces_its_key_and_a_retry_changes_nothing(spark, tmp_path):
-    path, schema = str(tmp_path / "store"), "k int, v string"
-    rows = lambda *r: spark.createDataFrame(list(r), schema)
-    read = lambda: sorted(tuple(r) for r in keyed_table_scan(spark, path, keys=["k"]).collect())
-    keyed_insert(spark, rows((1, "a"), (2, "a")), path, "one", ["k"])
-    keyed_insert(spark, rows((2, "b")), path, "two", ["k"])
-    assert read() == [(1, "a"), (2, "b")]
-    keyed_upsert(spark, rows((1, "c")), path, ["k"])
-    assert not keyed_insert(spark, rows((1, "a"), (2, "a")), path, "one", ["k"])
-    assert read() == [(1, "c"), (2, "b")]

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bascule.operators import merge
 from bascule.plans import ingest_sql as S
 from bascule.plans import streams as P
-from bascule.schemas import VESSEL_KEY, VESSEL_SCHEMA
+from bascule.schemas import VESSEL_COLUMNS
 from bascule.session import run_folder
-from bascule.sources.tables import keyed_table_scan, read_table
+from bascule.sources.tables import read_table
 from bascule.streaming import collector, progress
 from compare import assert_same_rows, rows_of
 
@@ -36,7 +37,7 @@ def newest_first(spark, odd_dir):
     """The odd landing with a message dated years ahead, and four files of it, the newest to be read first."""
     landing = read_table(spark, odd_dir, "ais_messages")
     first = landing.agg(F.min("received_at")).first()[0]
-    ahead = spark.createDataFrame([(10**9, first, FUTURE_LINE)], "msg_seq long, received_at timestamp, line string")
+    ahead = spark.createDataFrame([(987_654_321_987, first, FUTURE_LINE)], "msg_seq long, received_at timestamp, line string")
     landing = landing.unionByName(ahead)
     parts = landing.withColumn("_part", F.ntile(4).over(Window.orderBy(F.desc("received_at"), "msg_seq"))).cache()
     return landing, [parts.where(F.col("_part") == i).drop("_part") for i in range(1, 5)]
@@ -53,6 +54,19 @@ def _same(streamed, batch):
     assert sorted(rows_of(streamed), key=str) == sorted(rows_of(batch.select(*streamed.columns)), key=str)
 
 
+def _same_outputs(spark, done, landing):
+    """Every output of the collector holds what one batch over the whole landing gives."""
+    streamed = done.snapshots.read()
+    _same(streamed, P.collected_snapshots_batch(landing))
+    archive = spark.read.option("header", True).csv(done.archive)
+    assert sorted((int(r["ship_id"]), r["time"]) for r in archive.collect()) == sorted(
+        (r["ship_id"], r["time"]) for r in streamed.collect())
+    _same(done.store.read(), streamed.select(*VESSEL_COLUMNS))
+    accepted, _ = collector.accepted_and_rejected(landing)
+    merged = merge.merge_windows(accepted.dropDuplicates(["msg_seq"]), with_type_counts=False)
+    _same(done.window_stats.read(), merge.window_stats(merged))
+
+
 def test_collector_loses_nothing_whatever_the_file_order_and_restarts(spark, newest_first):
     landing, parts = newest_first
     out = run_folder(spark, "collector-restart")
@@ -62,38 +76,40 @@ def test_collector_loses_nothing_whatever_the_file_order_and_restarts(spark, new
                               max_files_per_trigger=1).awaitTermination()
     _deliver(parts[2:], f"{out}/landing")
     done = collector.run_collector(spark, f"{out}/landing", out, drain=True, max_files_per_trigger=1)
-    streamed = P.read_snapshots(spark, out)
-    _same(streamed, P.collected_snapshots_batch(landing))
-    assert spark.read.option("header", True).csv(f"{out}/archive").count() == streamed.count()
-    store = keyed_table_scan(spark, f"{out}/vessel", VESSEL_SCHEMA, keys=VESSEL_KEY)
-    stored = [tuple(r) for r in store.select("ship_id", "time").collect()]
-    assert sorted(stored) == sorted({tuple(r) for r in streamed.select("ship_id", "time").collect()})
+    _same_outputs(spark, done, landing)
     _, rejected = collector.accepted_and_rejected(landing)
     expected = rejected.distinct().groupBy("reason").count()
     assert {tuple(r) for r in done.rejected_counts().collect()} == {tuple(r) for r in expected.collect()}
 
 
-def test_rows_for_a_closed_window_are_counted(spark, newest_first):
-    _, parts = newest_first
-    out = run_folder(spark, "collector-late-files")
-    _deliver(parts[:2], f"{out}/landing")
-    collector.run_collector(spark, f"{out}/landing", out, drain=True)
-    before = P.read_snapshots(spark, out).count()
-    _deliver(parts[:1] + parts[2:], f"{out}/landing")
+def test_windows_are_merged_again_when_later_files_change_them(spark, newest_first):
+    landing, _ = newest_first
+    out = run_folder(spark, "collector-changed")
+    mixed = landing.withColumn("_part", F.abs(F.xxhash64("msg_seq")) % 2).cache()
+    halves = [mixed.where(F.col("_part") == i).drop("_part") for i in range(2)]
+    _deliver(halves[:1], f"{out}/landing")
     done = collector.run_collector(spark, f"{out}/landing", out, drain=True)
-    landed = done.landed()
-    assert landed.where("not set_aside").select("msg_seq").distinct().count() + done.rejected().select(
-        "msg_seq").distinct().count() == landed.select("msg_seq").distinct().count()
-    keys = P.read_snapshots(spark, out).select("window_start", "ship_id")
-    assert keys.count() == keys.distinct().count() >= before
+    _same_outputs(spark, done, halves[0])
+    _deliver(halves[1:] + halves[:1], f"{out}/landing")  # the first file comes again
+    live = collector.Collector(spark, out)
+    collector.start_collector(live, f"{out}/landing", available_now=True, max_files_per_trigger=1).awaitTermination()
+    last = live.last_batch()
+    assert last == 2 and live.waiting(last).where("window_start is not null").count() < live.window_stats.read().count()
+    done = collector.run_collector(spark, f"{out}/landing", out, drain=True)
+    _same_outputs(spark, done, landing)
 
 
-def test_live_collector_starts_on_a_fresh_folder_and_stops(spark, newest_first):
+def test_a_step_done_twice_changes_nothing(spark, newest_first):
     _, parts = newest_first
-    out = run_folder(spark, "collector-live")
-    _deliver(parts[3:], f"{out}/landing")
-    done = collector.run_collector(spark, f"{out}/landing", f"{out}/fresh", timeout_s=45, processing_time="1 second")
-    assert done.landed().count() > 0 and done.closed_windows().count() > 0
+    out = run_folder(spark, "collector-twice")
+    done = collector.Collector(spark, out)
+    judged = collector.judged_messages(parts[0])
+    done.land(judged, 0)  # as if the first attempt had stopped here
+    done.step(judged, 0)
+    before = rows_of(done.snapshots.read())
+    done.step(judged, 0)
+    assert before and sorted(rows_of(done.snapshots.read()), key=str) == sorted(before, key=str)
+    assert done.landed().count() == parts[0].count()
 
 
 def test_progress_over_several_batches_equals_batch_definition(spark, newest_first):

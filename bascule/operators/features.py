@@ -7,11 +7,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bascule.constants import BRIDGE_ZONE, LABEL, LEGACY_BRIDGE_ZONE, MEASURES, N_LAGS
+from bascule.constants import BRIDGE_ZONE, GRID_MINUTES, LABEL, LEGACY_BRIDGE_ZONE, MEASURES, N_LAGS
 from bascule.operators.buckets import (add_label, bucket_measures, dense_buckets, lag_features,
                                        opening_times)
 from bascule.functions.time import local_to_utc
@@ -74,6 +76,20 @@ def build_features(vessel: DataFrame, events: DataFrame, legacy: bool = False,
     return labelled.select(*FEATURE_TABLE_COLUMNS).dropna(how="any")
 
 
+def rows_since(vessel: DataFrame, start: dt.datetime) -> DataFrame:
+    """The stored positions that feature rows from ``start`` on depend on.
+
+    These are the reports since the earliest lag, and each ship's last one before
+    it, which tells from when on its next report fills the grid.
+    """
+    first = F.lit(start - dt.timedelta(minutes=N_LAGS * GRID_MINUTES))
+    dated = parsed_positions(vessel)
+    recent = dated.where(F.col("event_time") >= first)
+    before = dated.where(F.col("event_time") < first).groupBy("ship_id").agg(
+        F.max_by(F.struct(*vessel.columns), F.struct("event_time", "time")).alias("row"))
+    return recent.select(*vessel.columns).union(before.select("row.*"))
+
+
 def unparsed_time_count(vessel: DataFrame) -> DataFrame:
     """One row: vessel rows whose time text does not parse."""
     from bascule.functions.time import parse_ais_time

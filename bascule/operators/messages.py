@@ -9,6 +9,7 @@ projection; the only shuffle is the removal of replayed copies.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,26 +83,30 @@ def _dispatch(msg: Column) -> Column:
 
 
 def _parsed(landing: DataFrame) -> DataFrame:
-    """Each line parsed once, with the parse results as columns.
+    """Each line parsed twice, into the declared schema and into a variant that tells its form.
 
     The parsing runs inside a one-row generator (``inline``): the optimizer
     does not push filters on its results below a generator, so a filter such
     as "only quarantined lines" never re-parses the line once per reference.
+    A repeated key is accepted; its last value counts.
     """
+    landing.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col("line")
-    meta_text = F.get_json_object(line, "$.MetaData")
-    # Parsers ignore text behind an object and turn a number into text.  As the only element of a list, an
-    # object has nothing behind it, and the list tells the type of its values.
-    alone = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
-    single = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
-    kind = F.schema_of_variant(F.try_variant_get(alone, "$[0].MessageType", "variant"))
-    parsed = F.struct(
-        F.from_json(line, MESSAGE_SCHEMA).alias("_j"),
-        (F.json_object_keys(line).isNotNull() & single).alias("_is_object"),
-        F.coalesce(kind == "STRING", F.lit(False)).alias("_type_is_text"),
-        F.json_object_keys(meta_text).alias("_meta_keys"),
-    )
-    return landing.select("msg_seq", "received_at", "line", F.inline(F.array(parsed)))
+    # The schema's parser ignores text behind an object and turns a number into text.  As the only element of a
+    # list, an object has nothing behind it, and the list tells the type of its values.
+    parsed = F.struct(F.from_json(line, MESSAGE_SCHEMA).alias("_j"),
+                      F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).alias("_list"))
+    rows = landing.select("msg_seq", "received_at", "line", F.inline(F.array(parsed)))
+
+    def at(path: str) -> Column:
+        return F.try_variant_get("_list", path, "variant")
+
+    kind = F.schema_of_variant(at("$[0].MessageType"))
+    is_object = F.when(at("$[0]").isNull() | at("$[1]").isNotNull(), False).otherwise(
+        kind.isNotNull() | F.schema_of_variant(at("$[0]")).startswith("OBJECT"))
+    has_keys = reduce(lambda a, b: a & b, [at(f"$[0].MetaData.{k}").isNotNull() for k in METADATA_KEYS])
+    return rows.select("msg_seq", "received_at", "line", "_j", is_object.alias("_is_object"),
+                       F.coalesce(kind == "STRING", F.lit(False)).alias("_type_is_text"), has_keys.alias("_has_keys"))
 
 
 def classify_messages(landing: DataFrame) -> DataFrame:
@@ -113,11 +118,9 @@ def classify_messages(landing: DataFrame) -> DataFrame:
     removed here.
     """
     j = F.col("_j")
-    wanted = F.array(*[F.lit(k) for k in METADATA_KEYS])
     is_object = F.col("_is_object")
     has_type = is_object & j["MessageType"].isNotNull() & F.col("_type_is_text")
-    has_meta = F.coalesce(F.size(F.array_intersect(F.col("_meta_keys"), wanted)) == len(METADATA_KEYS),
-                          F.lit(False))
+    has_meta = F.col("_has_keys")
     meta = j["MetaData"]
 
     def meta_field(name: str) -> Column:

@@ -58,3 +58,29 @@ def new_records(scored: DataFrame, horizon_minutes: int = 30) -> DataFrame:
 def history_union(history: DataFrame, new: DataFrame) -> DataFrame:
     """The log after an upsert: new rows replace history rows with the same key."""
     return merge_by_key(distinct_log(history), distinct_log(new), PREDICTION_LOG_KEY)
+
+
+def reconciled_outcomes(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The log with the outcomes that the bridge feed shows by now.
+
+    ``events`` have an ``event_time`` and a ``state``.  A row is settled once the
+    feed has an event at or after the end of its frame; its outcome is then
+    'open' if the bridge opened within the frame, ends included.  Other rows,
+    also those whose frame does not parse, keep the logged outcome.
+
+    Frames and openings meet by day, so each frame is compared with the few
+    openings of its days only.
+    """
+    timed = events.where("event_time is not null")
+    latest = timed.agg(F.max("event_time").alias("_latest"))
+    frames = (distinct_log(log).withColumns({"_from": log_time("datetime_from"), "_to": log_time("datetime_to")})
+              .join(F.broadcast(latest)).withColumn("settled", F.coalesce(
+                  F.col("_from").isNotNull() & (F.col("_to") <= F.col("_latest")), F.lit(False))))
+    days = F.sequence(F.to_date("_from"), F.to_date("_to"))
+    openings = timed.where("state = 1").select(F.to_date("event_time").alias("_day"), "event_time")
+    opened = (frames.where("settled and _from <= _to").select(*PREDICTION_LOG_KEY, "_from", "_to", F.explode(days).alias("_day"))
+              .join(openings, "_day").where("event_time between _from and _to")
+              .select(*PREDICTION_LOG_KEY).distinct().withColumn("_opened", F.lit(True)))
+    outcome = F.when(~F.col("settled"), F.col("outcome")).when(F.col("_opened"), "open").otherwise("closed")
+    return frames.join(opened, list(PREDICTION_LOG_KEY), "left").select(
+        *PREDICTION_LOG_KEY, "prediction", F.col("outcome").alias("logged_outcome"), outcome.alias("outcome"), "settled")

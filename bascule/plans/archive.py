@@ -10,8 +10,10 @@ from bascule.functions.geo import box_predicate
 from bascule.functions.time import seconds_text
 from bascule.operators import archive as A
 from bascule.operators import backfill as B
+from bascule.operators import summaries as S
+from bascule.operators.simplify import simplified_tracks as simplified_tracks_of
 from bascule.schemas import ARCHIVE_COLUMNS, VESSEL_COLUMNS, VESSEL_SCHEMA
-from bascule.session import use_utc
+from bascule.session import run_folder, use_utc
 from bascule.sources.tables import path_exists, read_table, table_path
 
 ARCHIVE_OUT = (*ARCHIVE_COLUMNS, "event_time")
@@ -153,3 +155,20 @@ def backfill_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_vessel_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessel store after inserting the missing archive rows."""
     return B.backfilled_store(_archive(spark, data_dir), _stored(spark, data_dir))
+
+
+def simplified_tracks(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Each ship's path per day without points within ``tolerance`` degrees of the line."""
+    return simplified_tracks_of(_clean(spark, data_dir), tolerance)
+
+
+def rolling_archive_profile(spark: SparkSession, data_dir: str, days: int = 7, summaries: str | None = None) -> DataFrame:
+    """Profile of the archive over the days up to each day, answered from daily summaries.
+
+    ``summaries`` is the folder that keeps them, a new one by default; its days
+    are used as they are if it has any.
+    """
+    store = S.summary_store(spark, summaries or f"{run_folder(spark, 'profile')}/summaries")
+    if store.read().isEmpty():
+        S.renew_summaries(store, _archive(spark, data_dir))
+    return S.rolling_profile(store.read(), days)

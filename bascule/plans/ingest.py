@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bascule.operators import merge, messages
-from bascule.session import use_utc
-from bascule.sources.tables import read_table
+from bascule.operators.recovery import recover_snapshots
+from bascule.session import run_folder, use_utc
+from bascule.sources.partitioned import vessel_store
+from bascule.sources.tables import read_table, stage
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,14 @@ def approx_daily_distinct_ships(spark: SparkSession, data_dir: str, rsd: float =
     return (valid.groupBy(F.to_date("event_time").alias("day"))
                  .agg(F.count(F.lit(1)).alias("messages"),
                       F.approx_count_distinct("ship_id", rsd).alias("ships_approx")))
+
+
+def recover_incomplete_snapshots(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Snapshots without type or size, completed from what their ship sent earlier.
+
+    They are upserted into the vessel store at ``store``, a new folder by default.
+    """
+    merged = stage(spark, merge.merge_windows(_valid(spark, data_dir), with_type_counts=False), "merged")
+    found = stage(spark, recover_snapshots(merged, read_table(spark, data_dir, "position_archive")), "recovered")
+    vessel_store(spark, store or f"{run_folder(spark, 'recovered')}/vessel").upsert(found)
+    return found

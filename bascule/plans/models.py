@@ -8,19 +8,27 @@ when none exists.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bascule.constants import (DEFAULT_LEARNING_RATE, DEFAULT_MAX_DEPTH, DEFAULT_POS_WEIGHT, DEFAULT_ROUNDS,
-                               LABEL, MODEL_NAME)
+                               GRID_MINUTES, HORIZON_MINUTES, LABEL, MODEL_NAME)
+from bascule.functions.time import floor_to_grid, minutes
 from bascule.ml import model as ML
+from bascule.ml.backtest import backtest
 from bascule.ml.registry import ModelRegistry
 from bascule.operators import evaluation as E
 from bascule.operators import monitoring as M
-from bascule.operators.features import FEATURE_COLUMNS
+from bascule.operators.features import FEATURE_COLUMNS, build_features, rows_since
 from bascule.plans import features as FP
-from bascule.session import use_utc
-from bascule.sources.tables import read_table, stage
+from bascule.schemas import VESSEL_COLUMNS, VESSEL_KEY
+from bascule.session import run_folder, use_utc
+from bascule.sources.partitioned import feature_store, prediction_log, vessel_store
+from bascule.sources.tables import merge_by_key, read_table, stage
+from bascule.streaming.collector import collected_snapshots_batch
 
 VERSION_COLUMNS = ("name", "version", "accuracy", "f1_weighted", "n_train", "n_test", "features", "label")
 
@@ -121,13 +129,52 @@ def score_latest_bridge_state(spark: SparkSession, data_dir: str, version: int |
     return M.recent(log, 4).select("prediction", "outcome", "datetime_from", "datetime_to")
 
 
-def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered versions of the bridge model with their hold-out metrics, newest first.
+def backtest_bridge_model(spark: SparkSession, data_dir: str, min_accuracy: float | None = None,
+                          **settings) -> DataFrame:
+    """Quality of the classifier forward in time, for four stretches it had not seen.
 
-    Trains a first version from the tables when the registry holds none.
+    The last stretch's model becomes a new version if ``min_accuracy`` is given
+    and its accuracy exceeds it.
+    """
+    use_utc(spark)
+    found, last = backtest(feature_table(spark, data_dir), **settings)
+    found = stage(spark, found, "backtest")
+    row = found.orderBy(F.desc("block")).first()
+    if last is not None and min_accuracy is not None and row["accuracy"] > min_accuracy:
+        ModelRegistry(spark).register(MODEL_NAME, last, accuracy=row["accuracy"], f1_weighted=None, n_train=row["n_train"],
+                                      n_test=row["n_test"], features=list(FEATURE_COLUMNS), label=LABEL,
+                                      description=f"backtest, f1 of openings {row['f1']:.3f}")
+    return found.select("block", "test_from", "test_to", "n_train", "n_test", "positives", "predicted_positives",
+                        "true_positives", "accuracy", "precision", "recall", "f1")
+
+
+def forecast_from_landing(spark: SparkSession, data_dir: str, version: int | None = None,
+                          out: str | None = None) -> DataFrame:
+    """From raw messages to logged forecasts for every 15 minutes of the landing.
+
+    The landing's snapshots join the vessel store, the features they can change
+    are rebuilt, a registered model scores them, and the forecasts are logged.
+    ``out`` (a new folder by default) holds the tables ``vessel``,
+    ``vessel_processed`` and ``bridge_predictions`` that are upserted.
     """
     use_utc(spark)
-    _model(spark, data_dir)
-    return (ModelRegistry(spark).versions(MODEL_NAME)
-            .select(*VERSION_COLUMNS, "description", "path")
-            .orderBy(F.col("version").desc()))
+    vessel, events = (read_table(spark, data_dir, t) for t in ("vessel", "bridge_events"))
+    model = _model(spark, data_dir, version)
+    snapshots = stage(spark, collected_snapshots_batch(read_table(spark, data_dir, "ais_messages")), "snapshots")
+    return forecast_since(spark, snapshots, vessel, events, model, out or run_folder(spark, "forecast"))
+
+
+def forecast_since(spark: SparkSession, snapshots: DataFrame, vessel: DataFrame, events: DataFrame,
+                   model: PipelineModel, out: str) -> DataFrame:
+    """Forecast every feature row from the earliest of ``snapshots`` on and upsert all that is new under ``out``."""
+    first = snapshots.agg(floor_to_grid(F.min("window_start"), GRID_MINUTES)).first()[0]
+    new = snapshots.select(*VESSEL_COLUMNS).dropDuplicates(list(VESSEL_KEY))
+    start = first or dt.datetime.max.replace(year=2261)
+    store = merge_by_key(vessel.select(*VESSEL_COLUMNS), new, VESSEL_KEY)
+    rows = stage(spark, build_features(rows_since(store, start), events).where(F.col("time") >= F.lit(start)), "features")
+    scored = stage(spark, ML.score(model, rows).select(
+        "time", (F.col("time") + minutes(HORIZON_MINUTES)).alias("forecast_to"), LABEL, "prediction", "probability"), "forecasts")
+    vessel_store(spark, f"{out}/vessel").upsert(new)
+    feature_store(spark, f"{out}/vessel_processed").upsert(rows)
+    prediction_log(spark, f"{out}/bridge_predictions").upsert(M.new_records(scored))
+    return scored

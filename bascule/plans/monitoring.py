@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bascule.operators import evaluation as E
 from bascule.operators import monitoring as M
-from bascule.session import use_utc
-from bascule.sources.tables import read_table
+from bascule.operators.events import localize_bridge_events
+from bascule.session import run_folder, use_utc
+from bascule.sources.partitioned import prediction_log
+from bascule.sources.tables import read_table, stage
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +35,14 @@ def monitoring_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four most recent log rows, newest first."""
     return M.recent(_log(spark, data_dir), 4)
+
+
+def reconcile_prediction_outcomes(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """The prediction log with outcomes as the bridge feed shows them now, beside those logged at first.
+
+    The corrected rows are upserted into the log at ``log``, a new folder by default.
+    """
+    events = localize_bridge_events(read_table(spark, data_dir, "bridge_events"))
+    found = stage(spark, M.reconciled_outcomes(_log(spark, data_dir), events), "outcomes")
+    prediction_log(spark, log or f"{run_folder(spark, 'outcomes')}/bridge_predictions").upsert(found)
+    return found

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bascule.constants import BRIDGE_ZONE, LABEL, MEASURES
 from bascule.operators import monitoring as M
+from bascule.operators.arrivals import arrivals_due as arrivals_due_of
 from bascule.operators.events import localize_bridge_events
 from bascule.operators.features import feature_profile, traffic_buckets
 from bascule.operators.passages import opening_traffic as opening_traffic_of
@@ -71,3 +72,9 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and median of every model input, for times with and without an opening."""
     use_utc(spark)
     return feature_profile(build_bridge_features(spark, data_dir))
+
+
+def arrivals_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every 15 minutes, the ships due at the bridge within 30 minutes, beside the opening label."""
+    use_utc(spark)
+    return arrivals_due_of(read_table(spark, data_dir, "vessel"), _openings(spark, data_dir))

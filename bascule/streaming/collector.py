@@ -66,6 +66,13 @@ def accepted_and_rejected(landing: DataFrame, window_minutes: int = WINDOW_MINUT
     return judged.where("reason is null"), judged.where("reason is not null").select(*REJECTED_COLUMNS)
 
 
+def collected_snapshots_batch(landing: DataFrame) -> DataFrame:
+    """What the collector emits for a landing, as one batch: complete guarded snapshots of timely valid messages."""
+    accepted, _ = accepted_and_rejected(landing)
+    merged = merge.merge_windows(accepted.dropDuplicates(["msg_seq"]), with_type_counts=False)
+    return merged.where("is_complete").select(*SNAPSHOT_COLUMNS)
+
+
 def rejected_by_period(judged: DataFrame, period_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Per period of arrival and reason, the set-aside messages and all messages of the period, each counted once."""
     period = floor_to_grid("received_at", period_minutes).alias("period_start")
@@ -182,6 +189,33 @@ class Collector:
         if last >= 0 and not path_exists(self.spark, f"{self._list(last, True)}/_SUCCESS"):
             windows.where("window_start is null").coalesce(1).write.mode("overwrite").parquet(self._list(last, True))
 
+    def restate_late(self) -> DataFrame:
+        """Merge the windows that late messages belong to once more, now with these messages.
+
+        The late messages count as accepted from then on.  Returns the snapshots
+        that are new or have changed, with ``change``, the number of late_messages
+        and the time text of the old snapshot; a second run finds none.
+        """
+        set_aside, merged = (self.landed().where(f"{'not ' * (not x)}set_aside") for x in (True, False))
+        late = stage(self.spark, set_aside.where("reason = 'late'").dropDuplicates(["msg_seq"])
+                     .join(merged.select("msg_seq"), "msg_seq", "left_anti").withColumn("reason", F.lit(None).cast("string")), "late")
+        groups = late.groupBy("window_start", "ship_id").agg(F.count("*").alias("late_messages"))
+        parts = [r[0] for r in late.select(window_date()).distinct().collect()]
+        if not parts:
+            groups = self.spark.createDataFrame([], groups.schema)
+        before = stage(self.spark, self.snapshots.read(parts).join(groups, ["window_start", "ship_id"], "left_semi"), "before")
+        if parts:
+            fs, pattern = file_system(self.spark, f"{self.out}/landed/*/*/batch=-*")
+            numbers = [int(s.getPath().getName().removeprefix("batch=")) for s in fs.globStatus(pattern) or []]
+            restated = min(numbers, default=0) - 1  # batches of the stream count up from 0
+            self.land(late, restated)
+            self.merge(late.select("window_start").distinct(), restated)
+        old = before.select("window_start", "ship_id", F.struct(*ARCHIVE_COLUMNS).alias("_old"))
+        now = self.snapshots.read(parts).join(groups, ["window_start", "ship_id"]).join(old, ["window_start", "ship_id"], "left")
+        return (now.where(~F.col("_old").eqNullSafe(F.struct(*ARCHIVE_COLUMNS)))
+                .select("window_start", "ship_id", F.when(F.col("_old").isNull(), "new").otherwise("changed").alias("change"),
+                        "late_messages", F.col("_old.time").alias("old_time"), *ARCHIVE_COLUMNS[1:]))
+
     # --- outputs
 
     def merge(self, windows: DataFrame, batch_id: int) -> None:

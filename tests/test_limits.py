@@ -19,10 +19,12 @@ NESTED = '{"MessageType":7,"Message":{"MessageType":"PositionReport"},' + META +
 
 def test_lines_with_text_behind_the_object_or_a_type_that_is_no_text_are_set_aside(spark):
     now = dt.datetime(2025, 3, 1, 10)
-    rows = [(1, now, GOOD), (2, now, GOOD + " trailing"), (3, now, NESTED)]
+    repeated = GOOD.replace('"MMSI":1,', '"MMSI":2,"MMSI":1,')
+    rows = [(1, now, GOOD), (2, now, GOOD + " trailing"), (3, now, NESTED), (4, now, repeated), (5, now, "[" + GOOD + "]"),
+            (6, now, GOOD + "," + GOOD), (7, now, "{}"), (8, now, ""), (9, now, '"text"')]
     landing = spark.createDataFrame(rows, "msg_seq long, received_at timestamp, line string")
     assert {r["msg_seq"]: r["reason"] for r in classify_messages(landing).collect()} == {
-        1: None, 2: "not_json", 3: "no_type"}
+        1: None, 2: "not_json", 3: "no_type", 4: None, 5: "not_json", 6: "not_json", 7: "no_type", 8: "not_json", 9: "not_json"}
 
 
 def test_second_60_is_no_local_time(spark):

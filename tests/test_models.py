@@ -8,12 +8,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from bascule.constants import LABEL
+from bascule.constants import LABEL, MODEL_NAME
 from bascule.ml import model as ML
+from bascule.ml.backtest import backtest
 from bascule.ml.registry import ModelRegistry
 from bascule.operators import evaluation as E
-from bascule.operators.features import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS
+from bascule.operators.features import FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS, build_features
 from bascule.plans import models as P
+from bascule.sources.partitioned import feature_store, prediction_log
+from bascule.sources.tables import merge_by_key, read_table
+from bascule.streaming.collector import collected_snapshots_batch
 
 
 @pytest.fixture(scope="module")
@@ -85,13 +89,12 @@ def test_registered_metrics_equal_those_recomputed_from_the_saved_model(spark, s
     assert r["features"] == list(FEATURE_COLUMNS)
 
 
-def test_model_versions_lists_every_registered_version(spark, sf_dir):
-    registry = ModelRegistry(spark)
-    before = P.model_versions(spark, sf_dir).collect()
-    assert before and [r["version"] for r in before] == sorted((r["version"] for r in before), reverse=True)
-    P.train_classifier(spark, P.feature_table(spark, sf_dir), registry, rounds=3)
-    after = P.model_versions(spark, sf_dir).collect()
-    assert len(after) == len(before) + 1 and after[0]["version"] == before[0]["version"] + 1
+def test_registry_lists_every_registered_version(spark, planted, tmp_path):
+    registry = ModelRegistry(spark, str(tmp_path / "versions"))
+    assert registry.versions(MODEL_NAME).collect() == [] and registry.latest_version(MODEL_NAME) is None
+    for _ in range(2):
+        P.train_classifier(spark, planted, registry, rounds=2)
+    assert sorted(r["version"] for r in registry.versions(MODEL_NAME).collect()) == [1, 2]
 
 
 def test_tuning_ranks_a_small_grid_and_registers_the_best_with_holdout_metrics(spark, planted, tmp_path):
@@ -110,3 +113,46 @@ def test_scoring_queries_share_one_registered_model(spark, sf_dir):
     assert P.feature_importance(spark, sf_dir).count() == 42
     assert P.holdout_evaluation(spark, sf_dir).where("label = 'weighted avg'").count() == 1
     assert P.score_latest_bridge_state(spark, sf_dir).count() == 4
+
+
+def test_backtest_learns_from_the_past_only(spark, planted):
+    found, last = backtest(planted.cache(), rounds=8, max_depth=3, pos_weight=1.0)
+    rows = sorted(planted.select("time", LABEL).collect())
+    got = {r["block"]: r for r in found.collect()}
+    assert sorted(got) == [2, 3, 4, 5] and last is not None
+    for block, r in got.items():
+        test = [x for i, x in enumerate(rows) if 5 * i // len(rows) + 1 == block]
+        known = [x for x in rows if x["time"] + dt.timedelta(minutes=30) < test[0]["time"]]
+        assert (r["test_from"], r["test_to"], r["n_test"], r["n_train"]) == (test[0]["time"], test[-1]["time"], len(test), len(known))
+        assert r["positives"] == sum(x[LABEL] for x in test) and r["accuracy"] > 0.95
+        p, q = r["true_positives"] / r["predicted_positives"], r["true_positives"] / r["positives"]
+        assert (r["precision"], r["recall"], r["f1"]) == pytest.approx((p, q, 2 * p * q / (p + q)))
+
+
+def test_backtest_with_one_class_or_without_rows(spark, planted):
+    one = planted.withColumn(LABEL, F.lit(0)).cache()
+    found, last = backtest(one, rounds=2)
+    assert last is None and all(r["accuracy"] == 1 and r["f1"] == 0 for r in found.collect())
+    assert backtest(one.limit(0))[0].collect() == []
+
+
+def test_forecasts_from_a_landing_equal_a_full_rebuild(spark, sf_dir, tmp_path):
+    vessel, events = (read_table(spark, sf_dir, t) for t in ("vessel", "bridge_events"))
+    snapshots = collected_snapshots_batch(read_table(spark, sf_dir, "ais_messages")).cache()
+    store = merge_by_key(vessel, snapshots.select(*vessel.columns).dropDuplicates(["ship_id", "time"]), ["ship_id", "time"])
+    whole = build_features(store, events).cache()
+    model = ML.fit(whole, rounds=3, max_depth=3)
+    got = P.forecast_since(spark, snapshots, vessel, events, model, str(tmp_path))
+    start = snapshots.agg(F.min("window_start")).first()[0]
+    start -= dt.timedelta(minutes=start.minute % 15)
+    later = whole.where(F.col("time") >= F.lit(start))
+    want = {r["time"]: r for r in ML.score(model, later).collect()}
+    rows = got.collect()
+    assert len(rows) == len(want) > 0
+    for r in rows:
+        w = want[r["time"]]
+        assert (r[LABEL], r["prediction"]) == (w[LABEL], w["prediction"]) and r["probability"] == pytest.approx(w["probability"])
+    assert sorted(map(str, feature_store(spark, f"{tmp_path}/vessel_processed").read().collect())) == sorted(map(str, later.collect()))
+    assert prediction_log(spark, f"{tmp_path}/bridge_predictions").read().count() == len(want)
+    none = P.forecast_since(spark, snapshots.limit(0), vessel, events, model, f"{tmp_path}/none")
+    assert none.collect() == []

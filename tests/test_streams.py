@@ -57,7 +57,7 @@ def _same(streamed, batch):
 def _same_outputs(spark, done, landing):
     """Every output of the collector holds what one batch over the whole landing gives."""
     streamed = done.snapshots.read()
-    _same(streamed, P.collected_snapshots_batch(landing))
+    _same(streamed, collector.collected_snapshots_batch(landing))
     archive = spark.read.option("header", True).csv(done.archive)
     assert sorted((int(r["ship_id"]), r["time"]) for r in archive.collect()) == sorted(
         (r["ship_id"], r["time"]) for r in streamed.collect())
@@ -99,6 +99,25 @@ def test_windows_are_merged_again_when_later_files_change_them(spark, newest_fir
     _same_outputs(spark, done, landing)
 
 
+def test_late_messages_are_merged_when_restated(spark, newest_first):
+    landing, _ = newest_first
+    out = run_folder(spark, "collector-late")
+    _deliver([landing], f"{out}/landing")
+    done = collector.run_collector(spark, f"{out}/landing", out, drain=True)
+    key = lambda r: (r["window_start"], r["ship_id"])
+    before = {key(r): r for r in done.snapshots.read().collect()}
+    changes = done.restate_late().collect()
+    judged = collector.judged_messages(landing).where("reason is null or reason = 'late'").dropDuplicates(["msg_seq"]).cache()
+    full = merge.merge_windows(judged, with_type_counts=False).where("is_complete").select(*collector.SNAPSHOT_COLUMNS)
+    _same(done.snapshots.read(), full)
+    _same(done.store.read(), full.select(*VESSEL_COLUMNS))
+    late = {key(r): r["count"] for r in judged.where("reason = 'late'").groupBy("window_start", "ship_id").count().collect()}
+    want = {(k, "changed" if k in before else "new", late[k], before[k]["time"] if k in before else None)
+            for k, r in {key(r): r for r in full.collect()}.items() if k in late and before.get(k) != r}
+    assert {(key(r), r["change"], r["late_messages"], r["old_time"]) for r in changes} == want and want
+    assert done.restate_late().collect() == []
+
+
 def test_a_step_done_twice_changes_nothing(spark, newest_first):
     _, parts = newest_first
     out = run_folder(spark, "collector-twice")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bascule.llm.tables import WHITE_SPACE, corpus_table
+from bascule.llm.tables import WHITE_SPACE, corpus_table, stored
 
 _GAP = r"[ \t\n\x0B\f\r]+"
 _SYMBOLS = "#*$%&|<>"
@@ -75,36 +75,72 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     }).drop("_by_words")
 
 
-def repeated_line_share(docs: DataFrame, text: str = "text", host: str = "source",
-                        min_documents: int = 10) -> DataFrame:
-    """Per host and text hash, the lines that the host repeats too often and their share of the words.
+def _host(name: str) -> Column:
+    """A host as text; a null host is a host of its own."""
+    return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
-    A line is over the limit when at least ``min_documents`` distinct texts of
-    the host have it, however many the host has.  Exact copies count as one
-    text, so a copied document does not turn its own lines into boilerplate.
-    Returns (host, text_hash, removed_share, removed_lines), the lines as
-    hashes; a null host is a host of its own.
-    """
+
+def _line_words(line: Column) -> Column:
+    """The number of words of a normalised line."""
+    return F.length(line) - F.length(_without(line, " ")) + 1
+
+
+def _lines_by_text(docs: DataFrame, text: str, host: str) -> DataFrame:
+    """(host, text_hash, line_hash, words): the lines of each distinct text of a host."""
     body = F.coalesce(F.col(text), F.lit(""))
-    lines = docs.select(
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64(body).alias("text_hash"),
-        F.explode(F.split(body, "\n")).alias("line"))
-    per_text = (lines.withColumn("line", _normal(F.col("line"))).where("line <> ''")
-                .select("host", "text_hash", F.xxhash64("line").alias("line_hash"),
-                        (F.length("line") - F.length(_without(F.col("line"), " ")) + 1).alias("words"))
-                .groupBy("host", "line_hash", "text_hash").agg(F.sum("words").alias("words")))
-    frequent = (per_text.groupBy("host", "line_hash")
-                .agg(F.count("*").alias("texts"), F.sum("words").alias("line_words"))
-                .where((F.col("texts") >= min_documents) & (F.col("line_words") > 0))
-                .select("host", "line_hash", F.lit(True).alias("over")))
-    return (per_text.join(frequent, ["host", "line_hash"], "left")
-            .groupBy("host", "text_hash")
-            .agg((F.sum(F.when(F.col("over"), F.col("words")).otherwise(0)) / F.sum("words")).alias("removed_share"),
-                 F.collect_list(F.when(F.col("over"), F.col("line_hash"))).alias("removed_lines")))
+    lines = docs.select(_host(host).alias("host"), F.xxhash64(body).alias("text_hash"), F.explode(F.split(body, "\n")).alias("line"))
+    return (lines.withColumn("line", _normal(F.col("line"))).where("line <> ''")
+            .select("host", "text_hash", F.xxhash64("line").alias("line_hash"), _line_words(F.col("line")).alias("words"))
+            .groupBy("host", "line_hash", "text_hash").agg(F.sum("words").alias("words")))
+
+
+def frequent_lines(docs: DataFrame, text: str = "text", host: str = "source", min_documents: int = 10) -> DataFrame:
+    """(host, line_hash): the lines that at least ``min_documents`` distinct texts of a host have, however many it has.
+
+    Exact copies count as one text, so a copied document does not turn its own
+    lines into boilerplate.
+    """
+    return (_lines_by_text(docs, text, host).groupBy("host", "line_hash").agg(F.count("*").alias("texts"))
+            .where(F.col("texts") >= min_documents).select("host", "line_hash"))
+
+
+def _removed_by_join(docs: DataFrame, frequent: DataFrame, text: str, host: str) -> DataFrame:
+    """``docs`` with ``_lines``, the hashes of their frequent lines, and ``_removed``, these lines' share of the words.
+
+    Works for any number of frequent lines; texts are shuffled.
+    """
+    shares = (_lines_by_text(docs, text, host).join(frequent.withColumn("over", F.lit(True)), ["host", "line_hash"], "left")
+              .groupBy("host", "text_hash")
+              .agg((F.sum(F.when(F.col("over"), F.col("words")).otherwise(0)) / F.sum("words")).alias("_removed"),
+                   F.collect_list(F.when(F.col("over"), F.col("line_hash"))).alias("_lines"))
+              .withColumnsRenamed({"host": "_host", "text_hash": "_hash"}))
+    keyed = docs.withColumns({"_host": _host(host), "_hash": F.xxhash64(F.coalesce(F.col(text), F.lit("")))})
+    return keyed.join(shares, ["_host", "_hash"], "left").drop("_host", "_hash")
+
+
+def _removed_by_broadcast(docs: DataFrame, frequent: DataFrame, text: str, host: str) -> DataFrame:
+    """The same for few frequent lines: each text meets its host's lines where it lies."""
+    by_host = frequent.groupBy(F.col("host").alias("_host")).agg(F.collect_list("line_hash").alias("_over"))
+    lines = F.filter(F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), _normal), lambda line: line != "")
+
+    def judged(line: Column) -> Column:
+        h = F.xxhash64(line)
+        return F.struct(_line_words(line).alias("words"), F.when(F.array_contains("_over", h), h).alias("over"))
+
+    def words(found: Column) -> Column:
+        return F.aggregate(found, F.lit(0), lambda n, line: n + line["words"])
+
+    removed = F.transform(F.array(F.transform(lines, judged)), lambda x: F.struct(
+        F.transform(F.filter(x, lambda line: line["over"].isNotNull()), lambda line: line["over"]).alias("lines"),
+        F.when(F.size(x) > 0, words(F.filter(x, lambda line: line["over"].isNotNull())) / words(x)).alias("share")))[0]
+    return (docs.withColumn("_host", _host(host)).join(F.broadcast(by_host), "_host", "left")
+            .withColumn("_found", F.when(F.col("_over").isNotNull(), removed))
+            .withColumns({"_lines": F.col("_found.lines"), "_removed": F.col("_found.share")}).drop("_host", "_over", "_found"))
 
 
 def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", min_words: int = 50,
-                max_repeat_percent: int = 50, max_removed_share: float = 0.5, **limits) -> DataFrame:
+                max_repeat_percent: int = 50, max_removed_share: float = 0.5, min_documents: int = 10,
+                max_broadcast: int = 10_000) -> DataFrame:
     """Every document with its measures, ``clean_text``, ``base_failed`` and the verdict ``kept``.
 
     ``clean_text`` is the text without the lines over the host's limits.
@@ -115,13 +151,13 @@ def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", min_w
     ``max_removed_share`` of its words, or leave fewer than ``min_words``.
     Null and empty texts have no words and fail.  Every input row is returned,
     repeated rows too, and columns of ``docs`` other than the new ones stay.
+
+    With at most ``max_broadcast`` frequent lines, these go to the texts;
+    otherwise texts and lines meet in a join, with the same result.
     """
-    keyed = text_measures(docs, text).withColumns({
-        "_host": F.coalesce(F.col(host).cast("string"), F.lit("")),
-        "_hash": F.xxhash64(F.coalesce(F.col(text), F.lit("")))})
-    shares = repeated_line_share(docs, text, host, **limits).select(
-        F.col("host").alias("_host"), F.col("text_hash").alias("_hash"), F.col("removed_share").alias("_removed"),
-        F.col("removed_lines").alias("_lines"))
+    frequent = stored(frequent_lines(docs, text, host, min_documents), "frequent-lines")
+    find = _removed_by_broadcast if frequent.count() <= max_broadcast else _removed_by_join
+    judged = find(text_measures(docs, text), frequent, text, host)
     removed = F.coalesce(F.col("_removed"), F.lit(0.0))
     left = F.array_join(F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains(
         F.col("_lines"), F.xxhash64(_normal(line)))), "\n")
@@ -129,9 +165,9 @@ def judge_lines(docs: DataFrame, text: str = "text", host: str = "source", min_w
     failed = ((F.col("n_words") < min_words)
               | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     depleted = (removed > max_removed_share) | (F.col("n_words") * (1 - removed) < min_words - 1e-6)
-    return (keyed.join(shares, ["_host", "_hash"], "left")
+    return (judged
             .withColumns({"removed_share": removed, "clean_text": clean, "base_failed": failed, "kept": ~failed & ~depleted})
-            .drop("_host", "_hash", "_removed", "_lines"))
+            .drop("_removed", "_lines"))
 
 
 def line_frequency_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from bascule.llm.line_frequency import judge_lines
-from llm.documents import SCHEMA, odd_documents, prose
+from llm.documents import SCHEMA, odd_documents, odd_rows, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,3 +52,28 @@ def test_repeated_lines_are_removed_however_many_texts_the_host_has(spark):
 
 def test_empty_table(spark):
     assert judge_lines(odd_documents(spark, [])).count() == 0
+
+
+def test_line_verdict_equals_brute_force_with_and_without_broadcast(spark):
+    rng = random.Random(8)
+    lines = [f"{prose(700 + k, rng.randint(1, 12))}" for k in range(40)]
+    rows = [(k, "\n".join(rng.choices(lines, k=rng.randint(0, 9)) + [prose(800 + k, rng.randint(0, 60))]),
+             "en", rng.choice(["a", "a", "b", None]), 0) for k in range(160)]
+    rows += [(500 + k, *rows[k % 3][1:]) for k in range(20)] + odd_rows()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    texts = defaultdict(set)
+    for _, text, _, host, _ in rows:
+        for line in (text or "").split("\n"):
+            texts[host or "", " ".join(line.lower().split())].add(text)
+    for limit in (10_000, 0):
+        found = judge_lines(docs, max_broadcast=limit).collect()
+        assert len(found) == len(rows)
+        for r in found:
+            every = [(line, " ".join(line.lower().split())) for line in (r["text"] or "").split("\n")]
+            over = [bool(n) and len(texts[r["source"] or "", n]) >= 10 for _, n in every]
+            words = [len(n.split()) for _, n in every]
+            share = sum(w for w, o in zip(words, over) if o) / max(1, sum(words))
+            assert r["removed_share"] == pytest.approx(share)
+            assert r["clean_text"] == (r["text"] if not any(over) else "\n".join(line for (line, _), o in zip(every, over) if not o))
+            depleted = share > 0.5 or sum(words) * (1 - share) < 50 - 1e-6
+            assert r["kept"] == (not r["base_failed"] and not depleted)

@@ -31,6 +31,12 @@ HIDDEN = frozenset("head script style template noscript textarea select option b
 # Elements that end an open one of their own kind.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
+# The only elements that may stand in a page's head; any other one ends it.
+IN_HEAD = frozenset("head html title meta link base style script noscript template".split())
+# Names of parts that are no main text wherever they stand, also inside an article.
+APART = frozenset("form nav aside footer comment comments reply replies discussion ad ads advert sponsored promo newsletter "
+                  "signup related share social cookie notice banner".split())
+
 _NAME = re.compile(r"[a-z]+")
 
 
@@ -59,6 +65,8 @@ class _Reader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.links += tag == "a"
+        if tag not in IN_HEAD and any(t == "head" for t, _ in self.open[:3]):
+            self._close(next(k for k, (t, _) in enumerate(self.open) if t == "head"))
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -194,8 +202,8 @@ def fit_field(pages: list[tuple[list[Block], list[int]]], rounds: int = 8, rate:
     return Field(dict(model.weights), model.steps)
 
 
-# Page layouts for training.  {main} stands for paragraphs of an article, {side} for other short text of
-# a page, and {talk} for whole sentences that are not part of the article.
+# Page layouts for training.  {main} stands for paragraphs of an article, {item} for a short text in it,
+# {side} for other short text of a page, and {talk} for whole sentences that are not part of the article.
 LAYOUTS = (
     '<header class="site-header"><p>{side}</p></header><nav><ul><li><a>{side}</a></li><li><a>{side}</a></li></ul></nav>'
     '<main><article>{main}</article></main><aside><h3>{side}</h3><p>{talk}</p></aside><footer>{side}</footer>',
@@ -209,6 +217,12 @@ LAYOUTS = (
     '<div class="share social"><a>{side}</a></div>',
     '<table><tr><td class="navigation"><a>{side}</a></td><td class="main text body">{main}</td><td class="right ads">'
     '{talk}</td></tr></table><div class="legal disclaimer">{talk}</div>',
+    '<nav><ul><li><a>{side}</a></li></ul></nav><article><h1>{item}</h1>{main}<ul><li>{item}</li><li>{item}</li><li>{item}</li>'
+    '</ul>{main}<blockquote>{item}</blockquote><form><p>{talk}</p><label>{side}</label></form><div class="comments"><h3>{side}</h3>'
+    '<ul><li>{talk}</li><li>{side}</li></ul></div></article><footer><ul><li>{side}</li></ul></footer>',
+    '<header>{side}</header><main><h2>{item}</h2>{main}<ol><li>{item}</li><li>{item}</li></ol><table><tr><th>{item}</th><td>{item}</td>'
+    '</tr></table><div class="ad">{talk}</div>{main}<pre>{item}</pre><section id="comments"><p>{talk}</p><p>{side}</p></section>'
+    '</main><aside><ul><li>{side}</li></ul></aside>',
     '<div role="dialog" class="popup modal consent"><p>{talk}</p></div><div role="main" class="story content">{main}</div>'
     '<div role="complementary" class="promo"><p>{talk}</p></div><div class="replies discussion"><p>{talk}</p></div>',
 )
@@ -218,14 +232,15 @@ def labelled_pages(pages: list[str], seed: int = 11) -> list[tuple[list[Block],
     """Training pages with a label for each block.
 
     A page that marks its article with an ``article`` or ``main`` element is
-    labelled by it.  Its paragraphs and other texts also fill one of the
+    labelled by it, without the parts inside that are named as something else.  Its paragraphs and other texts also fill one of the
     ``LAYOUTS``, where their roles are known, so that the field learns the
     names under which pages keep their articles, notices and comments.
     """
     order, found = random.Random(seed), []
     for number, html in enumerate(pages):
         blocks = leaf_blocks(html)
-        marked = [int(any(n.split()[0] in ("article", "main") for n in b.path)) for b in blocks]
+        marked = [int(any(n.split()[0] in ("article", "main") for n in b.path) and APART.isdisjoint(" ".join(b.path).split()))
+                  for b in blocks]
         main = [b.text for b, y in zip(blocks, marked) if y]
         side = [b.text for b, y in zip(blocks, marked) if not y]
         if not main or not side:
@@ -236,10 +251,12 @@ def labelled_pages(pages: list[str], seed: int = 11) -> list[tuple[list[Block],
         def fill(slot: re.Match) -> str:
             kind = slot[1]
             texts = order.choices(main, k=order.randint(1, 5)) if kind == "main" else [order.choice(side if kind == "side" else main)]
+            if kind == "item":
+                texts = [" ".join(texts[0].split()[:order.randint(1, 9)])]
             out = []
             for text in texts:
                 key = f"{len(roles)} {text}"
-                roles[key] = int(kind == "main")
+                roles[key] = int(kind in ("main", "item"))
                 escaped = key.replace("&", "&amp;").replace("<", "&lt;")
                 out.append(f"<p>{escaped}</p>" if kind == "main" else escaped)
             return "".join(out)
@@ -276,13 +293,18 @@ def extract_main_text(pages: DataFrame, model: Field) -> DataFrame:
     return pages.withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def page_texts(spark: SparkSession, folder: str, max_pages: int = 400, max_length: int = 100_000) -> DataFrame:
-    """The main text of all pages, with a field trained on at most ``max_pages`` of them.
+def page_sample(pages: DataFrame, max_pages: int = 400, max_length: int = 100_000) -> list[str]:
+    """At most ``max_pages`` distinct pages of up to ``max_length`` characters, those whose hashes are smallest.
 
-    Only pages up to ``max_length`` characters are trained on; all are extracted.
+    They are chosen by hash alone, and only their own html is sent to the driver.
     """
+    short = pages.where(F.length("html") <= max_length).select("html", F.xxhash64("html").alias("h"))
+    chosen = [r["h"] for r in short.select("h").distinct().orderBy("h").limit(max_pages).collect()]
+    found = short.where(F.col("h").isin(chosen)).groupBy("h").agg(F.first("html").alias("html"))
+    return [r["html"] for r in sorted(found.collect())]
+
+
+def page_texts(spark: SparkSession, folder: str, max_pages: int = 400) -> DataFrame:
+    """The main text of all pages, with a field trained on at most ``max_pages`` of them."""
     pages = corpus_table(spark, folder, "pages").select("page_id", "url", "html")
-    sample = (pages.where((F.length("html") <= max_length)).select("html", F.xxhash64("html").alias("h"))
-              .orderBy("h").limit(max_pages))
-    model = fit_field(labelled_pages([r["html"] for r in sample.collect()]))
-    return extract_main_text(pages, model).drop("html")
+    return extract_main_text(pages, fit_field(labelled_pages(page_sample(pages, max_pages)))).drop("html")

@@ -32,8 +32,8 @@ def class_one_metrics(positives: str, predicted: str, hits: str) -> dict[str, Co
     return {"precision": ratio(hit, found), "recall": ratio(hit, there), "f1": ratio(2.0 * hit, found + there)}
 
 
-def backtest(table: DataFrame, blocks: int = 5, **settings) -> tuple[DataFrame, PipelineModel | None]:
-    """The metrics of each block from the second on, and the model of the last.
+def forecast_blocks(table: DataFrame, blocks: int = 5, **settings) -> tuple[DataFrame, PipelineModel | None]:
+    """Forecasts for the rows of each block from the second on, and the model of the last.
 
     ``table`` is a stored feature table.  A block's model learns from the rows of
     earlier blocks whose label looks no further than the block's start.  Where
@@ -60,10 +60,25 @@ def backtest(table: DataFrame, blocks: int = 5, **settings) -> tuple[DataFrame,
         found = [f for f in pool.map(forecast, sorted(b for b in starts if b > 1)) if f]
     columns = "block int, time timestamp, bridge_status int, n_train long, prediction int"
     scored = reduce(DataFrame.union, [f[0] for f in found], table.sparkSession.createDataFrame([], columns))
+    return scored, found[-1][1] if found else None
+
+
+def backtest(table: DataFrame, blocks: int = 5, **settings) -> tuple[DataFrame, PipelineModel | None]:
+    """The metrics of each block that :func:`forecast_blocks` forecasts, and the model of the last."""
+    scored, last = forecast_blocks(table, blocks, **settings)
     counted = scored.groupBy("block").agg(
         F.min("time").alias("test_from"), F.max("time").alias("test_to"), F.max("n_train").alias("n_train"),
         F.count("*").alias("n_test"), F.count_if(F.col(LABEL) == 1).alias("positives"),
         F.count_if(F.col("prediction") == 1).alias("predicted_positives"),
         F.count_if((F.col(LABEL) == 1) & (F.col("prediction") == 1)).alias("true_positives"),
         (F.count_if(F.col(LABEL) == F.col("prediction")) / F.count("*")).alias("accuracy"))
-    return counted.withColumns(class_one_metrics("positives", "predicted_positives", "true_positives")), found[-1][1] if found else None
+    return counted.withColumns(class_one_metrics("positives", "predicted_positives", "true_positives")), last
+
+
+def compare_forecasts(scored: DataFrame, names: list[str], label: str = LABEL) -> DataFrame:
+    """For each block its times, rows and positives, and precision, recall and f1 of each 0/1 column in ``names``."""
+    counts = [c for n in names for c in (F.sum(n).alias(f"{n}_found"), F.sum(F.col(n) * F.col(label)).alias(f"{n}_hits"))]
+    counted = scored.groupBy("block").agg(F.min("time").alias("test_from"), F.max("time").alias("test_to"), F.count("*").alias("n_test"),
+                                          F.sum(label).cast("long").alias("positives"), *counts)
+    metrics = [m.alias(f"{n}_{k}") for n in names for k, m in class_one_metrics("positives", f"{n}_found", f"{n}_hits").items()]
+    return counted.select("block", "test_from", "test_to", "n_test", "positives", *metrics)

@@ -76,6 +76,27 @@ def build_features(vessel: DataFrame, events: DataFrame, legacy: bool = False,
     return labelled.select(*FEATURE_TABLE_COLUMNS).dropna(how="any")
 
 
+def live_features(vessel: DataFrame, events: DataFrame) -> DataFrame:
+    """The feature table as it stood at each of its times, before ships that report later were known.
+
+    The row of a time t follows from the reports before t + 15 minutes.  A grid
+    time is filled from the ship's next report, so the report it is filled from
+    tells how many steps later the ship became visible there.  Each filled grid
+    time is counted for the up to six rows that see it, in one pass over the tracks.
+    """
+    step = GRID_MINUTES * 60
+    tracks = resample(parsed_positions(vessel), keep=inside_approach()).withColumns(flag_columns())
+    unseen = F.floor((F.unix_micros("source_time") - F.unix_micros("grid_time")) / (step * 1_000_000)).cast("int")
+    seen = (tracks.withColumn("_unseen", unseen).where(F.col("_unseen") <= N_LAGS)
+            .withColumn("lag", F.explode(F.sequence("_unseen", F.lit(N_LAGS)))).withColumn("cell", F.struct("grid_time", "lag")))
+    cells = bucket_measures(seen, "cell").withColumn("lag", F.col("time.lag"))
+    target = F.timestamp_seconds(F.unix_seconds("time.grid_time") + F.col("lag") * step)
+    rows = cells.groupBy(target.alias("time")).agg(*[
+        F.max(F.when(F.col("lag") == k, F.col(m))).alias(f"{m}_lag{k}" if k else m) for m in MEASURES for k in range(N_LAGS + 1)])
+    openings = opening_times(events.select("state", local_to_utc("formatted_time", BRIDGE_ZONE).alias("event_time")))
+    return add_label(rows, openings).select(*FEATURE_TABLE_COLUMNS).dropna(how="any")
+
+
 def rows_since(vessel: DataFrame, start: dt.datetime) -> DataFrame:
     """The stored positions that feature rows from ``start`` on depend on.
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bascule.operators import merge, messages
 from bascule.operators.recovery import recover_snapshots
+from bascule.operators.register import ship_register as ship_register_of
 from bascule.session import run_folder, use_utc
-from bascule.sources.partitioned import vessel_store
+from bascule.sources.partitioned import ship_register_store, vessel_store
 from bascule.sources.tables import read_table, stage
 
 
@@ -104,3 +105,14 @@ def recover_incomplete_snapshots(spark: SparkSession, data_dir: str, store: str
     found = stage(spark, recover_snapshots(merged, read_table(spark, data_dir, "position_archive")), "recovered")
     vessel_store(spark, store or f"{run_folder(spark, 'recovered')}/vessel").upsert(found)
     return found
+
+
+def ship_register(spark: SparkSession, data_dir: str, register: str | None = None) -> DataFrame:
+    """The period in which each ship's name, type and size held.
+
+    It is written to ``register``, a new folder by default, in place of what was there.
+    """
+    merged = merge.merge_windows(_valid(spark, data_dir), with_type_counts=False)
+    store = ship_register_store(spark, register or f"{run_folder(spark, 'register')}/ships")
+    store.replace(ship_register_of(read_table(spark, data_dir, "position_archive"), merged))
+    return store.read()

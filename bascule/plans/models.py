@@ -15,15 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bascule.constants import (DEFAULT_LEARNING_RATE, DEFAULT_MAX_DEPTH, DEFAULT_POS_WEIGHT, DEFAULT_ROUNDS,
-                               GRID_MINUTES, HORIZON_MINUTES, LABEL, MODEL_NAME)
+                               GRID_MINUTES, HORIZON_MINUTES, LABEL, MEASURES, MODEL_NAME)
 from bascule.functions.time import floor_to_grid, minutes
 from bascule.ml import model as ML
-from bascule.ml.backtest import backtest
+from bascule.ml.backtest import backtest, compare_forecasts, forecast_blocks
 from bascule.ml.registry import ModelRegistry
 from bascule.operators import evaluation as E
 from bascule.operators import monitoring as M
-from bascule.operators.features import FEATURE_COLUMNS, build_features, rows_since
+from bascule.operators.buckets import labelled_times
+from bascule.operators.features import FEATURE_COLUMNS, build_features, live_features, rows_since
 from bascule.plans import features as FP
+from bascule.plans import traffic as TP
 from bascule.schemas import VESSEL_COLUMNS, VESSEL_KEY
 from bascule.session import run_folder, use_utc
 from bascule.sources.partitioned import feature_store, prediction_log, vessel_store
@@ -178,3 +180,36 @@ def forecast_since(spark: SparkSession, snapshots: DataFrame, vessel: DataFrame,
     feature_store(spark, f"{out}/vessel_processed").upsert(rows)
     prediction_log(spark, f"{out}/bridge_predictions").upsert(M.new_records(scored))
     return scored
+
+
+def live_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows as they stood at their time, written once to the shared folder."""
+    vessel, events = (read_table(spark, data_dir, t) for t in ("vessel", "bridge_events"))
+    return stage(spark, live_features(vessel, events), "live-features")
+
+
+def replay_live_forecasts(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Forecasts of every past time from the features known then, beside those from the features known now."""
+    use_utc(spark)
+    model = _model(spark, data_dir, version)
+    live = ML.score(model, live_feature_table(spark, data_dir)).select("time", LABEL, *MEASURES, "prediction", "probability")
+    full = ML.score(model, feature_table(spark, data_dir)).select(
+        "time", F.col("prediction").alias("full_prediction"), F.col("probability").alias("full_probability"))
+    return live.join(full, "time")
+
+
+def compare_live_forecasts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+    """The classifier on live features against three simple forecasts, block by block.
+
+    These are: a ship is due, a large ship is due, and the bridge opened at the
+    same time a week before.
+    """
+    use_utc(spark)
+    scored, _ = forecast_blocks(live_feature_table(spark, data_dir), **settings)
+    due = TP.arrivals_due(spark, data_dir).select("time", (F.col("ships_due") > 0).cast("int").alias("ships"),
+                                                  (F.col("large_ships_due") > 0).cast("int").alias("large_ships"))
+    week = F.col("time") + minutes(7 * 1440)
+    before = labelled_times(TP.openings(spark, data_dir)).select(week.alias("time"), F.lit(1).alias("last_week"))
+    rows = (scored.withColumnRenamed("prediction", "model").join(due, "time", "left").join(before, "time", "left")
+            .fillna(0, ["ships", "large_ships", "last_week"]))
+    return compare_forecasts(rows, ["model", "ships", "large_ships", "last_week"])

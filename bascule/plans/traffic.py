@@ -13,6 +13,7 @@ from bascule.operators.features import feature_profile, traffic_buckets
 from bascule.operators.passages import opening_traffic as opening_traffic_of
 from bascule.operators.passages import passage_speeds as passage_speeds_of
 from bascule.operators.passages import ship_passages as ship_passages_of
+from bascule.operators.roadblocks import road_blocked_hours as road_blocked_hours_of
 from bascule.plans.features import build_bridge_features
 from bascule.session import use_utc
 from bascule.sources.tables import read_table
@@ -24,7 +25,8 @@ def ship_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ship_passages_of(read_table(spark, data_dir, "vessel"))
 
 
-def _openings(spark: SparkSession, data_dir: str) -> DataFrame:
+def openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bridge feed's openings, each with its time."""
     events = localize_bridge_events(read_table(spark, data_dir, "bridge_events"), BRIDGE_ZONE)
     return events.where((F.col("state") == 1) & F.col("event_time").isNotNull())
 
@@ -32,13 +34,13 @@ def _openings(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ship passage, speed and heading on entry and whether the bridge opened for it."""
     use_utc(spark)
-    return passage_speeds_of(read_table(spark, data_dir, "vessel"), _openings(spark, data_dir))
+    return passage_speeds_of(read_table(spark, data_dir, "vessel"), openings(spark, data_dir))
 
 
 def opening_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic in the bucket of each bridge opening and in the bucket 30 minutes before it."""
     use_utc(spark)
-    return opening_traffic_of(_openings(spark, data_dir), traffic_buckets(read_table(spark, data_dir, "vessel")))
+    return opening_traffic_of(openings(spark, data_dir), traffic_buckets(read_table(spark, data_dir, "vessel")))
 
 
 def daily_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +79,10 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrivals_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 15 minutes, the ships due at the bridge within 30 minutes, beside the opening label."""
     use_utc(spark)
-    return arrivals_due_of(read_table(spark, data_dir, "vessel"), _openings(spark, data_dir))
+    return arrivals_due_of(read_table(spark, data_dir, "vessel"), openings(spark, data_dir))
+
+
+def road_blocked_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per local weekday and hour, how often the bridge opens and how long it blocks the road."""
+    use_utc(spark)
+    return road_blocked_hours_of(localize_bridge_events(read_table(spark, data_dir, "bridge_events"), BRIDGE_ZONE))

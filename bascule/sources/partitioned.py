@@ -98,3 +98,10 @@ def feature_store(spark: SparkSession, path: str) -> PartitionedTable:
     """The feature table, keyed on time, partitioned by month."""
     month = F.coalesce(F.date_format("time", "yyyy-MM"), F.lit("other"))
     return PartitionedTable(spark, path, FEATURE_TABLE_SCHEMA, ["time"], month)
+
+
+def ship_register_store(spark: SparkSession, path: str) -> PartitionedTable:
+    """The register of ships, keyed on ship, attribute and start, partitioned by attribute."""
+    schema = T.StructType.fromDDL("ship_id long, attribute string, value string, valid_from timestamp, "
+                                      "last_seen timestamp, valid_to timestamp, reports long")
+    return PartitionedTable(spark, path, schema, ["ship_id", "attribute", "valid_from"], F.col("attribute"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
@@ -15,8 +16,9 @@ from bascule.operators import merge, summaries
 from bascule.operators.archive import NUMERIC_COLUMNS, clean_archive
 from bascule.operators.buckets import horizon_labels
 from bascule.operators.events import localize_bridge_events
-from bascule.operators.monitoring import reconciled_outcomes
+from bascule.operators.features import build_features, live_features
 from bascule.operators.messages import valid_messages
+from bascule.operators.monitoring import reconciled_outcomes
 from bascule.operators.recovery import STATIC_COLUMNS
 from bascule.operators.simplify import kept_points
 from bascule.operators.tracks import bridge_geometry, parsed_positions
@@ -180,3 +182,64 @@ def test_simplified_tracks_of_an_archive(spark, odd_dir):
             kept = [tuple(p) for p in r["path"]]
             x, y = (np.array(c) for c in zip(*line))
             assert kept == [line[i] for i in kept_points(x, y, 0.001)]
+
+
+def test_ship_register(spark, odd_dir):
+    merged = merge.merge_windows(valid_messages(read_table(spark, odd_dir, "ais_messages")), with_type_counts=False)
+    both = [df.select("ship_id", "time", "ship_name", "ship_type", "length", "width") for df in (merged, read_table(spark, odd_dir, "position_archive"))]
+    seen = defaultdict(lambda: defaultdict(list))
+    for r in both[0].union(both[1]).withColumn("at", parse_ais_time("time")).where("at is not null").collect():
+        if r["ship_name"] is not None and "@" not in r["ship_name"] and r["ship_name"].strip():
+            seen[r["ship_id"], "ship_name"][r["at"]].append(r["ship_name"].strip())
+        for c in ("ship_type", "length", "width"):
+            if r[c]:
+                seen[r["ship_id"], c][r["at"]].append(r[c])
+    want = set()
+    for (ship, attribute), values in seen.items():
+        runs = []
+        for at in sorted(values):
+            value = str(max(values[at]))
+            if runs and runs[-1][0] == value:
+                runs[-1][2:] = [at, runs[-1][3] + 1]
+            else:
+                runs.append([value, at, at, 1])
+        for (value, start, end, n), following in zip(runs, [*runs[1:], None]):
+            want.add((ship, attribute, value, start, end, following and following[1], n))
+    got = [tuple(r) for r in ingest.ship_register(spark, odd_dir).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_road_blocked_hours(spark, odd_dir):
+    events = localize_bridge_events(read_table(spark, odd_dir, "bridge_events")).where("event_time is not null and state in (0, 1)")
+    moves = sorted((r["event_time"], r["event_id"], r["state"]) for r in events.collect())
+    local = lambda t: t.replace(tzinfo=dt.timezone.utc).astimezone(ZoneInfo("Europe/Stockholm"))
+    cell = lambda t: (local(t).isoweekday(), local(t).hour)
+    openings, blocked, observed = Counter(), Counter(), Counter()
+
+    def spend(a, b, into):
+        while a < b:
+            end = min(b, floor(a, 60) + dt.timedelta(hours=1))
+            into[cell(a)] += int((end - a).total_seconds())
+            a = end
+
+    for (t, _, state), following in zip(moves, [*moves[1:], None]):
+        openings[cell(t)] += state
+        if state and following and not following[2]:
+            spend(t, following[0], blocked)
+    spend(moves[0][0], moves[-1][0], observed)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in traffic.road_blocked_hours(spark, odd_dir).collect()}
+    assert len(got) == 168 and sum(blocked.values()) > 0
+    for k, (n, b, o, share) in got.items():
+        assert (n, b, o) == (openings[k], blocked[k], observed[k]) and share == (pytest.approx(b / o) if o else None)
+
+
+def test_live_features_equal_a_table_built_at_the_time(spark, odd_dir):
+    vessel, events = (read_table(spark, odd_dir, t) for t in ("vessel", "bridge_events"))
+    live = {r["time"]: r for r in live_features(vessel, events).collect()}
+    full = sorted(r["time"] for r in build_features(vessel, events).select("time").collect())
+    assert len(live) > 100 and set(live) <= set(full)
+    rng = random.Random(3)
+    for t in [*rng.sample(sorted(live), 3), *rng.sample(sorted(set(full) - set(live)), 1)]:
+        known = vessel.where(parse_ais_time("time") < F.lit(t + STEP))
+        row = build_features(known, events).where(F.col("time") == F.lit(t)).collect()
+        assert (row[0] if row else None) == live.get(t)

@@ -54,17 +54,22 @@ def ship_passages(vessel: DataFrame) -> DataFrame:
 def passage_speeds(vessel: DataFrame, openings: DataFrame, after_minutes: int = HORIZON_MINUTES) -> DataFrame:
     """Speed and heading of each ship as it enters, and the first opening until ``after_minutes`` after it left.
 
-    ``openings`` (event_time) are those of one bridge, a few a day, so they
-    travel as one sorted list.
+    Passages meet ``openings`` (event_time) by day: a passage is copied to the
+    days it touches, one or two as a rule, and each day has a short list of openings.
     """
     first = F.struct("event_time", "entry_seen", *TRACK_VALUES)
     found = (inside_reports(vessel).groupBy("ship_id", "passage")
              .agg(F.min_by(first, "event_time").alias("f"), F.max("event_time").alias("exit_time"))
              .select("ship_id", "f.*", "exit_time"))
-    times = openings.agg(F.sort_array(F.collect_set("event_time")).alias("_openings"))
-    near = F.filter("_openings", lambda t: t.between(F.col("event_time"), F.col("exit_time") + minutes(after_minutes)))
-    return (found.withColumns({"heads": flag_columns()["heads_to_bridge"]}).join(F.broadcast(times))
-            .withColumn("opening_time", F.get(near, F.lit(0)))
+    until = F.col("exit_time") + minutes(after_minutes)
+    by_day = openings.groupBy(F.to_date("event_time").alias("_day")).agg(F.sort_array(F.collect_set("event_time")).alias("_openings"))
+    near = F.filter("_openings", lambda t: t.between(F.col("event_time"), until))
+    kept = [c for c in found.columns if c not in ("ship_id", "event_time")]
+    met = (found.withColumn("_day", F.explode(F.sequence(F.to_date("event_time"), F.to_date(until))))
+           .join(by_day, "_day", "left").groupBy("ship_id", "event_time")
+           .agg(F.first(F.struct(*kept)).alias("p"), F.min(F.get(near, F.lit(0))).alias("opening_time"))
+           .select("ship_id", "event_time", "p.*", "opening_time"))
+    return (met.withColumns({"heads": flag_columns()["heads_to_bridge"]})
             .select("ship_id", F.col("event_time").alias("entry_time"), "exit_time", "entry_seen", "ship_type",
                     F.col("latitude").alias("entry_latitude"), F.col("longitude").alias("entry_longitude"),
                     F.when(F.col("ship_speed") != UNKNOWN_SPEED, F.col("ship_speed")).alias("entry_speed"),

@@ -45,12 +45,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Where it is unset, a new folder under /tmp of the default file system is
-    made and registered.  That file system is the shared one on a cluster and
-    the local disk on a single machine.
+    made and registered.  On a cluster whose default file system is each
+    machine's own disk this is refused, since executors would not see each
+    other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         fs, path = file_system(spark, f"/tmp/bascule-{uuid.uuid4().hex[:12]}")
+        if fs.getUri().getScheme() == "file" and spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         fs.mkdirs(path)
         root = fs.makeQualified(path).toString()
         spark.conf.set("spark.checkpoint.dir", root)

@@ -1,11 +1,11 @@
 """Toxic documents, found by a weighted grammar of clauses.
 
-Four small transducers read a clause word by word: one for insults, one for
-threats, one for negation and one for reported speech.  Each turns its words
-into a weight, and the weight of a clause is what their composition gives: an
-insult counts more when it is aimed at somebody and less when it is denied or
-quoted, a threat counts only when it is aimed at somebody.  The insult words,
-as stems, and the step from clause weights to a probability are learned from
+Small transducers read a clause word by word.  Two find patterns: an insult,
+and a threat with its object.  Three scale what is found: a person aimed at
+makes an insult weigh more, a negation just before it and reported speech make
+it weigh less.  They are composed into one machine, so the order of the words
+counts, and the weight of a clause is what that machine gives.  The insult
+words, as stems, and the step from weights to a probability are learned from
 labelled documents; the rest of the grammar is the word lists below.
 """
 
@@ -17,23 +17,78 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bascule.llm.tables import corpus_table, stored
+from bascule.llm.tables import corpus_table, discard, stored
 
-# Words of English, German, French and Spanish that aim, deny, report or threaten.
-TARGETS = frozenset("you your he she they him her them du dich dir ihr euch er sie tu te toi vous il elle ils "
-                    "tú ti usted ustedes vosotros él ella ellos".split())
-NEGATIONS = frozenset("not no never nobody isn aren don doesn nicht kein keine nie ne pas jamais nunca ni".split())
-REPORTS = frozenset("said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó".split())
-THREATS = frozenset("kill hurt stab shoot strangle töten umbringen erschießen tuer frapper matar golpear".split())
+# Words of English, German, French and Spanish: people as subjects, as objects after a verb and as
+# objects on either side of it, then words that deny, report or threaten.
+WORD_CLASSES = {
+    "subject": "your he she they du ihr er sie tu toi il elle ils tú usted ustedes vosotros él ella ellos",
+    "object": "you him her them",
+    "pronoun": "dich dir euch ihn te vous ti",
+    "negation": "not no never nobody isn aren don doesn nicht kein keine nie ne pas jamais nunca ni",
+    "report": "said says wrote called quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
+    "threat": "kill hurt stab shoot strangle töten umbringen erschießen tuer frapper matar golpear",
+}
+CLASS_OF = {word: name for name, words in WORD_CLASSES.items() for word in words.split()}
 
 AIMED, DENIED, QUOTED, THREATENED = 1.5, 0.5, 0.5, 3.0
 
+#: A transducer: for each state and class of word, the next state and the factor it gives.  "*" is any
+#: other class.  State 0 is the start.
+Transducer = dict[int, dict[str, tuple[int, float]]]
+
+INSULT: Transducer = {0: {"insult": (0, 1.0), "*": (0, 0.0)}}
+#: State 1: an object that may belong to a later verb.  State 2: a verb that waits for its object.
+THREAT: Transducer = {
+    0: {"threat": (2, 0.0), "pronoun": (1, 0.0), "*": (0, 0.0)},
+    1: {"threat": (0, THREATENED), "*": (1, 0.0)},
+    2: {"object": (0, THREATENED), "pronoun": (0, THREATENED), "threat": (2, 0.0), "*": (0, 0.0)},
+}
+#: State 1: somebody was named.  Who reports is not the one aimed at.
+TARGET: Transducer = {
+    0: {"subject": (1, 1.0), "object": (1, 1.0), "pronoun": (1, 1.0), "*": (0, 1.0)},
+    1: {"insult": (1, AIMED), "report": (0, 1.0), "*": (1, 1.0)},
+}
+#: A negation reaches three words far.
+NEGATION: Transducer = {
+    0: {"negation": (3, 1.0), "*": (0, 1.0)},
+    **{left: {"negation": (3, DENIED), "*": (left - 1, DENIED)} for left in (1, 2, 3)},
+}
+#: Speech is reported from the verb to the end of the clause, over colons and commas.
+REPORT: Transducer = {0: {"report": (1, 1.0), "*": (0, 1.0)}, 1: {"*": (1, QUOTED)}}
+
+
+def combined(first: Transducer, second: Transducer, join) -> Transducer:
+    """The transducer that runs both at once and joins their factors; only reachable states are built."""
+    numbers, machine, waiting = {(0, 0): 0}, {}, [(0, 0)]
+    while waiting:
+        a, b = state = waiting.pop()
+        steps = machine[numbers[state]] = {}
+        for name in {*first[a], *second[b]}:
+            (next_a, x), (next_b, y) = (t.get(name, t["*"]) for t in (first[a], second[b]))
+            if (next_a, next_b) not in numbers:
+                numbers[next_a, next_b] = len(numbers)
+                waiting.append((next_a, next_b))
+            steps[name] = numbers[next_a, next_b], join(x, y)
+    return machine
+
+
+def _clause_machine() -> Transducer:
+    machine = combined(INSULT, THREAT, lambda x, y: x + y)
+    for scale in (TARGET, NEGATION, REPORT):
+        machine = combined(machine, scale, lambda x, y: x * y)
+    return machine
+
+
+CLAUSE = _clause_machine()
+
 STEM_LENGTHS = (4, 5, 6, 7)
 _WORD = re.compile(r"[^\W\d_]+")
-_CLAUSE = re.compile(r"[.!?;:\n]+")
+_CLAUSE_END = re.compile(r"[.!?;\n]+")
 
 
 @dataclass(frozen=True)
@@ -53,20 +108,20 @@ class Grammar:
 
     def clause_weight(self, words: list[str]) -> float:
         """The weight that the composed transducers give to one clause."""
-        insults = threats = 0.0
-        aimed = denied = quoted = False
+        state, total = 0, 0.0
         for word in words:
-            insults += self.insult(word)
-            threats += THREATENED * (word in THREATS)
-            aimed |= word in TARGETS
-            denied |= word in NEGATIONS
-            quoted |= word in REPORTS
-        said = insults * (AIMED if aimed else 1.0) + threats * aimed
-        return said * (DENIED if denied else 1.0) * (QUOTED if quoted else 1.0)
+            weight, name = 1.0, CLASS_OF.get(word)
+            if name is None and (insult := self.insult(word)):
+                weight, name = insult, "insult"
+            steps = CLAUSE[state]
+            state, factor = steps.get(name) or steps["*"]
+            total += weight * factor
+        return total
 
     def starts(self) -> frozenset[str]:
         """First letters that a word must have to carry any weight."""
-        return frozenset(s[:min(STEM_LENGTHS)].rstrip("$") for s in (*self.stems, *THREATS))
+        threats = WORD_CLASSES["threat"].split()
+        return frozenset(s[:min(STEM_LENGTHS)].rstrip("$") for s in (*self.stems, *threats))
 
     def weight(self, text: str, starts: frozenset[str]) -> float:
         """The sum of clause weights of a whole text; clauses without a weighted word are passed over."""
@@ -74,32 +129,37 @@ class Grammar:
         n = min(STEM_LENGTHS)
         if not any(w[:n] in starts for w in _WORD.findall(text)):
             return 0.0
-        clauses = (_WORD.findall(c) for c in _CLAUSE.split(text))
+        clauses = (_WORD.findall(c) for c in _CLAUSE_END.split(text))
         return sum(self.clause_weight(c) for c in clauses if any(w[:n] in starts for w in c))
 
     def probability(self, weights: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(weights), -50, 50)))
 
 
-def _features(text: Column) -> Column:
-    """The distinct stems and whole words of a text."""
-    words = F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != ""))
-    stems = F.transform(words, lambda w: F.filter(F.array(
-        F.concat(w, F.lit("$")),
-        *[F.when(F.length(w) >= n, F.substring(w, 1, n)) for n in STEM_LENGTHS]), lambda s: s.isNotNull()))
-    return F.array_distinct(F.flatten(stems))
-
+def _places(texts: DataFrame) -> DataFrame:
+    """For each stem and whole word of each text, its first place, known by the word and those on either side.
 
-def _one_of_near_copies(docs: DataFrame) -> DataFrame:
-    """Keep one text of each group that shares its smallest word-pair hash, as near copies mostly do.
-
-    Otherwise a copied document would make insults of all its harmless words.
+    The text itself is listed as the stem "", at the place of smallest hash.
     """
-    words = F.split(F.lower("text"), r"[^\p{L}]+")
-    pairs = F.transform(F.array(words), lambda w: F.array_min(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(w) - 2, F.lit(0))),
-        lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1)))))[0]
-    return docs.withColumn("_pair", pairs).dropDuplicates(["_pair", "toxic"]).drop("_pair")
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        for batch in batches:
+            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
+                words = _WORD.findall(text.lower())
+                first = dict(zip(reversed(words), reversed(list(zip(["", *words], [*words[1:], ""])))))
+                found = {}
+                for word, sides in first.items():
+                    place = xxhash.xxh3_64_intdigest(f"{sides[0]} {word} {sides[1]}") >> 1
+                    for stem in (word + "$", *(word[:n] for n in STEM_LENGTHS if len(word) >= n)):
+                        found.setdefault(stem, place)
+                found[""] = min(found.values(), default=0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([toxic] * len(found), pa.int32()), pa.array(list(found), pa.string()),
+                     pa.array(list(found.values()), pa.int64())], ["toxic", "stem", "place"])
+
+    return texts.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
+        places, "toxic int, stem string, place long")
 
 
 def fit_line(weights: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -116,33 +176,39 @@ def fit_line(weights: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(b[0]), float(b[1])
 
 
-def fit_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, min_documents: int = 4,
+def fit_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, min_places: int = 4,
                 min_odds: float = 3.0, max_weight: float = 6.0) -> Grammar:
     """Learn stems and calibration from at most ``max_labelled`` labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1); rows with a null in either are
     left out.  The sample is the labelled rows with the smallest hashes of
-    doc_id, so it does not depend on row order.  A stem or word is an insult
-    when ``min_documents`` toxic texts have it and its log odds for toxic texts
+    doc_id, so it does not depend on row order.
+
+    What counts for a stem or word is in how many different places texts have
+    it, one place for each text.  Copies and near copies of a text show it in
+    the same place, so they count once and a copied document does not make
+    insults of its harmless words.  A stem or word is an insult when toxic
+    texts have it in ``min_places`` places and its log odds for toxic texts
     reach ``min_odds``; the log odds are its weight.  Without toxic examples
     the grammar has no insults and only threats count.
     """
     sample = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id")
               .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    texts = stored(_one_of_near_copies(
-        docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")), "labelled")
-    totals = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
-    counts = (texts.select("toxic", F.explode(_features(F.col("text"))).alias("stem")).groupBy("stem")
-              .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
+    texts = stored(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                   .select("text", "toxic"), "labelled")
+    counts = stored(_places(texts).distinct().groupBy("stem")
+                    .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")), "stems")
+    whole = counts.where("stem = ''").first()
+    n_toxic, n_clean = (whole["toxic"], whole["clean"]) if whole else (0, 0)
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 1.0) / (n_clean + 1))
-    telling = counts.where((F.col("toxic") >= min_documents) & (odds >= min_odds))
+    telling = counts.where((F.col("stem") != "") & (F.col("toxic") >= min_places) & (odds >= min_odds))
     stems = {r["stem"]: r["odds"] for r in telling.select("stem", F.least(odds, F.lit(max_weight)).alias("odds")).collect()}
     rough = Grammar(stems)
-    if not n_toxic or not n_clean:
-        return rough
-    seen = clause_weights(texts, rough).select("weight", "toxic").toPandas()
-    return Grammar(stems, *fit_line(seen["weight"].to_numpy(), seen["toxic"].to_numpy(float)))
+    if n_toxic and n_clean:
+        seen = clause_weights(texts, rough).select("weight", "toxic").toPandas()
+        rough = Grammar(stems, *fit_line(seen["weight"].to_numpy(), seen["toxic"].to_numpy(float)))
+    discard(texts, counts)
+    return rough
 
 
 def clause_weights(docs: DataFrame, grammar: Grammar) -> DataFrame:

@@ -12,7 +12,8 @@ from bascule.llm.decontamination import HammingIndex, find_items, without_items
 from bascule.llm.katz import Counts, Unigrams, score_texts
 from bascule.llm.kneser_ney import SYMBOLS, judge_quality, kneser_ney, text_quality
 from bascule.llm.main_text import Field, extract_main_text, fit_field, labelled_pages, leaf_blocks
-from bascule.llm.toxicity import Grammar, fit_grammar, score_toxicity
+from bascule.llm.toxicity import (CLAUSE, INSULT, NEGATION, REPORT, TARGET, THREAT, WORD_CLASSES, Grammar, fit_grammar,
+                                  score_toxicity)
 from llm.documents import SCHEMA, odd_documents, odd_rows, prose
 
 TRAIN = "doc_id is null or doc_id % 4 <> 0"
@@ -92,12 +93,45 @@ def test_toxic_stems_are_learned_and_held_out_texts_told_apart(spark):
     assert score_toxicity(docs, fit_grammar(docs, labels.limit(0))).count() == docs.count()
 
 
-def test_clauses_weigh_aimed_denied_and_quoted_insults():
+def test_clauses_weigh_by_the_order_of_their_words():
+    """Made-up clauses; the only known insult is one stem of weight 2."""
     grammar = Grammar({"idio": 2.0})
-    plain, aimed = grammar.clause_weight(["an", "idiot"]), grammar.clause_weight(["you", "idiot"])
-    assert aimed > plain > grammar.clause_weight(["not", "an", "idiot"]) > 0
-    assert grammar.clause_weight(["he", "said", "idiot"]) < aimed
-    assert grammar.clause_weight(["kill", "you"]) > 0 == grammar.clause_weight(["kill", "time"])
+    weight = lambda text: grammar.weight(text, grammar.starts())
+    assert weight("an idiot") == 2 and weight("you idiot") == 3
+    assert weight("you are not an idiot") == 1.5 and weight("not today, not here, but you are an idiot") == 3
+    assert weight("she wrote: you idiot") == 1.5 == weight("he said that you are an idiot")
+    assert weight("idiot, he said") == 2
+    assert weight("I will kill you") == 3 == weight("ich werde dich töten")
+    assert weight("I will never kill you") == 1.5
+    assert weight("I will kill the process before you go") == 0 == weight("you kill time")
+    assert weight("You fool. Idiot!") == 2
+
+
+def test_composed_transducers_equal_running_each_alone():
+    rng = random.Random(4)
+    names = [*WORD_CLASSES, "insult", None]
+    for _ in range(300):
+        clause = rng.choices(names, k=rng.randint(0, 12))
+        states, state, want, found = [0] * 5, 0, 0.0, 0.0
+        for name in clause:
+            factors = []
+            for k, machine in enumerate((INSULT, THREAT, TARGET, NEGATION, REPORT)):
+                states[k], factor = machine[states[k]].get(name, machine[states[k]]["*"])
+                factors.append(factor)
+            want += (factors[0] + factors[1]) * math.prod(factors[2:])
+            state, factor = CLAUSE[state].get(name, CLAUSE[state]["*"])
+            found += factor
+        assert math.isclose(want, found)
+
+
+def test_copied_toxic_texts_do_not_make_insults_of_harmless_words(spark):
+    """One made-up toxic text in 30 near copies, and others that share only the made-up insult."""
+    rows = [(k, f"{prose(1, 40)} gribbled {prose(2, 40)} {k}", None, None, 0) for k in range(30)]
+    rows += [(100 + k, f"{prose(50 + k, 30)} gribbled {prose(90 + k, 30)}", None, None, 0) for k in range(8)]
+    rows += [(200 + k, prose(300 + k, 60), None, None, 0) for k in range(60)]
+    labels = spark.createDataFrame([(r[0], int(r[0] < 200)) for r in rows], "doc_id long, toxic int")
+    grammar = fit_grammar(odd_documents(spark, rows), labels)
+    assert {s.rstrip("$") for s in grammar.stems} == {"grib", "gribb", "gribbl", "gribble", "gribbled"}
 
 
 def test_hamming_index_misses_nothing_within_the_radius():

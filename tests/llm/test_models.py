@@ -10,7 +10,7 @@ import numpy as np
 
 from bascule.llm.decontamination import HammingIndex, find_items, without_items
 from bascule.llm.katz import Counts, Unigrams, score_texts
-from bascule.llm.kneser_ney import SYMBOLS, judge_quality, kneser_ney, text_quality
+from bascule.llm.kneser_ney import judge_quality, text_quality
 from bascule.llm.main_text import Field, extract_main_text, fit_field, labelled_pages, leaf_blocks
 from bascule.llm.toxicity import (CLAUSE, INSULT, NEGATION, REPORT, TARGET, THREAT, WORD_CLASSES, Grammar, fit_grammar,
                                   score_toxicity)
@@ -56,15 +56,60 @@ def test_backoff_scores_equal_the_restated_model(spark):
         assert (r["n_tokens"], r["n_known"]) == (tokens, known) and math.isclose(r["score"], score, rel_tol=1e-9)
 
 
-def test_kneser_ney_is_normalised_and_rejects_junk_but_not_held_out_prose(spark):
-    counts = np.random.default_rng(2).poisson(0.2, (SYMBOLS,) * 3)
-    assert np.allclose((2.0 ** kneser_ney(counts)).sum(axis=2), 1)
+def kneser_ney_probability(texts: list[str]):
+    """The trigram model of one language restated with dictionaries: a function of two symbols and a third."""
+    edge, orders = "<edge>", [Counter(), Counter(), Counter()]
+    for text in texts:
+        s = [edge, edge, *text, edge]
+        orders[2].update(zip(s, s[1:], s[2:]))
+    for k in (1, 0):
+        orders[k].update(gram[1:] for gram in orders[k + 1])
+
+    def off(order: Counter, n: int) -> float:
+        of = [max(1, sum(v == k for v in order.values())) for k in range(1, 5)]
+        k = min(n, 3)
+        return min(max(k - (k + 1) * of[0] / (of[0] + 2 * of[1]) * of[k] / of[k - 1], 0.1), k - 0.1)
+
+    def probability(*gram: str) -> float:
+        if not gram:
+            return 1 / (len(orders[0]) + 1)
+        order = orders[len(gram) - 1]
+        after = [n for g, n in order.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return probability(*gram[1:])
+        share = order[gram] - off(order, order[gram]) if gram in order else 0
+        return (share + sum(off(order, n) for n in after) * probability(*gram[1:])) / sum(after)
+
+    known = [g[0] for g in orders[0]]
+    for history in ((edge, edge), (edge, "k"), ("?", "a"), ("?", "!")):
+        assert math.isclose(sum(probability(*history, c) for c in known) + probability(*history, "unseen"), 1)
+    return probability
+
+
+def test_perplexity_equals_the_restated_model_by_shared_table_and_by_join(spark):
+    trusted = [prose(700 + k, 8) for k in range(12)] + ["漢字 한글 😀 é", ""]
+    probability = kneser_ney_probability(trusted)
+    docs = odd_documents(spark)
+    good = spark.createDataFrame([(t, None) for t in trusted], "text string, lang string")
+    found = [sorted((r["doc_id"] or 0, r["perplexity"], r["threshold"], r["kept"])
+                    for r in judge_quality(docs, good, max_shared=n).collect()) for n in (10**6, 0)]
+    assert np.allclose(*found) and len(found[0]) == len(odd_rows())
+    texts = {r[0] or 0: r[1] or "" for r in odd_rows()}
+    for doc_id, perplexity, _, _ in found[0]:
+        if len(texts[doc_id]) < 2000:
+            s = ["<edge>", "<edge>", *texts[doc_id], "<edge>"]
+            bits = [-math.log2(probability(*gram)) for gram in zip(s, s[1:], s[2:])]
+            assert math.isclose(perplexity, 2 ** (sum(bits) / len(bits)), rel_tol=1e-9)
+
+
+def test_quality_model_rejects_junk_but_not_held_out_prose(spark):
     rows = [(k, prose(1000 + k, 100), "en", None, 0) for k in range(60)]
     rows += [(100 + k, "".join(random.Random(k).choices("#$%&*@!0123456789", k=300)), "en", None, 0) for k in range(9)]
     docs = odd_documents(spark, rows)
     kept = {r["doc_id"] for r in judge_quality(docs, docs.where("doc_id < 40")).where("kept").collect()}
     assert {r[0] for r in rows[40:60]} <= kept and not kept & {r[0] for r in rows[60:]}
     assert judge_quality(odd_documents(spark), odd_documents(spark, [])).where("kept").count() == len(odd_rows())
+    assert judge_quality(odd_documents(spark, []), docs).count() == 0
 
 
 def test_a_rare_language_has_its_own_threshold_among_many_trusted_texts(spark, tmp_path):

@@ -21,10 +21,26 @@ from bascule.llm.tables import corpus_table, stored
 from bascule.llm.toxicity import fit_grammar, score_toxicity
 
 
+#: Stands for a replacement character of the text itself while broken characters are dropped: two code
+#: points that never belong in a text.
+OWN_REPLACEMENT = "\uffff\ufdd0"
+
+
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id and text renamed, so that no operator's column has the same name."""
+    return docs.select("doc_id", "text", *[
+        F.col(f"`{c}`").alias(f"_own_{c}") for c in docs.columns if c not in ("doc_id", "text")])
+
+
+def _put_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that :func:`_set_apart` renamed, under their names and in their order."""
+    return docs.select(*[c if c in ("doc_id", "text") else F.col(f"`_own_{c}`").alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity grammar lets pass."""
     grammar = fit_grammar(docs, corpus_table(spark, folder, "labels"))
-    return score_toxicity(docs, grammar).where("predicted = 0").drop("score", "predicted")
+    return _put_back(score_toxicity(_set_apart(docs), grammar).where("predicted = 0"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,17 +54,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A cut can fall inside a character, whose remaining bytes are dropped.
     """
-    cut = remove_repeats(docs)
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") > 0, left).otherwise(F.col("text"))
-    return (cut.withColumn("text", text).where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-            .withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    cut = remove_repeats(_set_apart(docs))
+    marked = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit(OWN_REPLACEMENT))
+    whole = F.replace(F.make_valid_utf8(marked), F.lit("\ufffd"), F.lit(""))
+    is_cut = F.col("n_removed") > 0
+    left = cut.withColumn("text", F.when(is_cut, F.replace(whole, F.lit(OWN_REPLACEMENT), F.lit("\ufffd")))
+                          .otherwise(F.col("text"))).where(~is_cut | (F.trim("text") != ""))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("_own_n_chars", F.when(is_cut, F.length("text").cast("long")).otherwise(F.col("_own_n_chars")))
+    return _put_back(left, docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return without_items(docs, corpus_table(spark, folder, "benchmark"))
+    return _put_back(without_items(_set_apart(docs), corpus_table(spark, folder, "benchmark")), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

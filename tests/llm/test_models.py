@@ -252,3 +252,21 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
             assert out.dtypes == docs.dtypes
             docs = out
     assert not {r["doc_id"] for r in out.collect()} & {rows[-1][0], 11, 12}
+
+
+def test_pipeline_stages_keep_columns_named_like_their_own(spark, tmp_path):
+    """A text whose second half repeats an earlier one loses that half, but no character of its own."""
+    from corpus_pipeline import STAGES
+
+    names = ["score", "predicted", "weight", "kept", "found", "n_removed", "n_bytes"]
+    rows = [(1, prose(1, 80)), (2, "漢字 \ufffd " + prose(2, 80) + prose(1, 80)), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", *[f"'{n} of user' AS {n}" for n in names])
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([(1, prose(9, 30))], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path)).cache()
+        assert out.dtypes == docs.dtypes and out.count() == 3
+        assert all(r[n] == f"{n} of user" for r in out.collect() for n in names)
+        docs = out
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert texts == {1: rows[0][1], 2: "漢字 \ufffd " + prose(2, 80), 3: None}

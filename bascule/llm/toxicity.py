@@ -12,6 +12,7 @@ labelled documents; the rest of the grammar is the word lists below.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -125,41 +126,99 @@ class Grammar:
 
     def weight(self, text: str, starts: frozenset[str]) -> float:
         """The sum of clause weights of a whole text; clauses without a weighted word are passed over."""
-        text = text.lower()
         n = min(STEM_LENGTHS)
-        if not any(w[:n] in starts for w in _WORD.findall(text)):
-            return 0.0
-        clauses = (_WORD.findall(c) for c in _CLAUSE_END.split(text))
+        clauses = (_WORD.findall(c) for c in _CLAUSE_END.split(text.lower()))
         return sum(self.clause_weight(c) for c in clauses if any(w[:n] in starts for w in c))
 
     def probability(self, weights: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * np.log1p(weights), -50, 50)))
 
 
-def _places(texts: DataFrame) -> DataFrame:
-    """For each stem and whole word of each text, its first place, known by the word and those on either side.
+#: One place of a stem: its number in a list of stems, whether the text is toxic, and the place.
+_PLACE = np.dtype([("stem", "<u4"), ("toxic", "?"), ("place", "<i8")])
+#: Groups of stems that are counted apart, and places that a task holds before it sends them on.
+STEM_GROUPS, PLACES_HELD = 64, 500_000
+
+
+def first_places(text: str) -> dict[str, int]:
+    """For each stem and whole word of a text, its first place, known by the word and those on either side.
 
     The text itself is listed as the stem "", at the place of smallest hash.
     """
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import xxhash
-
-        for batch in batches:
-            for toxic, text in zip(batch.column("toxic").to_pylist(), batch.column("text").to_pylist()):
-                words = _WORD.findall(text.lower())
-                first = dict(zip(reversed(words), reversed(list(zip(["", *words], [*words[1:], ""])))))
-                found = {}
-                for word, sides in first.items():
-                    place = xxhash.xxh3_64_intdigest(f"{sides[0]} {word} {sides[1]}") >> 1
-                    for stem in (word + "$", *(word[:n] for n in STEM_LENGTHS if len(word) >= n)):
-                        found.setdefault(stem, place)
-                found[""] = min(found.values(), default=0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([toxic] * len(found), pa.int32()), pa.array(list(found), pa.string()),
-                     pa.array(list(found.values()), pa.int64())], ["toxic", "stem", "place"])
-
-    return texts.select(F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
-        places, "toxic int, stem string, place long")
+    import xxhash
+
+    words = ["", *_WORD.findall(text.lower()), ""]
+    first: dict[str, int] = {}
+    for at in range(1, len(words) - 1):
+        first.setdefault(words[at], at)
+    found: dict[str, int] = {}
+    for word, at in first.items():
+        place = xxhash.xxh3_64_intdigest(f"{words[at - 1]} {word} {words[at + 1]}") >> 1
+        for stem in (word + "$", *(word[:n] for n in STEM_LENGTHS if len(word) >= n)):
+            found.setdefault(stem, place)
+    found[""] = min(found.values(), default=0)
+    return found
+
+
+def _scattered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of all stems, packed into one row for each group of stems."""
+    held: list[np.ndarray] = []
+    numbers: dict[str, int] = {}
+    size = 0
+
+    def flush() -> pa.RecordBatch:
+        places, stems = np.concatenate(held), np.array(list(numbers), object)
+        group = np.array([zlib.crc32(s.encode("utf-8", "surrogatepass")) % STEM_GROUPS for s in stems])
+        rows = []
+        for g in np.unique(group).tolist():
+            inside = group == g
+            own = places[inside[places["stem"]]]
+            own["stem"] = (np.cumsum(inside) - 1)[own["stem"]]
+            rows.append((g, stems[inside].tolist(), own.tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            zip(*rows), (pa.int32(), pa.list_(pa.string()), pa.binary()))], ["part", "stems", "places"])
+
+    for batch in batches:
+        for toxic, text in zip(batch.column("toxic"), batch.column("text")):
+            found = first_places(text.as_py())
+            places = np.empty(len(found), _PLACE)
+            places["stem"] = [numbers.setdefault(stem, len(numbers)) for stem in found]
+            places["toxic"], places["place"] = bool(toxic.as_py()), list(found.values())
+            held.append(places)
+            size += len(places)
+            if size > PLACES_HELD:
+                yield flush()
+                held, numbers, size = [], {}, 0
+    if held:
+        yield flush()
+
+
+def _counted(table: pa.Table) -> pa.Table:
+    """In how many different places toxic and other texts have each stem of a group."""
+    numbers: dict[str, int] = {}
+    parts = []
+    for stems, packed in zip(table.column("stems"), table.column("places")):
+        places = np.frombuffer(packed.as_py(), _PLACE).copy()
+        own = np.array([numbers.setdefault(s, len(numbers)) for s in stems.as_py()], np.uint32)
+        places["stem"] = own[places["stem"]]
+        parts.append(places)
+    places = np.concatenate(parts)
+    places = places[np.lexsort((places["place"], places["toxic"], places["stem"]))]
+    places = places[np.r_[True, places[1:] != places[:-1]]]
+    count = lambda some: pa.array(np.bincount(places["stem"][some], minlength=len(numbers)), pa.int64())
+    return pa.table({"stem": pa.array(list(numbers), pa.string()), "toxic": count(places["toxic"]),
+                     "clean": count(~places["toxic"])})
+
+
+def count_places(texts: DataFrame) -> DataFrame:
+    """(stem, toxic, clean): in how many different places texts of either label have each stem.
+
+    Places travel as packed arrays, a row for each group of stems, so neither
+    the shuffle nor a task holds a row for each of them.
+    """
+    return (texts.select((F.col("toxic") == 1).alias("toxic"), "text")
+            .mapInArrow(_scattered, "part int, stems array<string>, places binary")
+            .groupBy("part").applyInArrow(_counted, "stem string, toxic long, clean long"))
 
 
 def fit_line(weights: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -196,8 +255,7 @@ def fit_grammar(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000,
               .agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     texts = stored(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                    .select("text", "toxic"), "labelled")
-    counts = stored(_places(texts).distinct().groupBy("stem")
-                    .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")), "stems")
+    counts = stored(count_places(texts), "stems")
     whole = counts.where("stem = ''").first()
     n_toxic, n_clean = (whole["toxic"], whole["clean"]) if whole else (0, 0)
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 1.0) / (n_clean + 1))

@@ -12,8 +12,8 @@ from bascule.llm.decontamination import HammingIndex, find_items, without_items
 from bascule.llm.katz import Counts, Unigrams, score_texts
 from bascule.llm.kneser_ney import judge_quality, text_quality
 from bascule.llm.main_text import Field, extract_main_text, fit_field, labelled_pages, leaf_blocks
-from bascule.llm.toxicity import (CLAUSE, INSULT, NEGATION, REPORT, TARGET, THREAT, WORD_CLASSES, Grammar, fit_grammar,
-                                  score_toxicity)
+from bascule.llm.toxicity import (CLAUSE, INSULT, NEGATION, REPORT, TARGET, THREAT, WORD_CLASSES, Grammar, count_places,
+                                  first_places, fit_grammar, score_toxicity)
 from llm.documents import SCHEMA, odd_documents, odd_rows, prose
 
 TRAIN = "doc_id is null or doc_id % 4 <> 0"
@@ -138,6 +138,18 @@ def test_toxic_stems_are_learned_and_held_out_texts_told_apart(spark):
     assert score_toxicity(docs, fit_grammar(docs, labels.limit(0))).count() == docs.count()
 
 
+def test_places_of_stems_equal_counting_with_sets(spark):
+    """Made-up texts with copies, in several partitions."""
+    rows = [(prose(400 + k % 17, 30) + " é ß" * (k % 3), k % 2) for k in range(60)] + [("", 1), ("12 34", 0)]
+    want = defaultdict(lambda: (set(), set()))
+    for text, toxic in rows:
+        for stem, place in first_places(text).items():
+            want[stem][toxic].add(place)
+    found = count_places(spark.createDataFrame(rows, "text string, toxic int").repartition(5)).collect()
+    assert len(found) == len(want)
+    assert {r["stem"]: (r["clean"], r["toxic"]) for r in found} == {s: (len(c), len(t)) for s, (c, t) in want.items()}
+
+
 def test_clauses_weigh_by_the_order_of_their_words():
     """Made-up clauses; the only known insult is one stem of weight 2."""
     grammar = Grammar({"idio": 2.0})

@@ -1,9 +1,9 @@
 """Benchmark items inside documents, found by SimHash of item-sized windows.
 
-Every window that could hold an item gets a 64-bit SimHash of its word
-shingles.  A multi-index over eight blocks of the items' fingerprints returns
-all items within a Hamming radius, and the exact similarity of the weighted
-shingles decides.
+Every window that could hold an item gets a SimHash of its word shingles, in
+24 blocks of 16 bits.  A multi-index over the blocks of the items' fingerprints
+returns all items within a Hamming radius and hardly any others, and the exact
+similarity of the weighted shingles decides.
 """
 
 from __future__ import annotations
@@ -17,12 +17,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bascule.llm.shingles import runs, word_hashes
+from bascule.llm.shingles import mixed, runs, word_hashes
 from bascule.llm.tables import corpus_table
 
-BLOCKS = 8
-#: Texts at 0.8 similarity differ in about 10 of 64 bits, and beyond this radius once in a million.
-RADIUS = 23
+#: Blocks of 16 bits in a fingerprint.
+BLOCKS = 24
+BITS = 16 * BLOCKS
+#: Texts at 0.8 similarity differ in about 58 of 384 bits, and beyond this radius once in 70,000 times.
+RADIUS = 87
+#: Bits by which a block may differ to count as a match.
+NEAR = 3
+#: Windows that are looked up together.
+WINDOWS_TOGETHER = 1_000
 #: Items that are searched for together; a larger benchmark is searched in several passes.
 ITEMS_TOGETHER = 50_000
 
@@ -30,41 +36,57 @@ _FOUND = "array<struct<item_id: long, start_word: int, n_words: int, similarity:
 
 
 class HammingIndex:
-    """Finds all fingerprints within a radius.
+    """Finds all fingerprints of a kind within a radius.
 
-    Two fingerprints that differ in at most ``radius`` bits differ in at most
-    ``radius // BLOCKS`` bits of some block, so looking up each block with that
-    many bits flipped misses none.
+    Blocks that do not match differ in at least ``NEAR + 1`` bits each, so two
+    fingerprints within the radius match in at least ``matches`` blocks.  Each
+    block is looked up with up to ``NEAR`` bits flipped, and only what comes
+    back from that many blocks is compared in full.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int = RADIUS):
-        self.fingerprints, self.radius = fingerprints, radius
-        blocks = fingerprints.view(np.uint8).reshape(-1, BLOCKS)
+    def __init__(self, fingerprints: np.ndarray, kinds: np.ndarray, radius: int = RADIUS):
+        self.fingerprints, self.kinds, self.radius = fingerprints, kinds, radius
+        self.matches = BLOCKS - radius // (NEAR + 1)
+        if self.matches < 1:
+            raise ValueError(f"a radius of {radius} bits needs more than {BLOCKS} blocks")
+        blocks = fingerprints.view(np.uint16).reshape(-1, BLOCKS)
         self.order = [np.argsort(b, kind="stable") for b in blocks.T]
-        self.first = [np.searchsorted(b[o], np.arange(257)) for b, o in zip(blocks.T, self.order)]
-        values = np.arange(256, dtype=np.uint8)
-        self.flips = values[np.bitwise_count(values) <= radius // BLOCKS]
+        self.first = [np.searchsorted(b[o], np.arange(65537)).astype(np.int32) for b, o in zip(blocks.T, self.order)]
+        self.taken = [np.diff(f) > 0 for f in self.first]
+        values = np.arange(65536, dtype=np.uint16)
+        self.flips = values[np.bitwise_count(values) <= NEAR]
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index pairs (query, fingerprint) of all that lie within the radius."""
+    def candidates(self, queries: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Index pairs (query, fingerprint) that match in enough blocks."""
         pairs = []
-        for block, order, first in zip(queries.view(np.uint8).reshape(-1, BLOCKS).T, self.order, self.first):
+        blocks = queries.view(np.uint16).reshape(-1, BLOCKS).T
+        for block, order, first, taken in zip(blocks, self.order, self.first, self.taken):
             value = (block[:, None] ^ self.flips).ravel()
-            n = first[value.astype(int) + 1] - first[value]
-            ends = np.cumsum(n)
-            inside = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - n, n)
-            item = order[np.repeat(first[value], n) + inside]
-            pairs.append(np.repeat(np.repeat(np.arange(len(queries)), len(self.flips)), n) * len(order) + item)
-        query, item = np.divmod(np.unique(np.concatenate(pairs)), max(1, len(self.fingerprints)))
-        near = np.bitwise_count(queries[query] ^ self.fingerprints[item]) <= self.radius
+            used = np.flatnonzero(taken[value])
+            low = first[value[used]]
+            n = first[1:][value[used]] - low
+            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            item = order[np.repeat(low, n) + inside]
+            right = self.kinds[item] == kind
+            pairs.append(np.repeat(used // len(self.flips), n)[right] * len(order) + item[right])
+        pair, found = np.unique(np.concatenate(pairs), return_counts=True)
+        return np.divmod(pair[found >= self.matches], max(1, len(self.fingerprints)))
+
+    def search(self, queries: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Index pairs (query, fingerprint) of all of a kind that lie within the radius."""
+        query, item = self.candidates(queries, kind)
+        near = np.bitwise_count(queries[query] ^ self.fingerprints[item]).sum(axis=1, dtype=int) <= self.radius
         return query[near], item[near]
 
 
+_SALT = mixed(np.arange(1, BITS // 64 + 1, dtype=np.uint64))
+
+
 def window_fingerprints(shingles: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of each run of ``size`` shingles."""
-    bits = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
-    total = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-    return np.packbits(total[size:] - total[:-size] > 0, axis=1).view(np.uint64).ravel()
+    """The SimHash of each run of ``size`` shingles, a row of 64-bit numbers."""
+    bits = np.unpackbits(mixed(shingles[:, None] ^ _SALT).view(np.uint8), axis=1)
+    total = np.concatenate([np.zeros((1, BITS), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
+    return np.packbits(2 * (total[size:] - total[:-size]) > size, axis=1).view(np.uint64)
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -75,31 +97,32 @@ def similarity(a: Counter, b: Counter) -> float:
 
 @dataclass
 class Benchmark:
-    """Items prepared for the search, grouped by their number of words."""
+    """Items prepared for the search."""
 
     words: int
     min_similarity: float
-    by_length: dict[int, tuple[list[int], list[Counter], HammingIndex]]
+    ids: list[int]
+    counts: list[Counter]
+    index: HammingIndex  # the kind of an item is its number of words
     owners: dict[int, dict[int, set[int]]]  # by shingle size: in items of which lengths a shingle occurs
     hints: dict[int, np.ndarray]
 
     @classmethod
     def of(cls, items: list[tuple[int, str]], words: int, min_similarity: float) -> Benchmark:
-        grouped: dict[int, list[tuple[int, np.ndarray]]] = {}
-        for item_id, text in items:
-            if len(w := word_hashes(text)):
-                grouped.setdefault(len(w), []).append((item_id, runs(w, words)))
-        by_length, owners = {}, {}
-        for length, group in grouped.items():
-            prints = np.concatenate([window_fingerprints(s, len(s)) for _, s in group])
-            by_length[length] = [i for i, _ in group], [Counter(s.tolist()) for _, s in group], HammingIndex(prints)
-            known = owners.setdefault(min(words, length), {})
-            for shingle in np.concatenate([s for _, s in group]).tolist():
-                known.setdefault(shingle, set()).add(length)
+        known = [(item_id, w) for item_id, text in items if len(w := word_hashes(text))]
+        shingles = [runs(w, words) for _, w in known]
+        lengths = [len(w) for _, w in known]
+        owners: dict[int, dict[int, set[int]]] = {}
+        for length, own in zip(lengths, shingles):
+            holders = owners.setdefault(min(words, length), {})
+            for shingle in own.tolist():
+                holders.setdefault(shingle, set()).add(length)
+        prints = np.concatenate([np.empty((0, BITS // 64), np.uint64), *(window_fingerprints(s, len(s)) for s in shingles)])
         hints = {k: np.zeros(1 << 22, bool) for k in owners}
-        for k, known in owners.items():
-            hints[k][[shingle & ((1 << 22) - 1) for shingle in known]] = True
-        return cls(words, min_similarity, by_length, owners, hints)
+        for k, holders in owners.items():
+            hints[k][[shingle & ((1 << 22) - 1) for shingle in holders]] = True
+        return cls(words, min_similarity, [i for i, _ in known], [Counter(s.tolist()) for s in shingles],
+                   HammingIndex(prints, np.array(lengths, int)), owners, hints)
 
     def search(self, text: str | None) -> list[tuple[int, int, int, float]]:
         """(item_id, start_word, n_words, similarity) of each item in a text, at its best place.
@@ -116,24 +139,25 @@ class Benchmark:
                 for length in owners.get(int(s[at]), ()):
                     hits.setdefault(length, []).append(at)
             for length, places in hits.items():
-                ids, counts, index = self.by_length[length]
                 size = min(length - k + 1, len(s))
                 for low, high in _stretches(np.array(places), size, len(s)):
-                    starts, found = index.search(window_fingerprints(s[low:high], size))
+                    starts, found = self.index.search(window_fingerprints(s[low:high], size), length)
                     for at, item in zip(starts.tolist(), found.tolist()):
-                        same = similarity(Counter(s[low + at:low + at + size].tolist()), counts[item])
-                        if same >= self.min_similarity and same > best.get(ids[item], (0, 0, 0, 0.0))[3]:
-                            best[ids[item]] = (ids[item], low + at, min(length, len(w)), same)
+                        same = similarity(Counter(s[low + at:low + at + size].tolist()), self.counts[item])
+                        if same >= self.min_similarity and same > best.get(self.ids[item], (0, 0, 0, 0.0))[3]:
+                            best[self.ids[item]] = (self.ids[item], low + at, min(length, len(w)), same)
         return sorted(best.values())
 
 
 def _stretches(hits: np.ndarray, size: int, end: int) -> Iterator[tuple[int, int]]:
-    """Joined ranges of shingles that hold every window of ``size`` with a hit."""
+    """Ranges of shingles that hold every window of ``size`` with a hit once, a bounded number in each."""
     low = np.maximum(hits - size + 1, 0)
     high = np.minimum(hits + size, end)
     cuts = np.flatnonzero(low[1:] > high[:-1]) + 1
     for group in zip(np.split(low, cuts), np.split(high, cuts)):
-        yield int(group[0][0]), int(group[1][-1])
+        last = int(group[1][-1]) - size + 1
+        for start in range(int(group[0][0]), last, WINDOWS_TOGETHER):
+            yield start, min(start + WINDOWS_TOGETHER, last) + size - 1
 
 
 def find_items(docs: DataFrame, items: DataFrame, words: int = 5, min_similarity: float = 0.8) -> DataFrame:

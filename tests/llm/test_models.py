@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from bascule.llm.decontamination import HammingIndex, find_items, without_items
+from bascule.llm.decontamination import BITS, RADIUS, Benchmark, HammingIndex, find_items, without_items
 from bascule.llm.katz import Counts, Unigrams, score_texts
 from bascule.llm.kneser_ney import judge_quality, text_quality
 from bascule.llm.main_text import Field, extract_main_text, fit_field, labelled_pages, leaf_blocks
@@ -191,13 +191,48 @@ def test_copied_toxic_texts_do_not_make_insults_of_harmless_words(spark):
     assert {s.rstrip("$") for s in grammar.stems} == {"grib", "gribb", "gribbl", "gribble", "gribbled"}
 
 
-def test_hamming_index_misses_nothing_within_the_radius():
+def test_hamming_index_misses_nothing_within_the_radius_and_returns_few_others():
     rng = np.random.default_rng(5)
-    prints = rng.integers(0, 2**63, 200, dtype=np.uint64)
-    queries = np.concatenate([prints[:40] ^ np.uint64(0b1011001000000010), rng.integers(0, 2**63, 40, dtype=np.uint64)])
-    a, b = HammingIndex(prints).search(queries)
-    assert set(zip(a.tolist(), b.tolist())) == {
-        (i, j) for i, q in enumerate(queries) for j, p in enumerate(prints) if int(q ^ p).bit_count() <= 23}
+    prints = rng.integers(0, 2**64, (3000, BITS // 64), dtype=np.uint64)
+    kinds = np.arange(3000) % 2
+    flips = np.zeros((400, BITS), np.uint8)
+    for k, row in enumerate(flips):
+        row[rng.choice(BITS, RADIUS - 20 + k % 25, replace=False)] = 1
+    queries = prints[:400] ^ np.packbits(flips, axis=1).view(np.uint64)
+    index = HammingIndex(prints, kinds)
+    distance = np.bitwise_count(queries[:, None] ^ prints).sum(axis=2)
+    for kind in (0, 1):
+        near = (distance <= RADIUS) & (kinds == kind)
+        assert set(zip(*map(tuple, index.search(queries, kind)))) == set(zip(*np.nonzero(near)))
+        query, item = index.candidates(queries, kind)
+        assert np.count_nonzero(~near[query, item]) < 0.01 * np.count_nonzero(~near[:, kinds == kind])
+
+
+def test_items_equal_a_full_comparison_of_all_windows():
+    """Made-up texts with items in which a word in twelve is changed."""
+    rng = random.Random(4)
+    items = [(k, prose(5000 + k, 15 + 9 * (k % 5))) for k in range(25)] + [(90, "three short words")]
+    texts = [None, "", "words", "three short words"]
+    for k in range(25):
+        words = items[k][1].split()
+        for _ in range(k % 4 * len(words) // 36):
+            words[rng.randrange(len(words))] = "changed"
+        texts.append(f"{prose(k, 40)} {' '.join(words)} {items[k // 2][1]} {prose(k + 60, 20)}")
+
+    def shingles(words: list[str], size: int = 5) -> Counter:
+        return Counter(tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1)))
+
+    benchmark = Benchmark.of(items, 5, 0.8)
+    for text in texts:
+        words, want = (text or "").lower().split(), {}
+        for item_id, item in items if words else ():
+            own, size = shingles(item.lower().split()), len(item.split())
+            for at in range(max(1, len(words) - size + 1)):
+                window = shingles(words[at:at + size], min(5, size))
+                same = (own & window).total() / (own | window).total()
+                if same >= 0.8 and same > want.get(item_id, (0, 0))[1]:
+                    want[item_id] = at, same
+        assert {i: (at, same) for i, at, _, same in benchmark.search(text)} == want
 
 
 def test_items_are_found_exact_and_edited_and_clean_texts_left_alone(spark):

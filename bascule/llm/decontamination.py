@@ -40,8 +40,9 @@ class HammingIndex:
 
     Blocks that do not match differ in at least ``NEAR + 1`` bits each, so two
     fingerprints within the radius match in at least ``matches`` blocks.  Each
-    block is looked up with up to ``NEAR`` bits flipped, and only what comes
-    back from that many blocks is compared in full.
+    block is listed with up to one bit flipped and looked up with up to
+    ``NEAR - 1`` flipped, and only what comes back from that many blocks is
+    compared in full.
     """
 
     def __init__(self, fingerprints: np.ndarray, kinds: np.ndarray, radius: int = RADIUS):
@@ -50,25 +51,29 @@ class HammingIndex:
         if self.matches < 1:
             raise ValueError(f"a radius of {radius} bits needs more than {BLOCKS} blocks")
         blocks = fingerprints.view(np.uint16).reshape(-1, BLOCKS)
-        self.order = [np.argsort(b, kind="stable") for b in blocks.T]
-        self.first = [np.searchsorted(b[o], np.arange(65537)).astype(np.int32) for b, o in zip(blocks.T, self.order)]
-        self.taken = [np.diff(f) > 0 for f in self.first]
         values = np.arange(65536, dtype=np.uint16)
-        self.flips = values[np.bitwise_count(values) <= NEAR]
+        listed, self.flips = (values[np.bitwise_count(values) <= n] for n in (1, NEAR - 1))
+        self.items, self.first = [], []
+        for block in blocks.T:
+            value = (block[:, None] ^ listed).ravel()
+            order = np.argsort(value, kind="stable")
+            self.items.append((order // len(listed)).astype(np.int32))
+            self.first.append(np.searchsorted(value[order], np.arange(65537)).astype(np.int32))
+        self.taken = [np.diff(f) > 0 for f in self.first]
 
     def candidates(self, queries: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
         """Index pairs (query, fingerprint) that match in enough blocks."""
         pairs = []
         blocks = queries.view(np.uint16).reshape(-1, BLOCKS).T
-        for block, order, first, taken in zip(blocks, self.order, self.first, self.taken):
+        for block, items, first, taken in zip(blocks, self.items, self.first, self.taken):
             value = (block[:, None] ^ self.flips).ravel()
             used = np.flatnonzero(taken[value])
             low = first[value[used]]
             n = first[1:][value[used]] - low
             inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            item = order[np.repeat(low, n) + inside]
+            item = items[np.repeat(low, n) + inside]
             right = self.kinds[item] == kind
-            pairs.append(np.repeat(used // len(self.flips), n)[right] * len(order) + item[right])
+            pairs.append(np.unique(np.repeat(used // len(self.flips), n)[right] * len(self.kinds) + item[right]))
         pair, found = np.unique(np.concatenate(pairs), return_counts=True)
         return np.divmod(pair[found >= self.matches], max(1, len(self.fingerprints)))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bascule.llm.bwt import common_prefix_blocks
 from bascule.llm.shingles import mixed
-from bascule.llm.tables import corpus_table, discard, stored
+from bascule.llm.tables import corpus_table, discard, shuffles_freed, stored
 
 LENGTH, GRAM = 50, 28
 #: A passage holds this many grams, and a window reaches that far before its gram.
@@ -265,6 +265,27 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                          [pa.int64()] * 3 + [pa.string(), pa.binary()], rows).to_batches()
 
 
+def _without_repeats(texts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """What is left of each distinct text that has repeated passages, by text_hash.
+
+    Each large shuffle ends in a small stored table, so that no two of them
+    take up disk at the same time.
+    """
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = 1 + total // GROUP_BYTES
+    grams = stored(shared_grams(texts, groups), "grams")
+    involved = stored(texts.join(grams.join(firsts, "text_hash"), ["text_hash", "doc_id"])
+                      .dropDuplicates(["text_hash", "doc_id"]), "involved")
+    discard(grams)
+    merged = _windows(involved, groups).groupBy("group").applyInArrow(
+        lambda table: _merge(table, groups), "part long, owners binary, data binary")
+    runs = stored(_collected(merged, "doc_id", "runs", _RUN), "runs")
+    cleaned = stored(involved.drop("grams").join(runs, "doc_id").mapInArrow(
+        _cleaned, "text_hash long, n_removed long, n_spans long, kept_sha256 string, kept binary"), "cleaned")
+    discard(involved, runs)
+    return cleaned
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with n_bytes, n_removed, n_spans, kept_sha256 and the bytes ``kept``.
 
@@ -278,17 +299,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     body = F.coalesce(F.col("text"), F.lit(""))
     late = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     texts = docs.select(late.alias("doc_id"), body.alias("text"), F.xxhash64(body).alias("text_hash"))
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + total // GROUP_BYTES
     firsts = texts.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
-    involved = stored(texts.join(shared_grams(texts, groups).join(firsts, "text_hash"), ["text_hash", "doc_id"])
-                      .dropDuplicates(["text_hash", "doc_id"]), "involved")
-    merged = _windows(involved, groups).groupBy("group").applyInArrow(
-        lambda table: _merge(table, groups), "part long, owners binary, data binary")
-    runs = _collected(merged, "doc_id", "runs", _RUN)
-    cleaned = stored(involved.drop("grams").join(runs, "doc_id").mapInArrow(
-        _cleaned, "text_hash long, n_removed long, n_spans long, kept_sha256 string, kept binary"), "cleaned")
-    discard(involved)
+    with shuffles_freed(docs.sparkSession):
+        cleaned = _without_repeats(texts, firsts)
     # everything that is computed from a text is, before the join; only columns of docs that are asked for travel
     own = docs.withColumns({"_doc": late, "_hash": F.xxhash64(body), "_size": F.octet_length(body).cast("long"),
                             "_sha": F.sha2(body.cast("binary"), 256)})

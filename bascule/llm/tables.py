@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,25 @@ def discard(*tables: DataFrame) -> None:
         fs.delete(folder, True)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside this block give back the disk of their shuffles as soon as they end.
+
+    Otherwise shuffle files stay until the driver happens to collect garbage,
+    and those of several steps add up.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def broadcast_if_few(keys: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """A stored table of ids, marked for broadcast if it has at most ``max_rows`` rows.
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
+from pathlib import Path
 
 import numpy as np
 
@@ -106,6 +108,23 @@ def test_removed_passages_equal_brute_force(spark):
             assert (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) == want[r["doc_id"]], r["doc_id"]
 
 
+def shuffle_files(spark) -> set[Path]:
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f for folder in disk.localDirs() for f in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+
+def test_removing_passages_leaves_no_shuffle_files_on_disk(spark):
+    shared = prose(31, 60)
+    docs = spark.createDataFrame([(k, prose(600 + k, 40) + shared, None, None, 0) for k in range(20)], SCHEMA)
+    before = shuffle_files(spark)
+    cleaned = remove_repeats(docs)
+    end = time.monotonic() + 20
+    while (left := shuffle_files(spark) - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+    assert cleaned.where("n_removed > 0").count() == 19
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicate_groups(empty).count() == 0 and remove_repeats(empty).count() == 0

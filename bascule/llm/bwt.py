@@ -18,27 +18,28 @@ LETTER = 2
 
 
 def common_prefix_blocks(strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave all suffixes of equally long strings by their first ``length`` bytes.
+    """Interleave the suffixes of equally long strings by their first ``length`` bytes.
 
     ``strings`` is a matrix of bytes, one string a row, with the shards one
-    after the other.  Returns the suffixes in order, as ``column * rows + row``,
-    and for each the number of its block of equal prefixes.  Suffixes shorter
-    than ``length`` count as continued by end marks.
+    after the other.  Returns suffixes of at least ``length`` bytes in order,
+    as ``column * rows + row``, and for each the number of its block of equal
+    prefixes.  All that share a prefix of ``length`` bytes are there; those
+    that are alone with a shorter one leave the order early.
     """
-    rows, width = strings.shape
+    rows = len(strings)
     flat = np.ascontiguousarray(strings.T).ravel().astype(np.uint16)
-    step = LETTER * rows
-    letters = (flat << 8) | np.concatenate([flat[rows:], np.zeros(rows, np.uint16)])
-    last = np.arange((width - LETTER) * rows, width * rows, dtype=np.int32)  # only an end mark follows these
-    order = np.arange(width * rows, dtype=np.int32)
-    block = np.zeros(len(order), np.int32)
+    step = np.int32(LETTER * rows)
+    letters = (flat[:-rows] << 8) | flat[rows:]
+    before = np.arange(len(letters), dtype=np.int32)
+    behind = np.zeros(len(letters), np.int32)
     for known in range(length // LETTER):
-        inner = order >= step
-        before = np.concatenate([last, order[inner] - np.int32(step)])
-        behind = np.concatenate([np.full(len(last), -1 if known else 0, np.int32), block[inner]])
+        if known:
+            same = np.concatenate([[False], block[1:] == block[:-1], [False]])
+            inner = np.flatnonzero((order >= step) & (same[1:] | same[:-1]))
+            before, behind = order[inner] - step, block[inner]
         column = letters[before]
         interleave = np.argsort(column, kind="stable")
         order, behind, column = before[interleave], behind[interleave], column[interleave]
-        block[0] = 0
+        block = np.zeros(len(order), np.int32)
         np.cumsum((column[1:] != column[:-1]) | (behind[1:] != behind[:-1]), out=block[1:], dtype=np.int32)
     return order, block

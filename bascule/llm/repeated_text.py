@@ -223,7 +223,7 @@ def repeated_starts(windows: np.ndarray, keys: np.ndarray) -> np.ndarray:
         place, row = np.divmod(places, len(part))
         inside = valid[part][row, place]
         doc = np.where(inside, windows["doc"][part][row], np.iinfo(np.int64).max)
-        starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
         again = inside & (doc > np.minimum.reduceat(doc, starts)[block])
         repeated[part[row[again]], place[again]] = True
         at = end

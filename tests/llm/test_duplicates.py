@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import time
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -79,6 +80,14 @@ def test_interleave_sorts_suffixes_and_finds_common_prefixes():
     starts = [(int(b), strings[p % 40, p // 40:p // 40 + 8].tobytes()) for p, b in zip(order, block) if p // 40 <= 16]
     assert [s for _, s in starts] == sorted(s for _, s in starts)
     assert len({b for b, _ in starts}) == len({s for _, s in starts}) == len(set(starts))
+    everywhere = Counter(strings[row, k:k + 8].tobytes() for row in range(40) for k in range(17))
+    found = Counter(s for _, s in starts)
+    assert all(found[s] == n for s, n in everywhere.items() if n > 1)
+
+
+def test_interleave_of_strings_without_common_prefixes_is_empty():
+    order, block = common_prefix_blocks(np.arange(120, dtype=np.uint8).reshape(5, 24), 8)
+    assert len(order) == len(block) == 0
 
 
 def without_repeats(rows: list[tuple]) -> dict[int, tuple]:
